@@ -23,7 +23,11 @@ def kind(variant: Column) -> Column:
     when the value itself is missing (absent field or unparsable text).
     Integers outside 64 bits parse as decimals and therefore count as numbers.
     """
-    schema = F.schema_of_variant(variant)
+    return kind_of_schema(F.schema_of_variant(variant))
+
+
+def kind_of_schema(schema: Column) -> Column:
+    """JSON type name from a ``schema_of_variant`` string (see :func:`kind`)."""
     return (F.when(schema.isNull(), F.lit(None).cast("string"))
             .when(schema.startswith("OBJECT"), "object")
             .when(schema.startswith("ARRAY"), "array")
@@ -36,7 +40,7 @@ def kind(variant: Column) -> Column:
 
 def field(variant: Column, name: str) -> Column:
     """The VARIANT at top-level key ``name`` (exact, case-sensitive)."""
-    return F.variant_get(variant, _path(name))
+    return F.try_variant_get(variant, _path(name), "variant")
 
 
 def field_kind(variant: Column, name: str) -> Column:
