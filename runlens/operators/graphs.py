@@ -199,37 +199,45 @@ def advance(workflows: DataFrame, nodes: DataFrame, jobs: DataFrame,
                     "outcome_notified", "verdict", "next", "workflow_status"))
 
 
-def lifecycle_events(advanced: DataFrame, workflows: DataFrame) -> DataFrame:
+def lifecycle_events(advanced: DataFrame, workflows: DataFrame, detailed: bool = False) -> DataFrame:
     """Events implied by an advanced snapshot and not yet reported.
 
     Workflow level: started (not yet notified) and success / error once final.
     Node level (approval gates): approval when ready, then timeout, approved or
-    denied once decided and not yet notified.
+    denied once decided and not yet notified. ``detailed`` adds the subject
+    (id and name) each event is about.
     """
     running = workflows.filter(F.col("status") == "running").select(
-        F.col("id").alias(WF), "started_notified")
+        F.col("id").alias(WF), "started_notified", F.col("name").alias("_wf_name"))
     final = advanced.select(WF, "workflow_status").distinct()
     wf_events = (running.join(final, WF, "left")
-                 .select(WF, F.explode(F.array_compact(F.array(
+                 .select(WF, "_wf_name", F.explode(F.array_compact(F.array(
                      F.when(~F.col("started_notified"), F.lit("started")),
                      F.when(F.col("workflow_status") == "successful", F.lit("success"))
                      .when(F.col("workflow_status").isin("failed", "canceled"), F.lit("error"))
                  ))).alias("event"))
                  .select(WF, "event", F.lit("workflow_job").alias("occurrence_type"),
                          F.concat(F.col(WF).cast("string"), F.lit(":"), F.col("event")).alias("occurrence_id"),
-                         F.lit("workflow").alias("subject_kind")))
+                         F.lit("workflow").alias("subject_kind"),
+                         F.col(WF).alias("subject_id"), F.col("_wf_name").alias("subject_name")))
     gates = advanced.filter(F.col("node_type") == "approval")
     decided = F.col("status").isin("approved", "rejected") & ~F.col("outcome_notified")
     node_event = (F.when((F.col("status") == "pending") & (F.col("verdict") == "ready"), "approval")
                   .when(decided & F.col("timed_out"), "timeout")
                   .when(decided & (F.col("status") == "approved"), "approved")
                   .when(decided, "denied"))
-    node_events = (gates.select(WF, "id", node_event.alias("event")).filter(F.col("event").isNotNull())
+    node_events = (gates.select(WF, "id", "name", "node_key", node_event.alias("event"))
+                   .filter(F.col("event").isNotNull())
                    .select(WF, "event", F.lit("workflow_node").alias("occurrence_type"),
                            F.concat(F.col("id").cast("string"), F.lit(":"), F.col("event"))
                            .alias("occurrence_id"),
-                           F.lit("workflow approval").alias("subject_kind")))
-    return wf_events.unionByName(node_events)
+                           F.lit("workflow approval").alias("subject_kind"),
+                           F.col("id").alias("subject_id"),
+                           F.coalesce(F.col("name"), F.col("node_key")).alias("subject_name")))
+    events = wf_events.unionByName(node_events)
+    if detailed:
+        return events
+    return events.drop("subject_id", "subject_name")
 
 
 def approval_backlog(nodes: DataFrame, workflows: DataFrame,
