@@ -17,6 +17,7 @@ from runlens.sources.ledger import read_ledger
 from runlens.sources.tables import SCHEMAS, Tables
 from runlens.streaming.dedup import dedup_feed
 from runlens.streaming.feeds import read_feed
+from runlens.streaming.rates import EventRates
 from runlens.streaming.replay import replay_as_feed
 from runlens.streaming.runner import run_available
 from runlens.streaming.triggers import match_stream
@@ -64,3 +65,34 @@ def stream_trigger_matches(spark: SparkSession, tables_dir: str, out_dir: str |
     run_available(match_stream(read_feed(spark, feed, SCHEMAS["unified_jobs"]), triggers, record),
                   f"{out}/checkpoint")
     return read_ledger(spark, fires).select(*MATCH_COLUMNS)
+
+
+def stream_event_rates(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       slices: int = 12) -> DataFrame:
+    """Distinct run events per minute of event time and event type, late rows set aside.
+
+    The feed is read as a stream in arrival order with a ten-minute lateness
+    bound; each minute window is emitted once, when the watermark closes it,
+    and the windows still open at the end of the feed are flushed.
+    """
+    out = out_dir or fresh_workspace(spark, "stream_event_rates")
+    feed = replay_table(spark, tables_dir, "job_events", "received_at", out, slices)
+    rates = EventRates(f"{out}/rates")
+    run_available(rates.writer(read_feed(spark, feed, SCHEMAS["job_events"])), f"{out}/checkpoint")
+    rates.flush_open_windows(spark)
+    return rates.windows(spark)
+
+
+# Per distinct arrival time, the largest event time of all strictly earlier
+# arrivals; a row older than that minus ten minutes is late.
+STREAM_EVENT_RATES_SQL = """
+WITH g AS (SELECT received_at, max(ts) AS m FROM job_events GROUP BY received_at),
+p AS (SELECT received_at,
+             max(m) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM g),
+k AS (SELECT e.* FROM job_events e JOIN p USING (received_at)
+      WHERE p.prior IS NULL OR e.ts >= p.prior - INTERVAL 10 MINUTE)
+SELECT date_trunc('minute', ts) AS window_start, event_type,
+       count(DISTINCT (execution_run_id, seq)) AS events
+FROM k GROUP BY 1, 2
+"""
