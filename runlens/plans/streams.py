@@ -17,6 +17,8 @@ from runlens.sources.ledger import read_ledger
 from runlens.sources.tables import SCHEMAS, Tables
 from runlens.streaming.dedup import dedup_feed
 from runlens.streaming.feeds import read_feed
+from runlens.streaming.liveness import ALERT_SCHEMA, SIGN_SCHEMA, ArrivalGate
+from runlens.streaming.liveness import alerts as liveness_alerts
 from runlens.streaming.rates import EventRates
 from runlens.streaming.replay import replay_as_feed
 from runlens.streaming.runner import run_available
@@ -96,3 +98,66 @@ SELECT date_trunc('minute', ts) AS window_start, event_type,
        count(DISTINCT (execution_run_id, seq)) AS events
 FROM k GROUP BY 1, 2
 """
+
+
+def stream_run_liveness(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        slices: int = 12) -> DataFrame:
+    """Stale, revived and lost alerts per run from the event feed read as a stream.
+
+    The feed is replayed in arrival order; a first stream drops rows that are
+    late for their arrival watermark and writes each run's sign times, and a
+    second stream folds them per run with event-time timers. At the end of the
+    feed the alerts due up to the final watermark are out.
+    """
+    out = out_dir or fresh_workspace(spark, "stream_run_liveness")
+    feed = replay_table(spark, tables_dir, "job_events", "received_at", out, slices)
+    gate = ArrivalGate(f"{out}/gate", Tables(spark, tables_dir).execution_runs)
+    run_available(gate.writer(read_feed(spark, feed, SCHEMAS["job_events"])), f"{out}/checkpoint-gate")
+    gate.close_feed(spark)
+    found = liveness_alerts(read_feed(spark, gate.signs_dir, SIGN_SCHEMA))
+    run_available(found.writeStream.format("parquet").option("path", f"{out}/alerts"),
+                  f"{out}/checkpoint-alerts")
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/alerts")
+
+
+# Rows late for their arrival watermark are dropped; the remaining sign times
+# per run are walked in order, each gap giving stale, lost and revived alerts,
+# cut at the run's finish, its first loss and the final watermark.
+STREAM_RUN_LIVENESS_SQL = """
+WITH arrivals AS (SELECT DISTINCT received_at FROM job_events),
+prior AS (SELECT received_at, lag(received_at) OVER (ORDER BY received_at) AS prev FROM arrivals),
+kept AS (SELECT e.* FROM job_events e JOIN prior p USING (received_at)
+         WHERE p.prev IS NULL OR e.ts >= p.prev - INTERVAL 10 MINUTE),
+signs AS (SELECT execution_run_id AS run_id, ts,
+                 bool_or(event_type IN ('playbook_on_stats', 'JOB_FAILED')) AS fin
+          FROM kept GROUP BY 1, 2),
+runs AS (SELECT s.*, coalesce(r.runner_host_id IS NULL, true) AS local,
+                lead(s.ts) OVER (PARTITION BY s.run_id ORDER BY s.ts) AS nxt,
+                min(CASE WHEN s.fin THEN s.ts END) OVER (PARTITION BY s.run_id) AS finish_at
+         FROM signs s LEFT JOIN execution_runs r ON r.id = s.run_id),
+gaps AS (SELECT run_id, local, nxt, finish_at, ts + INTERVAL 2 MINUTE AS stale_at,
+                ts + INTERVAL 12 MINUTE AS lost_at
+         FROM runs WHERE nxt IS NULL OR nxt >= ts + INTERVAL 2 MINUTE),
+alerts AS (
+  SELECT run_id, 'stale' AS alert, stale_at AS ts, finish_at FROM gaps
+  UNION ALL
+  SELECT run_id, 'lost', lost_at, finish_at FROM gaps WHERE local AND (nxt IS NULL OR nxt >= lost_at)
+  UNION ALL
+  SELECT run_id, 'revived', nxt, finish_at FROM gaps
+  WHERE nxt IS NOT NULL AND NOT (local AND nxt >= lost_at)),
+cut AS (SELECT *, min(CASE WHEN alert = 'lost' THEN ts END) OVER (PARTITION BY run_id) AS lost_first
+        FROM alerts)
+SELECT run_id, alert, ts FROM cut
+WHERE (finish_at IS NULL OR ts < finish_at)
+  AND (lost_first IS NULL OR ts <= lost_first)
+  AND ts < (SELECT max(received_at) FROM job_events) - INTERVAL 10 MINUTE
+"""
+
+
+# The earliest arrival of every (run, seq) key, columns unchanged.
+STREAM_DEDUP_EVENTS_SQL = """
+SELECT execution_run_id, seq, any_value(unified_job_id) AS unified_job_id,
+       any_value(event_type) AS event_type, any_value(ts) AS ts, min(received_at) AS received_at,
+       any_value(host_name) AS host_name, any_value(stdout) AS stdout
+FROM job_events GROUP BY execution_run_id, seq
+"""
