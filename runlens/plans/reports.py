@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from runlens.functions.time import DEFAULT_AS_OF
-from runlens.operators import reports
+from runlens.operators import reports, risk
 from runlens.plans.outbox import LATENCY_BOUNDS, histogram_sql
 from runlens.sources.tables import Tables
 
@@ -225,3 +225,9 @@ DANGLING_REFERENCES_SQL = "SELECT source_table, \"column\", missing_id, count(*)
     _missing_sql("event_triggers", "workflow_template_id", _TEMPLATES),
     _missing_sql("event_triggers", "unified_job_template_id", _TEMPLATES),
 ]) + ") GROUP BY 1, 2, 3"
+
+
+def job_failure_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live jobs scored with their chance of failing, learned from finished jobs."""
+    t = Tables(spark, tables_dir)
+    return risk.score_live_jobs(t.unified_jobs, t.execution_runs, t.job_events)
