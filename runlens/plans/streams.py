@@ -154,10 +154,10 @@ WHERE (finish_at IS NULL OR ts < finish_at)
 """
 
 
-# The earliest arrival of every (run, seq) key, columns unchanged.
+# The earliest arrival of every (run, seq) key, columns unchanged. Rows equal
+# in run, seq and arrival time are copies, so the earliest arrival is one row.
 STREAM_DEDUP_EVENTS_SQL = """
-SELECT execution_run_id, seq, any_value(unified_job_id) AS unified_job_id,
-       any_value(event_type) AS event_type, any_value(ts) AS ts, min(received_at) AS received_at,
-       any_value(host_name) AS host_name, any_value(stdout) AS stdout
-FROM job_events GROUP BY execution_run_id, seq
+SELECT execution_run_id, seq, unified_job_id, event_type, ts, received_at, host_name, stdout
+FROM job_events
+QUALIFY row_number() OVER (PARTITION BY execution_run_id, seq ORDER BY received_at) = 1
 """

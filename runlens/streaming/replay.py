@@ -17,13 +17,14 @@ SLICE = "_slice"
 
 
 def replay_as_feed(rows: DataFrame, arrival: str, feed_dir: str, slices: int,
-                   staging_dir: str) -> int:
+                   staging_dir: str, prefix: str = "slice") -> int:
     """Write ``rows`` into ``feed_dir`` as ``slices`` files in ``arrival`` order.
 
     The rows are first written once, partitioned by slice, under
     ``staging_dir``; each slice is then copied into the feed as one file, in
-    order, so file modification times follow arrival order. Returns the
-    number of files written (empty slices are skipped).
+    order, so file modification times follow arrival order. Each slice is a
+    subfolder ``<prefix>-<n>``; a later replay into the same feed takes a new
+    prefix. Returns the number of files written (empty slices are skipped).
     """
     bounds = rows.agg(F.min(arrival).alias("lo"), F.max(arrival).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
@@ -39,6 +40,6 @@ def replay_as_feed(rows: DataFrame, arrival: str, feed_dir: str, slices: int,
         part_rows = staged.filter(F.col(SLICE) == s).drop(SLICE)
         if part_rows.isEmpty():
             continue
-        part_rows.coalesce(1).write.mode("overwrite").parquet(f"{feed_dir}/slice-{s:06d}")
+        part_rows.coalesce(1).write.mode("overwrite").parquet(f"{feed_dir}/{prefix}-{s:06d}")
         written += 1
     return written
