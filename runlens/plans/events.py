@@ -22,9 +22,12 @@ def write_event_table(clean: DataFrame, path: str) -> None:
 
     Only the dates present in ``clean`` are replaced (dynamic partition
     overwrite), so re-ingesting the same feed replaces rows and never doubles
-    them, and other dates stay untouched.
+    them, and other dates stay untouched. Rows are range-partitioned on
+    (date, run, seq): sampled boundaries split a busy day or a run with a huge
+    share of events over many tasks, while each task writes into few date
+    folders.
     """
-    (clean.repartition("event_date")
+    (clean.repartitionByRange("event_date", "execution_run_id", "seq")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(path))
 

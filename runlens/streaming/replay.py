@@ -17,18 +17,22 @@ SLICE = "_slice"
 
 
 def replay_as_feed(rows: DataFrame, arrival: str, feed_dir: str, slices: int,
-                   staging_dir: str, prefix: str = "slice") -> int:
+                   staging_dir: str, prefix: str = "slice", max_rows_per_slice: int = 2_000_000) -> int:
     """Write ``rows`` into ``feed_dir`` as ``slices`` files in ``arrival`` order.
 
     The rows are first written once, partitioned by slice, under
     ``staging_dir``; each slice is then copied into the feed as one file, in
     order, so file modification times follow arrival order. Each slice is a
     subfolder ``<prefix>-<n>``; a later replay into the same feed takes a new
-    prefix. Returns the number of files written (empty slices are skipped).
+    prefix. Longer histories get more slices, so no slice file holds more
+    than about ``max_rows_per_slice`` rows. Returns the number of files
+    written (empty slices are skipped).
     """
-    bounds = rows.agg(F.min(arrival).alias("lo"), F.max(arrival).alias("hi")).first()
+    bounds = rows.agg(F.min(arrival).alias("lo"), F.max(arrival).alias("hi"),
+                      F.count("*").alias("n")).first()
     if bounds is None or bounds["lo"] is None:
         return 0
+    slices = max(slices, -(-bounds["n"] // max_rows_per_slice))
     lo = F.lit(bounds["lo"]).cast("timestamp")
     span = max((bounds["hi"] - bounds["lo"]).total_seconds() * 1_000_000, 1.0)
     offset = F.unix_micros(F.col(arrival)) - F.unix_micros(lo)
