@@ -53,6 +53,7 @@ class ArrivalGate:
         self.out = out_dir.rstrip("/")
         self.delay = delay
         self.hosts = runs.select(F.col("id").alias("run_id"), "runner_host_id")
+        self._last = None  # (epoch, carried maximum) of the epoch just processed
 
     @property
     def signs_dir(self) -> str:
@@ -67,7 +68,10 @@ class ArrivalGate:
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        carried = self._carried(spark, epoch_id)
+        if self._last is not None and self._last[0] == epoch_id - 1:
+            carried = self._last[1]
+        else:  # first epoch of this process, or a replayed one: read the progress table
+            carried = self._carried(spark, epoch_id)
         seen = F.lit(carried).cast("timestamp") if carried is not None else None
         judged = with_prior_max(batch.select("execution_run_id", "event_type", "ts", "received_at"),
                                 "received_at", "received_at", "_prior", seen)
@@ -86,6 +90,7 @@ class ArrivalGate:
         (spark.createDataFrame([(epoch_id, max(known) if known else None)],
                                "epoch BIGINT, max_received TIMESTAMP")
          .write.mode("overwrite").parquet(f"{self.out}/progress/epoch-{epoch_id:09d}"))
+        self._last = (epoch_id, max(known) if known else None)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         return feed.writeStream.foreachBatch(self.process)

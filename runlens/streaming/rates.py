@@ -36,6 +36,7 @@ class EventRates:
     def __init__(self, out_dir: str, delay: timedelta = timedelta(minutes=10)):
         self.out = out_dir.rstrip("/")
         self.delay = delay
+        self._last = None  # (epoch, carried maximum) of the epoch just processed
 
     @property
     def windows_dir(self) -> str:
@@ -69,7 +70,10 @@ class EventRates:
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        carried = self._progress(spark, epoch_id)
+        if self._last is not None and self._last[0] == epoch_id - 1:
+            carried = self._last[1]
+        else:  # first epoch of this process, or a replayed one: read the progress table
+            carried = self._progress(spark, epoch_id)
         seen = F.lit(carried).cast("timestamp") if carried is not None else None
         judged = with_prior_max(batch, "received_at", "ts", "_prior_ts", seen)
         late = F.col("ts") < F.col("_prior_ts") - F.expr(f"INTERVAL {int(self.delay.total_seconds())} SECONDS")
@@ -89,6 +93,7 @@ class EventRates:
             self._emit(spark, old_wm, new_max - self.delay, f"epoch-{epoch_id}")
         (spark.createDataFrame([(epoch_id, new_max)], "epoch BIGINT, max_ts TIMESTAMP")
          .write.mode("overwrite").parquet(f"{self.out}/progress/epoch-{epoch_id}"))
+        self._last = (epoch_id, new_max)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         return feed.writeStream.foreachBatch(self.process)
