@@ -20,7 +20,13 @@ TIME_FIELDS = ["created_at", "timestamp"]
 
 
 def decode_messages(outbox: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(decoded, quarantine)``: typed rows per message; failed ones also kept raw.
+    """``(decoded, quarantine)``: typed rows per message; failed ones also kept raw."""
+    decoded = decode_payloads(outbox)
+    return decoded.drop("payload"), quarantined(decoded)
+
+
+def decode_payloads(outbox: DataFrame) -> DataFrame:
+    """Typed rows per message, with the raw ``payload`` kept beside them.
 
     A payload is ok when it is a JSON object whose present fields have the
     right JSON type (strings, 64-bit integers, ISO-8601 time strings); missing
@@ -57,7 +63,7 @@ def decode_messages(outbox: DataFrame) -> tuple[DataFrame, DataFrame]:
         return F.when(ok, c)
 
     decoded = staged.select(
-        "id", "channel", ok.alias("ok"), "reason",
+        "id", "channel", ok.alias("ok"), "reason", "payload",
         when_ok(J.field_as(pv, "execution_run_id", "string")).alias("run_id"),
         when_ok(J.field_as(pv, "dispatch_id", "string")).alias("dispatch_id"),
         when_ok(J.field_as(pv, "unified_job_id", "bigint")).alias("unified_job_id"),
@@ -66,8 +72,17 @@ def decode_messages(outbox: DataFrame) -> tuple[DataFrame, DataFrame]:
         when_ok(J.field_as(pv, "manifest_version", "string")).alias("manifest_version"),
         when_ok(F.when(F.col("channel") == "request", F.col("_t_created_at"))
                 .otherwise(F.col("_t_timestamp"))).alias("msg_ts"))
-    quarantine = staged.filter(~ok).select("id", "channel", "reason", "payload")
-    return decoded, quarantine
+    return decoded
+
+
+def quarantined(decoded: DataFrame) -> DataFrame:
+    """The failed messages of a decoded table that kept ``payload``, with their reason.
+
+    Filter a written decoded table, not the decoding plan itself: a filter on
+    ``ok`` would be pushed into the decoding and inline its JSON inspection
+    once per reference.
+    """
+    return decoded.filter(~F.col("ok")).select("id", "channel", "reason", "payload")
 
 
 def audit_backlog(outbox: DataFrame, runs: DataFrame | None,

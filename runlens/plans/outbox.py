@@ -17,13 +17,15 @@ AS_OF_SQL = "TIMESTAMPTZ '2024-01-31 00:00:00+00'"
 def decode_outbox_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed rows for every outbox message; undecodable ones marked failed.
 
-    Failed messages are also written with their raw payload to
-    ``<out_dir>/quarantine``.
+    Decodes once into ``<out_dir>/messages`` (raw payload kept), then writes
+    the failed messages with their payload to ``<out_dir>/quarantine`` from
+    that table, and returns the decoded rows.
     """
-    decoded, quarantine = outbox.decode_messages(Tables(spark, tables_dir).execution_outbox)
     out = out_dir or fresh_workspace(spark, "decode_outbox_messages")
-    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return decoded
+    outbox.decode_payloads(Tables(spark, tables_dir).execution_outbox).write.parquet(f"{out}/messages")
+    messages = spark.read.parquet(f"{out}/messages")
+    outbox.quarantined(messages).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return messages.drop("payload")
 
 
 def _typed(field: str, types: str) -> str:
