@@ -39,7 +39,7 @@ def replay_table(spark: SparkSession, tables_dir: str, table: str, arrival: str,
 
 
 def stream_dedup_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        slices: int = 6) -> DataFrame:
+                        slices: int = 4) -> DataFrame:
     """Each run event once, from the at-least-once feed read as a stream.
 
     The earliest arrival of each (run, seq) lands in a keyed ledger; later
@@ -54,7 +54,7 @@ def stream_dedup_events(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def stream_trigger_matches(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                           slices: int = 6) -> DataFrame:
+                           slices: int = 4) -> DataFrame:
     """Trigger matches of jobs read as a stream, each (trigger, job) pair recorded once."""
     out = out_dir or fresh_workspace(spark, "stream_trigger_matches")
     feed = replay_table(spark, tables_dir, "unified_jobs", "created_at", out, slices)
@@ -70,7 +70,7 @@ def stream_trigger_matches(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def stream_event_rates(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                       slices: int = 6) -> DataFrame:
+                       slices: int = 4) -> DataFrame:
     """Distinct run events per minute of event time and event type, late rows set aside.
 
     The feed is read as a stream in arrival order with a ten-minute lateness
@@ -101,7 +101,7 @@ FROM k GROUP BY 1, 2
 
 
 def stream_run_liveness(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        slices: int = 6) -> DataFrame:
+                        slices: int = 4) -> DataFrame:
     """Stale, revived and lost alerts per run from the event feed read as a stream.
 
     The feed is replayed in arrival order; a first stream drops rows that are
