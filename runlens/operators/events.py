@@ -47,16 +47,19 @@ def split_valid(job_events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def clean_events(job_events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(events, quarantine)``: one row per valid key, with its copy count and UTC date."""
+    """``(events, quarantine)``: one row per valid key, with its copy count and UTC date.
+
+    Every column comes from the key's earliest copy: the minimum of a struct
+    led by the arrival time is a plain (partial) aggregate, needs no sort, and
+    never mixes columns of different copies.
+    """
     valid, quarantine = split_valid(job_events)
+    columns = ["unified_job_id", "event_type", "ts", "host_name", "stdout"]
     events = (valid.groupBy(*KEY).agg(
-        F.any_value("unified_job_id").alias("unified_job_id"),
-        F.any_value("event_type").alias("event_type"),
-        F.any_value("ts").alias("ts"),
-        F.min("received_at").alias("received_at"),
-        F.count(F.lit(1)).alias("copies"),
-        F.any_value("host_name").alias("host_name"),
-        F.any_value("stdout").alias("stdout"))
+        F.min(F.struct("received_at", *columns)).alias("_first"),
+        F.count(F.lit(1)).alias("copies"))
+        .select(*KEY, *[F.col(f"_first.{c}").alias(c) for c in columns],
+                F.col("_first.received_at").alias("received_at"), "copies")
         .withColumn("event_date", utc_date(F.col("ts"))))
     return events, quarantine
 

@@ -42,18 +42,19 @@ def ingest_job_events(spark: SparkSession, tables_dir: str, out_dir: str | None
     clean, quarantine = events.clean_events(t.job_events)
     out = out_dir or fresh_workspace(spark, "ingest_job_events")
     write_event_table(clean, f"{out}/events")
-    quarantine.write.mode("append").parquet(f"{out}/quarantine")
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.schema(EVENT_TABLE_SCHEMA).parquet(f"{out}/events")
 
 
+# Columns of the earliest copy of each valid key, with the number of valid copies.
 INGEST_JOB_EVENTS_SQL = """
-SELECT execution_run_id, seq, any_value(unified_job_id) AS unified_job_id,
-       any_value(event_type) AS event_type, any_value(ts) AS ts, min(received_at) AS received_at,
-       count(*) AS copies, any_value(host_name) AS host_name, any_value(stdout) AS stdout,
-       CAST(timezone('UTC', any_value(ts)) AS DATE) AS event_date
-FROM job_events
-WHERE seq >= 1 AND trim(event_type) <> ''
-GROUP BY execution_run_id, seq
+SELECT execution_run_id, seq, unified_job_id, event_type, ts, received_at, copies, host_name, stdout,
+       CAST(timezone('UTC', ts) AS DATE) AS event_date
+FROM (SELECT *, count(*) OVER (PARTITION BY execution_run_id, seq) AS copies
+      FROM job_events WHERE seq >= 1 AND trim(event_type) <> '')
+QUALIFY row_number() OVER (PARTITION BY execution_run_id, seq
+                           ORDER BY received_at, unified_job_id NULLS FIRST, event_type NULLS FIRST,
+                                    ts NULLS FIRST, host_name NULLS FIRST, stdout NULLS FIRST) = 1
 """
 
 

@@ -40,7 +40,7 @@ def notification_fanout(spark: SparkSession, tables_dir: str, as_of: DataFrame |
     t, advanced, events, routed = _routed(spark, tables_dir, as_of)
     out = out_dir or fresh_workspace(spark, "notification_fanout")
     routed = routed.checkpoint(eager=True)
-    routed.filter(F.col("reject_reason").isNotNull()).write.mode("append").parquet(f"{out}/rejected")
+    append_new(routed.filter(F.col("reject_reason").isNotNull()), f"{out}/rejected", ["idempotency_key"])
     appended = append_new(routed.filter(F.col("reject_reason").isNull()).drop("reject_reason"),
                           f"{out}/deliveries", ["idempotency_key"])
     nodes, workflows = merge_advance(t.workflow_job_nodes, t.workflow_jobs, advanced, as_of)
@@ -54,8 +54,9 @@ def notification_fanout(spark: SparkSession, tables_dir: str, as_of: DataFrame |
     nodes = (nodes.join(decided, "id", "left")
              .withColumn("outcome_notified", F.col("outcome_notified") | F.coalesce("_notified", F.lit(False)))
              .drop("_notified"))
-    nodes.write.mode("errorifexists").parquet(f"{out}/workflow_job_nodes.parquet")
-    workflows.write.mode("errorifexists").parquet(f"{out}/workflow_jobs.parquet")
+    # The snapshot with flags set is replaced on a rerun; the ledgers only grow.
+    nodes.write.mode("overwrite").parquet(f"{out}/workflow_job_nodes.parquet")
+    workflows.write.mode("overwrite").parquet(f"{out}/workflow_jobs.parquet")
     return appended.select("idempotency_key", "notification_policy_id", "event", "occurrence_id", "subject_id")
 
 
