@@ -133,3 +133,14 @@ def test_a_second_schedule_tick_launches_nothing(spark, odd):
     assert first.filter("launch").count() > 0
     second = access.schedule_tick(spark, snapshot(odd, out), out_dir=tempfile.mkdtemp(prefix="tick2-"))
     assert second.filter("launch").count() == 0
+
+
+def test_sweeping_a_swept_snapshot_changes_nothing(spark, odd):
+    from runlens.plans import health
+
+    out = tempfile.mkdtemp(prefix="sweep-")
+    first = health.run_health_sweep(spark, odd, out_dir=out)
+    assert first.count() > 0
+    assert set(first.columns) == {"entity", "id", "new_state", "pass"}
+    again = health.run_health_sweep(spark, snapshot(odd, out), out_dir=tempfile.mkdtemp(prefix="sweep2-"))
+    assert again.count() == 0
