@@ -131,3 +131,28 @@ def test_failure_model_learns_a_planted_signal(spark):
     model = risk.fit_failure_model(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(held_out))
     assert auc > 0.85
+
+
+def test_failure_streaks_cross_days(spark):
+    from datetime import timedelta
+
+    from runlens.operators.streaks import failure_streaks
+
+    t0 = datetime(2024, 1, 1, 22)
+    # (host, hours after t0, state): host 1 fails from day 1 22:00 through day 3,
+    # with day 2 failing throughout; host 2 ends on an open streak; host 3 never fails.
+    plan = [(1, 0, "successful"), (1, 1, "failed"), (1, 3, "lost"), (1, 20, "failed"),
+            (1, 26, "failed"), (1, 50, "successful"), (1, 51, "failed"),
+            (2, 0, "failed"), (2, 1, "canceled"), (2, 30, "failed"), (2, 31, "failed"),
+            (3, 0, "successful"), (3, 1, "running"), (None, 2, "failed")]
+    runs = spark.createDataFrame(
+        [(f"run-{i}", host, state, t0 + timedelta(hours=h) if state != "running" else None)
+         for i, (host, h, state) in enumerate(plan)],
+        "id STRING, runner_host_id BIGINT, state STRING, finished_at TIMESTAMP")
+    got = {r.runner_host_id: (r.runs, r.failures, r.longest_streak, r.current_streak, r.current_streak_since)
+           for r in failure_streaks(runs).collect()}
+    assert got == {
+        1: (7, 5, 4, 1, t0 + timedelta(hours=51)),
+        2: (4, 3, 2, 2, t0 + timedelta(hours=30)),
+        3: (1, 0, 0, 0, None),
+    }
