@@ -1,99 +1,56 @@
 """Ordered statistics per key that stay balanced when one key is huge.
 
 A window partitioned by run would send a run holding a third of all events to
-one task. Instead the distinct (key, time) pairs are range-partitioned on
-(key, time), so Spark's sampled boundaries split a hot key across many tasks.
-Each task folds its sorted slice into one segment per key (Arrow batches,
-vectorized), and the segments of a key are stitched in a second, tiny step:
-a key has at most one segment per range partition.
+one task. Gap statistics compose, though: a slice of a key's sorted
+timestamps is summed up by its first and last time, its number of distinct
+times, its longest inner gap and its count of inner gaps over a threshold,
+and two adjacent slices combine from those numbers plus the one gap between
+them. So each key's timestamps are cut into time buckets (an hour by
+default): a window orders only one key's times within one bucket, and the
+buckets of a key are stitched over one summary row per (key, bucket). A hot
+key spreads over as many tasks as it has busy buckets, and everything stays
+in the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
-
-_SEGMENT_SCHEMA = ("k STRING, first_us BIGINT, last_us BIGINT, n BIGINT, "
-                   "max_gap_us BIGINT, over BIGINT")
-
-
-def _segments(threshold_us: int):
-    """Fold sorted (k, t) slices into per-key segments, carrying across batches."""
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending = None  # the open segment of the last key seen: dict
-        for batch in batches:
-            if batch.empty:
-                continue
-            keys = batch["k"].to_numpy(dtype=object)
-            ts = batch["t"].to_numpy(dtype=np.int64)
-            prev_keys = np.empty(len(keys), dtype=object)
-            prev_ts = np.empty(len(ts), dtype=np.int64)
-            prev_keys[1:] = keys[:-1]
-            prev_ts[1:] = ts[:-1]
-            if pending is not None:
-                prev_keys[0] = pending["k"]
-                prev_ts[0] = pending["last_us"]
-            else:
-                prev_keys[0] = None
-                prev_ts[0] = 0
-            same = prev_keys == keys
-            gaps = np.where(same, ts - prev_ts, 0)
-            frame = pd.DataFrame({"k": keys, "t": ts, "gap": gaps,
-                                  "over": same & (gaps > threshold_us)})
-            grouped = frame.groupby("k", sort=False).agg(
-                first_us=("t", "min"), last_us=("t", "max"), n=("t", "size"),
-                max_gap_us=("gap", "max"), over=("over", "sum")).reset_index()
-            records = grouped.to_dict("records")
-            if pending is not None and records and records[0]["k"] == pending["k"]:
-                head = records[0]
-                records[0] = {"k": head["k"], "first_us": pending["first_us"],
-                              "last_us": head["last_us"], "n": pending["n"] + head["n"],
-                              "max_gap_us": max(pending["max_gap_us"], head["max_gap_us"]),
-                              "over": pending["over"] + head["over"]}
-            elif pending is not None:
-                records.insert(0, pending)
-            pending = records.pop()
-            if records:
-                yield pd.DataFrame.from_records(records, columns=list(grouped.columns))
-        if pending is not None:
-            yield pd.DataFrame.from_records([pending])
-
-    return fold
 
 
 def gap_profile(df: DataFrame, key: str, ts: str, threshold_seconds: float,
-                partitions: int | None = None) -> DataFrame:
+                bucket_seconds: int = 3600) -> DataFrame:
     """Per key over its distinct timestamps: count, first, last, longest gap, gaps over a threshold.
 
     Returns ``(key, distinct_ts, first_ts, last_ts, max_gap_seconds, gaps_over)``;
     ``max_gap_seconds`` is 0.0 for a key with a single distinct timestamp.
     Exact: every pair of consecutive timestamps of a key is compared once,
-    inside a task or across a partition boundary.
+    inside a bucket or across the boundary of two consecutive busy buckets.
     """
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     threshold_us = int(round(threshold_seconds * 1_000_000))
+    # Deduplicating first lets copies collapse map-side (partial aggregation)
+    # before the shuffle by (key, bucket) that the window needs.
     points = (df.select(F.col(key).cast("string").alias("k"), F.unix_micros(F.col(ts)).alias("t"))
               .filter(F.col("k").isNotNull() & F.col("t").isNotNull())
-              .distinct())
-    ordered = points.repartitionByRange(parts, "k", "t").sortWithinPartitions("k", "t")
-    segments = ordered.mapInPandas(_segments(threshold_us), _SEGMENT_SCHEMA)
-    w = Window.partitionBy("k").orderBy("first_us")
-    stitched = (segments
-                .withColumn("boundary_gap", F.col("first_us") - F.lag("last_us").over(w))
+              .distinct()
+              .withColumn("b", F.floor(F.col("t") / (bucket_seconds * 1_000_000))))
+    in_bucket = Window.partitionBy("k", "b").orderBy("t")
+    gaps = points.withColumn("gap", F.col("t") - F.lag("t").over(in_bucket))
+    buckets = gaps.groupBy("k", "b").agg(
+        F.count("*").alias("n"), F.min("t").alias("first_us"), F.max("t").alias("last_us"),
+        F.coalesce(F.max("gap"), F.lit(0)).alias("inner_max"),
+        F.count_if(F.col("gap") > threshold_us).alias("inner_over"))
+    across = Window.partitionBy("k").orderBy("b")
+    stitched = (buckets
+                .withColumn("boundary_gap", F.col("first_us") - F.lag("last_us").over(across))
                 .groupBy("k").agg(
                     F.sum("n").alias("distinct_ts"),
                     F.min("first_us").alias("first_us"),
                     F.max("last_us").alias("last_us"),
-                    F.greatest(F.max("max_gap_us"), F.coalesce(F.max("boundary_gap"), F.lit(0)))
+                    F.greatest(F.max("inner_max"), F.coalesce(F.max("boundary_gap"), F.lit(0)))
                     .alias("max_gap_us"),
-                    (F.sum("over") + F.count_if(F.col("boundary_gap") > threshold_us)).alias("gaps_over")))
+                    (F.sum("inner_over") + F.count_if(F.col("boundary_gap") > threshold_us))
+                    .alias("gaps_over")))
     return stitched.select(
         F.col("k").alias(key), F.col("distinct_ts").cast("long"),
         F.timestamp_micros("first_us").alias("first_ts"),
