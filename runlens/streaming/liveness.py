@@ -27,6 +27,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
 import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -68,13 +69,14 @@ class ArrivalGate:
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
+        # Several actions read the batch: keep it rather than rescan the source files.
+        batch = batch.select("execution_run_id", "event_type", "ts", "received_at").persist()
         if self._last is not None and self._last[0] == epoch_id - 1:
             carried = self._last[1]
         else:  # first epoch of this process, or a replayed one: read the progress table
             carried = self._carried(spark, epoch_id)
         seen = F.lit(carried).cast("timestamp") if carried is not None else None
-        judged = with_prior_max(batch.select("execution_run_id", "event_type", "ts", "received_at"),
-                                "received_at", "received_at", "_prior", seen)
+        judged = with_prior_max(batch, "received_at", "received_at", "_prior", seen)
         bound = F.col("_prior") - F.expr(f"INTERVAL {int(self.delay.total_seconds())} SECONDS")
         kept = judged.filter(F.col("_prior").isNull() | (F.col("ts") >= bound))
         signs = (kept.groupBy(F.col("execution_run_id").alias("run_id"), "ts")
@@ -86,6 +88,7 @@ class ArrivalGate:
         # One file per epoch: the alert stream must take whole epochs per batch.
         signs.coalesce(1).write.mode("overwrite").parquet(f"{self.signs_dir}/epoch-{epoch_id:09d}")
         batch_max = batch.agg(F.max("received_at")).first()[0]
+        batch.unpersist()
         known = [x for x in (carried, batch_max) if x is not None]
         (spark.createDataFrame([(epoch_id, max(known) if known else None)],
                                "epoch BIGINT, max_received TIMESTAMP")
@@ -131,9 +134,10 @@ def _tracker(stale_after_us: int, lost_after_us: int):
         if not state.hasTimedOut:
             for pdf in batches:
                 if len(pdf):
-                    local = bool(pdf["local"].iloc[0])
-                    us = pdf["ts"].astype("datetime64[us]").astype("int64").tolist()
-                    pending.extend(zip(us, pdf["finishes"].astype(bool).tolist()))
+                    # Plain numpy views: pandas conversions cost more than the fold itself.
+                    local = bool(pdf["local"].to_numpy()[0])
+                    us = pdf["ts"].to_numpy("datetime64[us]").view(np.int64).tolist()
+                    pending.extend(zip(us, pdf["finishes"].to_numpy(dtype=bool).tolist()))
         watermark = state.getCurrentWatermarkMs() * 1000
         pending.sort()
         ready = [p for p in pending if p[0] < watermark]
@@ -185,7 +189,7 @@ def _tracker(stale_after_us: int, lost_after_us: int):
             state.setTimeoutTimestamp(max(next_timer // 1000, state.getCurrentWatermarkMs()))
         if out:
             yield pd.DataFrame({"run_id": [run_id] * len(out), "alert": [a for a, _ in out],
-                                "ts": [pd.Timestamp(us, unit="us") for _, us in out]})
+                                "ts": np.array([us for _, us in out], dtype="datetime64[us]")})
     return track
 
 

@@ -77,7 +77,8 @@ class EventRates:
         seen = F.lit(carried).cast("timestamp") if carried is not None else None
         judged = with_prior_max(batch, "received_at", "ts", "_prior_ts", seen)
         late = F.col("ts") < F.col("_prior_ts") - F.expr(f"INTERVAL {int(self.delay.total_seconds())} SECONDS")
-        judged = judged.withColumn("_late", F.coalesce(late, F.lit(False))).cache()
+        # Several actions read the judged batch: keep it rather than rescan the source files.
+        judged = judged.withColumn("_late", F.coalesce(late, F.lit(False))).persist()
         (judged.filter("_late").drop("_late", "_prior_ts").withColumn("reason", F.lit("late"))
          .write.mode("overwrite").parquet(f"{self.late_dir}/epoch-{epoch_id}"))
         kept = judged.filter(~F.col("_late")).select(

@@ -39,11 +39,9 @@ def replay_as_feed(rows: DataFrame, arrival: str, feed_dir: str, slices: int,
     part = F.least(F.floor(offset * slices / (span + 1)), F.lit(slices - 1)).cast("int")
     rows.withColumn(SLICE, part).write.mode("overwrite").partitionBy(SLICE).parquet(staging_dir)
     staged = rows.sparkSession.read.parquet(staging_dir)
-    written = 0
-    for s in range(slices):
-        part_rows = staged.filter(F.col(SLICE) == s).drop(SLICE)
-        if part_rows.isEmpty():
-            continue
-        part_rows.coalesce(1).write.mode("overwrite").parquet(f"{feed_dir}/{prefix}-{s:06d}")
-        written += 1
-    return written
+    # One row per non-empty slice (at most ``slices`` rows): which files to write.
+    present = sorted(r[0] for r in staged.select(SLICE).distinct().collect())
+    for s in present:
+        (staged.filter(F.col(SLICE) == s).drop(SLICE)
+         .coalesce(1).write.mode("overwrite").parquet(f"{feed_dir}/{prefix}-{s:06d}"))
+    return len(present)
