@@ -189,7 +189,8 @@ def advance(workflows: DataFrame, nodes: DataFrame, jobs: DataFrame,
     settled = propagate_skips(stepped, max_rounds).checkpoint(eager=True)
     verdicts = node_readiness(settled).select(WF, "node_key", "verdict")
     outcome = workflow_outcomes(running, settled).withColumnRenamed("status", "workflow_status")
-    next_action = F.when(F.col("verdict") != "ready", F.lit(None).cast("string"))
+    # Only ready nodes act; a node that is not pending has no verdict at all.
+    next_action = F.when(~F.coalesce(F.col("verdict") == "ready", F.lit(False)), F.lit(None).cast("string"))
     for node_type, action in NEXT_ACTION.items():
         next_action = next_action.when(F.col("node_type") == node_type, action)
     next_action = next_action.otherwise("launch")
