@@ -148,14 +148,21 @@ def queue_wait_quantiles(jobs: DataFrame, runs: DataFrame, accuracy: int = 10_00
         F.percentile_approx(wait, 0.99, accuracy).alias("p99_seconds"))
 
 
-def distinct_hosts_per_template(job_events: DataFrame, jobs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct target hosts per job template (HyperLogLog++ sketches)."""
+def distinct_hosts_per_template(job_events: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Distinct target hosts per job template (names trimmed and lower-cased).
+
+    Counted exactly in two steps: distinct (template, host) pairs, combined
+    map-side before their shuffle, then a count per template. The pairs are
+    bounded by templates times hosts, which grow with the installation, not
+    with the event history; a HyperLogLog sketch would save little here and
+    can miss by a whole host on small templates.
+    """
     hosts = job_events.filter(F.col("host_name").isNotNull()).select(
         "unified_job_id", F.lower(F.trim("host_name")).alias("host"))
     templates = jobs.filter(F.col("unified_job_template_id").isNotNull()).select(
         F.col("id").alias("unified_job_id"), F.col("unified_job_template_id").alias("template_id"))
-    return (hosts.join(templates, "unified_job_id").groupBy("template_id")
-            .agg(F.approx_count_distinct("host", rsd).cast("long").alias("hosts")))
+    pairs = hosts.join(templates, "unified_job_id").select("template_id", "host").distinct()
+    return pairs.groupBy("template_id").agg(F.count("*").cast("long").alias("hosts"))
 
 
 def silent_run_anomalies(job_events: DataFrame, runs: DataFrame, jobs: DataFrame,

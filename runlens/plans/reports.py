@@ -142,6 +142,14 @@ def distinct_hosts_per_template(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.distinct_hosts_per_template(t.job_events, t.unified_jobs)
 
 
+DISTINCT_HOSTS_PER_TEMPLATE_SQL = """
+SELECT j.unified_job_template_id AS template_id, count(DISTINCT lower(trim(e.host_name))) AS hosts
+FROM job_events e JOIN unified_jobs j ON j.id = e.unified_job_id
+WHERE e.host_name IS NOT NULL AND j.unified_job_template_id IS NOT NULL
+GROUP BY 1
+"""
+
+
 def silent_run_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs whose event count is far from what their template usually produces."""
     t = Tables(spark, tables_dir)
