@@ -130,3 +130,39 @@ def test_job_manifests_match_a_row_by_row_build(spark, scale):
     assert set(got) == set(want)
     wrong = [k for k in want if got[k] != want[k]]
     assert not wrong, [(k, got[k], want[k]) for k in wrong[:3]]
+
+
+def test_export_envelopes_cover_exactly_the_dispatchable_runs(spark):
+    tables = scale_dir("sf0.01")
+    con = duck(tables)
+    sources = {}
+    for inv_id, inv_sources in con.execute("SELECT id, sources FROM inventories ORDER BY id").fetchall():
+        for src in inv_sources or []:
+            if src["id"] is not None and src["id"] not in sources:
+                sources[src["id"]] = (src["source"], src["source_kind"], inv_id, src["credential_id"])
+    templates = {r[0]: r[1:] for r in con.execute("SELECT id, kind, inventory_id FROM job_templates").fetchall()}
+    inventories = {r[0] for r in con.execute("SELECT id FROM inventories").fetchall()}
+    want = {}
+    for run_id, job_id, template_id, args_text in con.execute("""
+            SELECT r.id, j.id, j.unified_job_template_id, j.job_args
+            FROM execution_runs r JOIN unified_jobs j ON j.current_run_id = r.id AND j.id = r.unified_job_id
+            WHERE r.state = 'pending' AND j.status = 'pending' AND NOT j.cancel_requested""").fetchall():
+        args = _object(args_text) or {}
+        source = args.get("inventory_source_id")
+        if isinstance(source, int) and not isinstance(source, bool) and source > 0:
+            if source in sources:
+                want[run_id] = (job_id, "sync", sources[source][0], sources[source][2])
+            continue
+        t = templates.get(template_id)
+        if t is None or t[0] != "job" or (t[1] is not None and t[1] not in inventories):
+            continue
+        want[run_id] = (job_id, "job", None, None)
+    rows = enrich.export_execution_requests(spark, tables).collect()
+    got = {}
+    for r in rows:
+        manifest = json.loads(r.payload)["job_manifest"]
+        got[r.execution_run_id] = (r.unified_job_id, r.kind,
+                                   manifest.get("inventory_source") if r.kind == "sync" else None,
+                                   manifest.get("sync_inventory_id") if r.kind == "sync" else None)
+    assert want and len(rows) == len(got)
+    assert got == want

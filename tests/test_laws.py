@@ -144,3 +144,24 @@ def test_sweeping_a_swept_snapshot_changes_nothing(spark, odd):
     assert set(first.columns) == {"entity", "id", "new_state", "pass"}
     again = health.run_health_sweep(spark, snapshot(odd, out), out_dir=tempfile.mkdtemp(prefix="sweep2-"))
     assert again.count() == 0
+
+
+def test_schedule_tick_follows_audit_and_recurrence(spark):
+    from tests.helpers import duck
+
+    tables = scale_dir("sf0.01")
+    con = duck(tables)
+    audit = {r[0]: (r[1], r[3]) for r in con.execute(access.AUDIT_SCHEDULES_SQL).fetchall()}
+    old_next = dict(con.execute("SELECT id, next_run FROM schedules").fetchall())
+    occurrences = {r.schedule_id: (r.next_run, r.rule_status)
+                   for r in access.next_occurrences(spark, tables).collect()}
+    want = {}
+    for sid, (verdict, advances) in audit.items():
+        next_run, status = occurrences[sid]
+        enabled = not (verdict in ("no_actor", "unauthorized")
+                       or (advances and status in ("invalid", "exhausted")))
+        new_next = next_run if advances else old_next[sid].replace(tzinfo=None)
+        want[sid] = (verdict, verdict in ("sync", "workflow", "job"), new_next, enabled)
+    got = {r.schedule_id: (r.verdict, r.launch, r.new_next_run, r.enabled)
+           for r in access.schedule_tick(spark, tables).collect()}
+    assert want and got == want
