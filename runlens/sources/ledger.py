@@ -4,6 +4,12 @@ A ledger is a Parquet folder partitioned by ``batch``. Each append writes one
 new batch folder through Spark's commit protocol and returns the rows read
 back from that folder, so the caller sees exactly what was materialized, and
 a re-evaluation can never observe its own rows. One writer per ledger path.
+
+A ledger that grows with history (every event key ever seen) should not be
+read whole for every append. When each key's rows agree on some coarse
+column, such as the event date of an event, the ledger can be partitioned by
+it (``partition_by``): an append then reads only the partitions its own rows
+name, and Parquet partition pruning skips the rest.
 """
 
 from __future__ import annotations
@@ -16,9 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch"
+# Above this many distinct partition values in one append, read the whole ledger.
+MAX_PRUNED_PARTITIONS = 1000
 
 
-def read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
+def read_ledger(spark: SparkSession, path: str, keep_batch: bool = False) -> DataFrame | None:
     """The ledger's rows without the batch column, or None if it does not exist yet."""
     try:
         df = spark.read.parquet(path)
@@ -26,7 +34,7 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
-    return df.drop(BATCH_COLUMN)
+    return df if keep_batch else df.drop(BATCH_COLUMN)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str],
@@ -44,32 +52,46 @@ def first_per_key(rows: DataFrame, keys: Sequence[str],
 
 
 def new_rows(rows: DataFrame, existing: DataFrame | None, keys: Sequence[str],
-             order_by: Sequence[Column] | None = None) -> DataFrame:
-    """Rows of ``rows`` whose key is not in ``existing``, one per key."""
+             order_by: Sequence[Column] | None = None, partition_by: str | None = None) -> DataFrame:
+    """Rows of ``rows`` whose key is not in ``existing``, one per key.
+
+    With ``partition_by``, only the ledger partitions named by ``rows`` are
+    read (a key's rows must agree on that column).
+    """
     fresh = first_per_key(rows, keys, order_by)
     if existing is None:
         return fresh
+    if partition_by is not None:
+        values = [r[0] for r in fresh.select(partition_by).distinct()
+                  .limit(MAX_PRUNED_PARTITIONS + 1).collect()]
+        if len(values) <= MAX_PRUNED_PARTITIONS:
+            named = F.col(partition_by).isin([v for v in values if v is not None])
+            if None in values:
+                named = named | F.col(partition_by).isNull()
+            existing = existing.filter(named)
     return fresh.join(existing.select(*keys).dropDuplicates(list(keys)), list(keys), "left_anti")
 
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str],
                order_by: Sequence[Column] | None = None,
-               batch_id: str | None = None) -> DataFrame:
+               batch_id: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Append the unseen keys of ``rows`` to the ledger at ``path``; existing rows win.
 
     Returns the appended rows (possibly none). ``batch_id`` names the batch
     folder; a streaming caller passes its epoch so a replayed epoch appends
-    nothing new.
+    nothing new. ``partition_by`` names a column of ``rows`` that all rows of
+    a key share; the ledger is partitioned by it so appends read only the
+    partitions they touch. A ledger keeps the partitioning it was created with.
     """
     spark = rows.sparkSession
     existing = read_ledger(spark, path)
-    fresh = new_rows(rows, existing, keys, order_by)
-    batch = batch_id or uuid.uuid4().hex
+    fresh = new_rows(rows, existing, keys, order_by, partition_by)
+    # Batch ids start with a letter, so partition discovery always reads them as text.
+    batch = batch_id or f"run-{uuid.uuid4().hex}"
+    layout = [partition_by, BATCH_COLUMN] if partition_by else [BATCH_COLUMN]
     (fresh.withColumn(BATCH_COLUMN, F.lit(batch))
-     .write.mode("append").partitionBy(BATCH_COLUMN).parquet(path))
-    try:
-        return spark.read.parquet(f"{path}/{BATCH_COLUMN}={batch}").select(*rows.columns)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], rows.schema)
-        raise
+     .write.mode("append").partitionBy(*layout).parquet(path))
+    written = read_ledger(spark, path, keep_batch=True)
+    if written is None:
+        return spark.createDataFrame([], rows.schema)
+    return written.filter(F.col(BATCH_COLUMN) == batch).select(*rows.columns)

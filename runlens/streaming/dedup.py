@@ -5,6 +5,10 @@ hours after the first. The stream appends each micro-batch to a ledger keyed
 by (run, sequence number). Within a batch the earliest arrival of a key is
 kept; a key already in the ledger is skipped, so a later copy never lands,
 however late, and a replayed epoch appends nothing.
+
+Copies of an event carry the same event time, so the ledger is partitioned
+by event date and each epoch reads only the dates its events fall on, not
+every key ever seen.
 """
 
 from __future__ import annotations
@@ -15,17 +19,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from runlens.functions.time import utc_date
 from runlens.sources.ledger import append_new
 
 EVENT_KEYS = ("execution_run_id", "seq")
+DATE_COLUMN = "event_date"
 
 
 def dedup_feed(feed: DataFrame, ledger_path: str, keys: Sequence[str] = EVENT_KEYS,
-               arrival: str = "received_at") -> DataStreamWriter:
+               arrival: str = "received_at", event_time: str = "ts") -> DataStreamWriter:
     """A stream writer that lands each key of ``feed`` once in the ledger at ``ledger_path``."""
     order = [F.col(arrival).asc()]
 
     def land(batch: DataFrame, epoch_id: int) -> None:
-        append_new(batch, ledger_path, list(keys), order_by=order, batch_id=f"epoch-{epoch_id}")
+        dated = batch.withColumn(DATE_COLUMN, utc_date(F.col(event_time)))
+        append_new(dated, ledger_path, list(keys), order_by=order, batch_id=f"epoch-{epoch_id}",
+                   partition_by=DATE_COLUMN)
 
     return feed.writeStream.foreachBatch(land)
