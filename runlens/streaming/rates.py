@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from runlens.functions.prefix import with_prior_max
+from runlens.functions.time import utc_date
 from runlens.sources.ledger import append_new, read_ledger
 
 KEYS = ["execution_run_id", "seq"]
@@ -61,10 +62,13 @@ class EventRates:
             return
         end = F.col("window_start") + F.expr("INTERVAL 1 MINUTE")
         cond = F.lit(True)
+        # Date bounds on the partition column let the scan skip other dates; a day
+        # of slack keeps them safe whatever zone the driver reports times in.
+        day = timedelta(days=1)
         if lo is not None:
-            cond = cond & (end > F.lit(lo))
+            cond = cond & (end > F.lit(lo)) & (F.col("event_date") >= F.lit((lo - day).date()))
         if hi is not None:
-            cond = cond & (end <= F.lit(hi))
+            cond = cond & (end <= F.lit(hi)) & (F.col("event_date") <= F.lit((hi + day).date()))
         (keys.filter(cond).groupBy("window_start", "event_type").agg(F.count("*").alias("events"))
          .write.mode("overwrite").parquet(f"{self.windows_dir}/{label}"))
 
@@ -82,9 +86,11 @@ class EventRates:
         (judged.filter("_late").drop("_late", "_prior_ts").withColumn("reason", F.lit("late"))
          .write.mode("overwrite").parquet(f"{self.late_dir}/epoch-{epoch_id}"))
         kept = judged.filter(~F.col("_late")).select(
-            *KEYS, F.date_trunc("minute", "ts").alias("window_start"), "event_type", "ts", "received_at")
+            *KEYS, F.date_trunc("minute", "ts").alias("window_start"), "event_type", "ts", "received_at",
+            utc_date(F.col("ts")).alias("event_date"))
+        # Copies share their event time, so the key ledger can be read by event date.
         append_new(kept, f"{self.out}/keys", KEYS, order_by=[F.col("received_at").asc()],
-                   batch_id=f"epoch-{epoch_id}")
+                   batch_id=f"epoch-{epoch_id}", partition_by="event_date")
         batch_max = judged.agg(F.max("ts")).first()[0]
         judged.unpersist()
         known = [x for x in (carried, batch_max) if x is not None]
