@@ -114,7 +114,8 @@ def stream_run_liveness(spark: SparkSession, tables_dir: str, out_dir: str | Non
     gate = ArrivalGate(f"{out}/gate", Tables(spark, tables_dir).execution_runs)
     run_available(gate.writer(read_feed(spark, feed, SCHEMAS["job_events"])), f"{out}/checkpoint-gate")
     gate.close_feed(spark)
-    found = liveness_alerts(read_feed(spark, gate.signs_dir, SIGN_SCHEMA))
+    # Two epochs per alert batch: fewer calls per run, pending signs still bounded.
+    found = liveness_alerts(read_feed(spark, gate.signs_dir, SIGN_SCHEMA, files_per_batch=2))
     run_available(found.writeStream.format("parquet").option("path", f"{out}/alerts"),
                   f"{out}/checkpoint-alerts")
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/alerts")
