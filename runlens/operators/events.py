@@ -30,10 +30,16 @@ HOST_OUTCOMES = {
 
 
 def event_keys(job_events: DataFrame, *columns: str) -> DataFrame:
-    """One row per (run, seq) with the earliest arrival and the listed columns."""
-    return job_events.groupBy(*KEY).agg(
-        F.min("received_at").alias("received_at"),
-        *[F.any_value(c).alias(c) for c in columns])
+    """One row per (run, seq): its earliest arrival and the listed columns of that copy.
+
+    Taking every column from one copy (the earliest) keeps a row whole even
+    where copies disagree; the minimum of a struct led by the arrival time is
+    a partial aggregate and needs no sort.
+    """
+    first = F.min(F.struct("received_at", *columns)).alias("_first")
+    return (job_events.groupBy(*KEY).agg(first)
+            .select(*KEY, F.col("_first.received_at").alias("received_at"),
+                    *[F.col(f"_first.{c}").alias(c) for c in columns]))
 
 
 def split_valid(job_events: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -100,8 +100,9 @@ def late_event_report(spark: SparkSession, tables_dir: str,
 
 
 LATE_EVENT_REPORT_SQL = """
-WITH k AS (SELECT execution_run_id, seq, any_value(event_type) AS event_type, any_value(ts) AS ts,
-                  min(received_at) AS received_at FROM job_events GROUP BY 1, 2)
+WITH k AS (SELECT execution_run_id, seq, event_type, ts, received_at FROM job_events
+           QUALIFY row_number() OVER (PARTITION BY execution_run_id, seq
+                                      ORDER BY received_at, event_type NULLS FIRST, ts NULLS FIRST) = 1)
 SELECT *, (epoch_us(received_at) - epoch_us(ts)) / 1e6 AS lateness_seconds
 FROM k WHERE (epoch_us(received_at) - epoch_us(ts)) / 1e6 > 600
 """
@@ -113,8 +114,9 @@ def host_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 HOST_OUTCOME_SUMMARY_SQL = """
-WITH k AS (SELECT execution_run_id, seq, any_value(host_name) AS host_name,
-                  any_value(event_type) AS event_type FROM job_events GROUP BY 1, 2)
+WITH k AS (SELECT execution_run_id, seq, host_name, event_type FROM job_events
+           QUALIFY row_number() OVER (PARTITION BY execution_run_id, seq
+                                      ORDER BY received_at, host_name NULLS FIRST, event_type NULLS FIRST) = 1)
 SELECT lower(trim(host_name)) AS host,
        count(*) FILTER (WHERE event_type = 'runner_on_ok') AS ok,
        count(*) FILTER (WHERE event_type = 'runner_on_changed') AS changed,
@@ -133,8 +135,9 @@ def run_event_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RUN_EVENT_SUMMARY_SQL = """
-WITH k AS (SELECT execution_run_id, seq, any_value(event_type) AS event_type, any_value(ts) AS ts
-           FROM job_events GROUP BY 1, 2),
+WITH k AS (SELECT execution_run_id, seq, event_type, ts FROM job_events
+           QUALIFY row_number() OVER (PARTITION BY execution_run_id, seq
+                                      ORDER BY received_at, event_type NULLS FIRST, ts NULLS FIRST) = 1),
      p AS (SELECT execution_run_id, count(*) AS events,
                   count(*) FILTER (WHERE event_type IN ('runner_on_failed', 'runner_on_unreachable')) AS failures,
                   min(ts) AS first_ts, max(ts) AS last_ts,
