@@ -24,26 +24,34 @@ HOST = "runner_host_id"
 
 
 def _day_summaries(runs: DataFrame) -> DataFrame:
+    """Per (host, day): runs, failures, leading and trailing failure runs, the longest one."""
     done = (runs.filter(F.col(HOST).isNotNull() & F.col("state").isin(*FINISHED)
                         & F.col("finished_at").isNotNull())
             .select(HOST, "id", "finished_at", F.to_date("finished_at").alias("day"),
                     F.col("state").isin(*FAILED).alias("fail")))
-    in_day = (Window.partitionBy(HOST, "day").orderBy("finished_at", "id")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    # Successes so far: failures sharing this count form one unbroken streak.
-    marked = done.withColumn("grp", F.sum(F.when(F.col("fail"), 0).otherwise(1)).over(in_day))
-    islands = (marked.filter("fail").groupBy(HOST, "day", "grp")
-               .agg(F.count("*").alias("len"), F.min("finished_at").alias("start")))
+    ordered = Window.partitionBy(HOST, "day").orderBy("finished_at", "id")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    idx = F.row_number().over(ordered)
+    marked = (done.withColumn("idx", idx)
+              # Position of the latest success so far (0 before any): a failure's
+              # streak runs from just after it.
+              .withColumn("ok_at", F.coalesce(F.max(F.when(~F.col("fail"), F.col("idx"))).over(so_far),
+                                              F.lit(0))))
+    failing = F.col("fail")
     days = marked.groupBy(HOST, "day").agg(
-        F.count("*").alias("n"), F.count_if("fail").alias("fails"),
-        F.max("grp").alias("last_grp"), F.min("finished_at").alias("first_ts"),
-        F.max("finished_at").alias("last_ts"))
-    joined = days.join(islands, [HOST, "day"], "left")
-    return joined.groupBy(HOST, "day", "n", "fails", "last_grp", "first_ts", "last_ts").agg(
-        F.coalesce(F.max(F.when(F.col("grp") == 0, F.col("len"))), F.lit(0)).alias("prefix"),
-        F.coalesce(F.max(F.when(F.col("grp") == F.col("last_grp"), F.col("len"))), F.lit(0)).alias("suffix"),
-        F.max(F.when(F.col("grp") == F.col("last_grp"), F.col("start"))).alias("suffix_start"),
-        F.coalesce(F.max("len"), F.lit(0)).alias("best"))
+        F.count("*").alias("n"), F.count_if(failing).alias("fails"),
+        F.min("finished_at").alias("first_ts"), F.max("finished_at").alias("last_ts"),
+        F.coalesce(F.max(F.when(failing, F.col("idx") - F.col("ok_at"))), F.lit(0)).alias("best"),
+        F.min(F.when(~failing, F.col("idx"))).alias("first_ok"),
+        F.coalesce(F.max(F.when(~failing, F.col("idx"))), F.lit(0)).alias("last_ok"),
+        # The failure that opens the latest streak: the greatest ok_at, then the first position.
+        F.max(F.when(failing, F.struct("ok_at", (-F.col("idx")).alias("back"), "finished_at")))
+        .alias("_latest"))
+    return days.select(
+        HOST, "day", "n", "fails", "first_ts", "last_ts", "best",
+        F.coalesce(F.col("first_ok") - 1, F.col("n")).alias("prefix"),
+        (F.col("n") - F.col("last_ok")).alias("suffix"),
+        F.when(F.col("_latest.ok_at") == F.col("last_ok"), F.col("_latest.finished_at")).alias("suffix_start"))
 
 
 def failure_streaks(runs: DataFrame) -> DataFrame:
