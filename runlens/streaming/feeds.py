@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
-def read_feed(spark: SparkSession, feed_dir: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+def read_feed(spark: SparkSession, feed_dir: str, schema: str | StructType,
+              files_per_batch: int = 1) -> DataFrame:
     """A streaming scan of the Parquet files of ``feed_dir`` (one level of subfolders).
 
     Files are taken oldest first, ``files_per_batch`` per micro-batch, so a

@@ -117,3 +117,27 @@ def test_liveness_holds_alerts_past_the_final_watermark(spark):
     rows = [_event("S", 1, 0), _event("Z", 1, 20)]
     got = _run_liveness(spark, rows, [("S", None), ("Z", None)])
     assert got == [("S", "stale", _at(2))]
+
+
+def test_routing_stream_delivers_each_event_once(spark, odd):
+    from runlens.operators import graphs as graph_ops
+    from runlens.operators.notifications import route_notifications
+    from runlens.streaming.notify import route_stream
+
+    t = Tables(spark, odd)
+    advanced = graph_ops.advance(t.workflow_jobs, t.workflow_job_nodes, t.unified_jobs)
+    events = graph_ops.lifecycle_events(advanced, t.workflow_jobs, detailed=True).checkpoint(eager=True)
+    # An arrival time made up for the test, so the events can be cut into a feed.
+    fed = events.withColumn("arrived", F.timestamp_seconds(F.abs(F.hash("occurrence_id")) % 86400))
+    out = tempfile.mkdtemp(prefix="route-")
+    feed = f"{out}/feed"
+    replay_as_feed(fed, "arrived", feed, 3, f"{out}/staging-a", prefix="a")
+    replay_as_feed(fed, "arrived", feed, 2, f"{out}/staging-b", prefix="b")  # every event again
+    writer = route_stream(read_feed(spark, feed, fed.schema), t.workflow_jobs, t.job_templates,
+                          f"{out}/deliveries", f"{out}/rejects")
+    run_available(writer, f"{out}/checkpoint")
+    want = route_notifications(events, t.workflow_jobs, t.job_templates)
+    got = read_ledger(spark, f"{out}/deliveries")
+    kept = want.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+    assert got.count() == kept.count() > 0
+    assert got.exceptAll(kept.select(*got.columns)).count() == 0
