@@ -1,6 +1,5 @@
 """Streams give the batch answer whatever the micro-batch split, and survive restarts."""
 
-import os
 import tempfile
 from datetime import datetime, timedelta
 
