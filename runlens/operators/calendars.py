@@ -22,7 +22,7 @@ from runlens.functions.time import DEFAULT_AS_OF, micros, to_utc
 # Frequencies RFC 5545 defines; anything else makes a rule invalid.
 FREQUENCIES = ("SECONDLY", "MINUTELY", "HOURLY", "DAILY", "WEEKLY", "MONTHLY", "YEARLY")
 
-_OUT_SCHEMA = "schedule_id BIGINT, next_us BIGINT, rule_status STRING"
+_OUT_SCHEMA = "rrule STRING, anchor_us BIGINT, next_us BIGINT, rule_status STRING"
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
@@ -70,23 +70,33 @@ def _evaluate(as_of: datetime):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, nexts, statuses = [], [], []
-            for sid, text, anchor_us in zip(batch["id"], batch["rrule"], batch["anchor_us"]):
+            nexts, statuses = [], []
+            for text, anchor_us in zip(batch["rrule"], batch["anchor_us"]):
                 anchor = None
                 if anchor_us is not None and not pd.isna(anchor_us):
                     anchor = datetime.fromtimestamp(int(anchor_us) / 1e6, tz=timezone.utc)
                 nxt, status = next_after(text, anchor, as_of_utc)
-                ids.append(int(sid))
                 nexts.append(micros(nxt) if nxt is not None else None)
                 statuses.append(status)
-            yield pd.DataFrame({"schedule_id": ids, "next_us": pd.array(nexts, dtype="Int64"),
-                                "rule_status": statuses})
+            yield pd.DataFrame({"rrule": batch["rrule"], "anchor_us": batch["anchor_us"],
+                                "next_us": pd.array(nexts, dtype="Int64"), "rule_status": statuses})
 
     return run
 
 
 def next_occurrences(schedules: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """``(schedule_id, next_run, rule_status)`` for every schedule."""
-    rows = schedules.select("id", "rrule", F.unix_micros("next_run").alias("anchor_us"))
-    evaluated = rows.mapInPandas(_evaluate(as_of), _OUT_SCHEMA)
-    return evaluated.select("schedule_id", F.timestamp_micros("next_us").alias("next_run"), "rule_status")
+    """``(schedule_id, next_run, rule_status)`` for every schedule.
+
+    A rule with its own DTSTART does not depend on the schedule row, and a
+    bare rule depends only on its anchor (the row's ``next_run``), so each
+    distinct (rule, anchor) pair is evaluated once and joined back: schedules
+    made from the same template share one evaluation.
+    """
+    own_start = F.coalesce(F.upper(F.col("rrule")).contains("DTSTART"), F.lit(False))
+    rows = schedules.select(
+        F.col("id").alias("schedule_id"), "rrule",
+        F.when(own_start, F.lit(None).cast("bigint")).otherwise(F.unix_micros("next_run")).alias("anchor_us"))
+    evaluated = rows.select("rrule", "anchor_us").distinct().mapInPandas(_evaluate(as_of), _OUT_SCHEMA)
+    same_rule = rows.rrule.eqNullSafe(evaluated.rrule) & rows.anchor_us.eqNullSafe(evaluated.anchor_us)
+    return rows.join(evaluated, same_rule, "left").select(
+        "schedule_id", F.timestamp_micros("next_us").alias("next_run"), "rule_status")
