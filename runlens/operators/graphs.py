@@ -15,6 +15,7 @@ than return a partial answer.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,21 +127,29 @@ def propagate_skips(nodes: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> D
     """The node table with every dead branch marked skipped, transitively.
 
     Round k re-evaluates only workflows that gained a skipped node in round
-    k-1. Only the (small) set of skipped keys is checkpointed per round; the
-    node table itself is read once per round, never rewritten. The result
-    does not depend on row order or on how many nodes a round settles.
+    k-1. Only each round's (small) set of newly skipped keys is checkpointed;
+    the skipped set is the union of those checkpoints, so its lineage stays
+    one short union and nothing is rewritten. The node table itself is read
+    once per round, never rewritten. The result does not depend on row order
+    or on how many nodes a round settles.
     """
     spark = nodes.sparkSession
     keys = [WF, "node_key"]
-    skipped = spark.createDataFrame([], f"{WF} BIGINT, node_key STRING")
+    rounds: list[DataFrame] = []
+
+    def skipped_so_far() -> DataFrame:
+        if not rounds:
+            return spark.createDataFrame([], f"{WF} BIGINT, node_key STRING")
+        return reduce(DataFrame.unionByName, rounds)
+
     affected = nodes
     for _ in range(max_rounds):
-        state = _with_skips(affected, skipped)
+        state = _with_skips(affected, skipped_so_far())
         newly = (node_readiness(state).filter(F.col("verdict") == "skipped").select(*keys)
                  .checkpoint(eager=True))
         if newly.isEmpty():
-            return _with_skips(nodes, skipped)
-        skipped = skipped.unionByName(newly).checkpoint(eager=True)
+            return _with_skips(nodes, skipped_so_far())
+        rounds.append(newly)
         affected = nodes.join(newly.select(WF).distinct(), WF, "left_semi")
     raise RoundLimitExceeded(f"skip propagation did not settle within {max_rounds} rounds")
 
@@ -276,13 +285,16 @@ def reachable_pairs(sources: DataFrame, edges: DataFrame,
     frontier = (sources.join(step.withColumnRenamed("node", "origin"), [WF, "origin"])
                 .select(WF, "origin", F.col("next").alias("node")).distinct()
                 .checkpoint(eager=True))
-    seen = frontier
+    # Each round's new pairs are checkpointed once; the pairs seen so far are
+    # their union, whose lineage is one short union of checkpoints.
+    found = [frontier]
     for _ in range(max_rounds):
+        seen = reduce(DataFrame.unionByName, found)
         if frontier.isEmpty():
             return seen
         grown = (frontier.join(step, [WF, "node"]).select(WF, "origin", F.col("next").alias("node"))
                  .distinct().join(seen, [WF, "origin", "node"], "left_anti").checkpoint(eager=True))
-        seen = seen.unionByName(grown).checkpoint(eager=True)
+        found.append(grown)
         frontier = grown
     raise RoundLimitExceeded(f"reachability did not settle within {max_rounds} rounds")
 
