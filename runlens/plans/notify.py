@@ -93,10 +93,11 @@ def retention_sweep(spark: SparkSession, tables_dir: str, as_of: datetime = DEFA
     return retention.retention_sweep(t.unified_jobs, t.execution_runs, t.job_events, t.execution_outbox, as_of, days)
 
 
+# Intervals in hours are exact elapsed time in any session time zone (days are not).
 RETENTION_SWEEP_SQL = f"""
 WITH x AS (SELECT id AS job_id FROM unified_jobs
            WHERE status IN ('successful', 'failed', 'canceled', 'error') AND finished_at IS NOT NULL
-             AND finished_at < {AS_OF_SQL} - INTERVAL 90 DAY),
+             AND finished_at < {AS_OF_SQL} - INTERVAL 2160 HOUR),
 xr AS (SELECT r.id AS run_id, x.job_id FROM execution_runs r JOIN x ON x.job_id = r.unified_job_id)
 SELECT 'unified_jobs' AS table_name, CAST(job_id AS VARCHAR) AS row_key, job_id FROM x
 UNION ALL SELECT 'execution_runs', run_id, job_id FROM xr

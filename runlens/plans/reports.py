@@ -50,10 +50,11 @@ def top_failing_templates(spark: SparkSession, tables_dir: str, as_of: datetime
     return reports.top_failing_templates(t.unified_jobs, t.job_templates, as_of)
 
 
+# Intervals in hours are exact elapsed time in any session time zone (days are not).
 TOP_FAILING_TEMPLATES_SQL = f"""
 WITH c AS (SELECT unified_job_template_id AS template_id, count(*) AS failures FROM unified_jobs
            WHERE status IN ('failed', 'error') AND unified_job_template_id IS NOT NULL
-             AND created_at >= {AS_OF_SQL} - INTERVAL 7 DAY AND created_at < {AS_OF_SQL}
+             AND created_at >= {AS_OF_SQL} - INTERVAL 168 HOUR AND created_at < {AS_OF_SQL}
            GROUP BY 1 ORDER BY failures DESC, template_id LIMIT 10)
 SELECT CAST(row_number() OVER (ORDER BY failures DESC, template_id) AS INTEGER) AS rank,
        c.template_id, t.name, c.failures
