@@ -140,3 +140,45 @@ def test_routing_stream_delivers_each_event_once(spark, odd):
     kept = want.filter(F.col("reject_reason").isNull()).drop("reject_reason")
     assert got.count() == kept.count() > 0
     assert got.exceptAll(kept.select(*got.columns)).count() == 0
+
+
+def _halves(spark, odd):
+    events = Tables(spark, odd).job_events
+    cut = events.agg(F.percentile_approx(F.unix_micros("received_at"), 0.5)).first()[0]
+    return (events.filter(F.unix_micros("received_at") < cut),
+            events.filter(F.unix_micros("received_at") >= cut))
+
+
+def test_liveness_resumes_after_restart(spark, odd):
+    first, second = _halves(spark, odd)
+    out = tempfile.mkdtemp(prefix="live-restart-")
+    runs = Tables(spark, odd).execution_runs
+
+    def run_once():
+        gate = ArrivalGate(f"{out}/gate", runs)
+        run_available(gate.writer(read_feed(spark, f"{out}/feed", SCHEMAS["job_events"])), f"{out}/c1")
+        gate.close_feed(spark)
+        run_available(alerts(read_feed(spark, gate.signs_dir, SIGN_SCHEMA))
+                      .writeStream.format("parquet").option("path", f"{out}/alerts"), f"{out}/c2")
+
+    replay_as_feed(first, "received_at", f"{out}/feed", 2, f"{out}/staging-a", prefix="a")
+    run_once()
+    # Both queries stopped; the rest of the feed lands and both resume from their checkpoints.
+    replay_as_feed(second, "received_at", f"{out}/feed", 2, f"{out}/staging-b", prefix="b")
+    run_once()
+    assert_same(spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/alerts"), streams.STREAM_RUN_LIVENESS_SQL, odd)
+
+
+def test_event_rates_resume_after_restart(spark, odd):
+    from runlens.streaming.rates import EventRates
+
+    first, second = _halves(spark, odd)
+    out = tempfile.mkdtemp(prefix="rates-restart-")
+    replay_as_feed(first, "received_at", f"{out}/feed", 2, f"{out}/staging-a", prefix="a")
+    run_available(EventRates(f"{out}/rates").writer(read_feed(spark, f"{out}/feed", SCHEMAS["job_events"])),
+                  f"{out}/checkpoint")
+    replay_as_feed(second, "received_at", f"{out}/feed", 2, f"{out}/staging-b", prefix="b")
+    rates = EventRates(f"{out}/rates")
+    run_available(rates.writer(read_feed(spark, f"{out}/feed", SCHEMAS["job_events"])), f"{out}/checkpoint")
+    rates.flush_open_windows(spark)
+    assert_same(rates.windows(spark), streams.STREAM_EVENT_RATES_SQL, odd)
