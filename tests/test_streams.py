@@ -182,3 +182,29 @@ def test_event_rates_resume_after_restart(spark, odd):
     run_available(rates.writer(read_feed(spark, f"{out}/feed", SCHEMAS["job_events"])), f"{out}/checkpoint")
     rates.flush_open_windows(spark)
     assert_same(rates.windows(spark), streams.STREAM_EVENT_RATES_SQL, odd)
+
+
+def test_trigger_stream_resumes_after_restart(spark, odd):
+    from runlens.plans.rules import record_fires
+    from runlens.streaming.triggers import match_stream
+
+    t = Tables(spark, odd)
+    jobs = t.unified_jobs
+    cut = jobs.agg(F.percentile_approx(F.unix_micros("created_at"), 0.5)).first()[0]
+    out = tempfile.mkdtemp(prefix="fires-restart-")
+
+    def record(matches, batch_id):
+        return record_fires(matches, f"{out}/fires", f"{out}/requests", batch_id=batch_id)
+
+    def run_once():
+        feed = read_feed(spark, f"{out}/feed", SCHEMAS["unified_jobs"])
+        run_available(match_stream(feed, t.event_triggers, record), f"{out}/checkpoint")
+
+    replay_as_feed(jobs.filter(F.unix_micros("created_at") < cut), "created_at", f"{out}/feed", 2,
+                   f"{out}/staging-a", prefix="a")
+    run_once()
+    replay_as_feed(jobs.filter(F.unix_micros("created_at") >= cut), "created_at", f"{out}/feed", 2,
+                   f"{out}/staging-b", prefix="b")
+    run_once()
+    run_once()  # nothing new: appends nothing
+    assert_same(read_ledger(spark, f"{out}/fires").select(*streams.MATCH_COLUMNS), rules.MATCH_TRIGGERS_SQL, odd)
