@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.time import DEFAULT_AS_OF, micros
+from runlens.session import checkpoint_dir
 
 WF = "workflow_job_id"
 TERMINAL = ["successful", "failed", "canceled", "skipped", "approved", "rejected"]
@@ -134,6 +135,7 @@ def propagate_skips(nodes: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> D
     or on how many nodes a round settles.
     """
     spark = nodes.sparkSession
+    checkpoint_dir(spark)
     keys = [WF, "node_key"]
     rounds: list[DataFrame] = []
 
@@ -189,6 +191,7 @@ def advance(workflows: DataFrame, nodes: DataFrame, jobs: DataFrame,
     nodes) and the workflow's ``workflow_status``, plus the node columns the
     notification jobs need.
     """
+    checkpoint_dir(nodes.sparkSession)
     running = workflows.filter(F.col("status") == "running")
     base = running_nodes(nodes, running).select(
         "id", WF, "node_key", "node_type", "name", "status", "job_template_id", "unified_job_id",
@@ -281,6 +284,7 @@ def reachable_pairs(sources: DataFrame, edges: DataFrame,
     by the reachable pairs of the given origins, never by all pairs of a
     workflow. ``sources`` has ``(workflow_job_id, origin)``.
     """
+    checkpoint_dir(edges.sparkSession)
     step = edges.select(WF, F.col("src").alias("node"), F.col("dst").alias("next"))
     frontier = (sources.join(step.withColumnRenamed("node", "origin"), [WF, "origin"])
                 .select(WF, "origin", F.col("next").alias("node")).distinct()
@@ -305,6 +309,7 @@ def _cycle_core(nodes: DataFrame, edges: DataFrame, max_rounds: int) -> tuple[Da
     What remains contains every node on a cycle (and possibly paths between
     cycles); returns the remaining nodes and the edges among them.
     """
+    checkpoint_dir(nodes.sparkSession)
     core = nodes.select(WF, "node_key").checkpoint(eager=True)
     live = edges
     for _ in range(max_rounds):

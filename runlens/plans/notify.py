@@ -11,6 +11,7 @@ from runlens.functions.time import DEFAULT_AS_OF
 from runlens.operators import claims, graphs, notifications, retention
 from runlens.plans.graphs import merge_advance
 from runlens.plans.workspace import fresh_workspace
+from runlens.session import checkpoint_dir
 from runlens.sources.ledger import append_new
 from runlens.sources.tables import Tables
 
@@ -115,6 +116,7 @@ def retention_purge(spark: SparkSession, tables_dir: str, as_of: datetime = DEFA
     Survivor tables are written under ``out_dir`` with the input tables' names,
     so the folder can be used as the next snapshot.
     """
+    checkpoint_dir(spark)
     t = Tables(spark, tables_dir)
     tables = {name: getattr(t, name) for name in ("unified_jobs", "execution_runs", "job_events", "execution_outbox")}
     sweep = retention.retention_sweep(tables["unified_jobs"], tables["execution_runs"], tables["job_events"],

@@ -35,17 +35,21 @@ def build_session(master: str | None = None, app_name: str = "runlens",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
-    Reads the session's checkpoint directory, falling back to the
-    ``spark.checkpoint.dir`` setting. Raises when neither is set: runlens never
-    guesses a machine-local folder for state that must survive executor loss.
+    Reads the session's checkpoint directory, then the ``spark.checkpoint.dir``
+    setting. Where neither is set, it sets one under the SQL warehouse
+    directory, the place Spark itself writes managed tables to (shared storage
+    on a cluster). runlens never guesses a machine-local folder for state that
+    must survive executor loss.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    raise RuntimeError(
-        "No checkpoint directory: set spark.checkpoint.dir to a shared folder")
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("No checkpoint directory: set spark.checkpoint.dir to a shared folder")
+        configured = f"{warehouse.rstrip('/')}/runlens-checkpoints"
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
