@@ -79,13 +79,15 @@ def vocabulary(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
-def encoded(text: Column, path: str) -> Column:
-    """Token ids of a text as little-endian unsigned 32-bit integers."""
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def encoded(text: Column, path: str, and_decoded: bool = False) -> Column:
+    """``ids`` of a text as little-endian unsigned 32-bit integers, and ``text`` decoded from them if asked for."""
+    @F.pandas_udf("ids binary, text string")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = vocabulary(path)
         for texts in batches:
-            yield pd.Series([bpe.encode(t).tobytes() for t in texts], dtype=object)
+            ids = [bpe.encode(t) for t in texts]
+            yield pd.DataFrame({"ids": [x.tobytes() for x in ids],
+                                "text": [bpe.decode(x) if and_decoded else None for x in ids]}, dtype=object)
     return encode(text)
 
 
@@ -100,8 +102,10 @@ def decoded(ids: Column, path: str) -> Column:
 
 
 def encode_documents(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text",
-                     piece_chars: int = PIECE_CHARS) -> DataFrame:
-    """``doc_id`` and ``token_ids`` of every document, whole texts, one row per row of ``docs``.
+                     piece_chars: int = PIECE_CHARS, and_decoded: bool = False) -> DataFrame:
+    """``doc_id, token_ids, decoded`` of every document, whole texts, one row per row of ``docs``.
+
+    ``decoded`` is the text that the ids stand for, or null if not asked for.
 
     ``path`` names the vocabulary file, which every worker must be able to read.
     Special tokens that a text spells out become their ids; none are added. A
@@ -110,7 +114,8 @@ def encode_documents(docs: DataFrame, path: str, id_col: str = "doc_id", text_co
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     short = texts.filter(F.length("text") <= piece_chars).select(
-        "doc_id", encoded(F.col("text"), path).alias("token_ids"))
+        "doc_id", encoded(F.col("text"), path, and_decoded).alias("found")).select(
+        "doc_id", F.col("found.ids").alias("token_ids"), F.col("found.text").alias("decoded"))
 
     starts = F.sequence(F.lit(0), F.length("text") - 1, F.lit(piece_chars))
     pieces = (texts.filter(F.length("text") > piece_chars)
@@ -118,11 +123,13 @@ def encode_documents(docs: DataFrame, path: str, id_col: str = "doc_id", text_co
               .select("row", "doc_id", F.posexplode(F.transform(
                   starts, lambda s: F.substring("text", s + 1, F.lit(piece_chars)))).alias("pos", "piece"))
               .repartition("row", "pos")
-              .select("row", "doc_id", "pos", encoded(F.col("piece"), path).alias("ids")))
+              .select("row", "doc_id", "pos", encoded(F.col("piece"), path)["ids"].alias("ids")))
 
     def concatenate(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("pos")
-        ids = vocabulary(path).join_all([np.frombuffer(x, "<u4") for x in rows["ids"]])
-        return pd.DataFrame({"doc_id": rows["doc_id"].iloc[:1], "token_ids": [ids.tobytes()]})
+        bpe = vocabulary(path)
+        ids = bpe.join_all([np.frombuffer(x, "<u4") for x in rows["ids"]])
+        return pd.DataFrame({"doc_id": rows["doc_id"].iloc[:1], "token_ids": [ids.tobytes()],
+                             "decoded": [bpe.decode(ids) if and_decoded else None]})
 
     return short.unionByName(pieces.groupBy("row").applyInPandas(concatenate, short.schema))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from runlens.llm.common import text_slices, written
 from runlens.llm.components import components
+from runlens.llm.hashing import BASE, mix64, word_hashes
 
 BANDS, ROWS_PER_BAND = 32, 5
 PLACES = BANDS * ROWS_PER_BAND
@@ -27,38 +28,13 @@ PLACES = BANDS * ROWS_PER_BAND
 BIT_SLACK = 4.9
 SKETCH = "doc_id {id}, n_shingles long, set_key binary, bands array<long>, bits array<long>"
 
-_BYTE = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_BLANK = np.zeros(256, bool)
-_BLANK[[0x20, *range(0x09, 0x0E)]] = True
-
-
-def mix64(x: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit integers so that every input bit reaches every output bit."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
 
 def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
     """Sorted 64-bit hashes of each text's distinct shingles of ``words`` consecutive words.
 
     A text with fewer words has one shingle of all of them, one without words none.
     """
-    raw = [t.encode() for t in texts]
-    data = _LOWER[np.frombuffer(b" ".join(raw) + b" ", np.uint8)]
-    ends = np.cumsum([len(x) + 1 for x in raw])
-    inner = np.flatnonzero(~_BLANK[data])
-    if not len(inner):
-        return [np.zeros(0, np.uint64)] * len(raw)
-    first = np.flatnonzero(np.diff(inner, prepend=-2) != 1)
-    lengths = np.diff(first, append=len(inner))
-    powers = np.cumprod(np.full(int(lengths.max()), _BASE))
-    place = np.arange(len(inner)) - np.repeat(first, lengths)
-    word = mix64(np.add.reduceat(_BYTE[data[inner]] * powers[place], first))
-    bounds = np.searchsorted(inner[first], ends)
+    word, bounds = word_hashes(texts)
     sets, start = [], 0
     for stop in bounds:
         own = word[start:stop]
@@ -66,7 +42,7 @@ def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
         n = min(words, len(own))
         shingle = np.zeros(len(own) - n + 1 if n else 0, np.uint64)
         for k in range(n):
-            shingle = mix64(shingle * _BASE + own[k:len(own) - n + 1 + k])
+            shingle = mix64(shingle * BASE + own[k:len(own) - n + 1 + k])
         sets.append(np.unique(shingle))
     return sets
 
@@ -113,10 +89,10 @@ def _sketches(texts: pd.Series, words: int) -> pd.DataFrame:
     values = mix64(signatures([sets[i] for i in full]))
     bands = np.zeros((len(full), BANDS), np.uint64)
     for k in range(ROWS_PER_BAND):
-        bands = mix64(bands * _BASE + values[:, k::ROWS_PER_BAND])
+        bands = mix64(bands * BASE + values[:, k::ROWS_PER_BAND])
     packed = np.packbits((values >> np.uint64(40)).astype(np.uint8) & 1, axis=1)
     bits = np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).copy().view(np.int64)
-    keys = [np.array([s.sum(), mix64(s ^ _BASE).sum()], np.uint64).tobytes() for s in sets]
+    keys = [np.array([s.sum(), mix64(s ^ BASE).sum()], np.uint64).tobytes() for s in sets]
     none: list = [None] * len(sets)
     out = pd.DataFrame({"n_shingles": [len(s) for s in sets], "set_key": keys, "bands": none, "bits": none})
     for name, rows in (("bands", bands.view(np.int64)), ("bits", bits)):
@@ -219,7 +195,7 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
                 rows = batch.loc[part.index]
                 keep = [(n, s.tobytes()) for n, k, s in zip(rows["node"], rows["set_key"],
                                                             shingle_sets(part.tolist(), words))
-                        if np.array([s.sum(), mix64(s ^ _BASE).sum()], np.uint64).tobytes() == k]
+                        if np.array([s.sum(), mix64(s ^ BASE).sum()], np.uint64).tobytes() == k]
                 yield pd.DataFrame(keep, columns=["node", "shingles"])
 
     return written(found.mapInPandas(read, "node long, shingles binary"), "sets")

@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import bpe, exact_dedup, language_id, mixing, near_dedup, token_counts, toxicity, vector_dedup, warc
+from runlens.llm import (
+    bpe,
+    exact_dedup,
+    language_id,
+    lm_scores,
+    mixing,
+    near_dedup,
+    token_counts,
+    toxicity,
+    vector_dedup,
+    warc,
+)
 from runlens.llm.common import held_out
 
 
@@ -53,6 +64,11 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def document_lm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean log probability per word of every document under a bigram model of all documents."""
+    return lm_scores.score_documents(table(spark, tables_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a weighted mix of the sources takes."""
     return mixing.mix(table(spark, tables_dir, "documents"))
@@ -60,12 +76,11 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document as byte-level BPE, decode the ids again and sum up both."""
-    path = tokenizer_file("byte_bpe_50k.json")
-    encoded = bpe.encode_documents(table(spark, tables_dir, "documents"), path)
+    encoded = bpe.encode_documents(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                   and_decoded=True)
     return encoded.select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(F.col("token_ids"), path), 256).alias("decoded_sha256"))
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
