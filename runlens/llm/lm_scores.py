@@ -28,7 +28,7 @@ from runlens.llm.hashing import BASE, mix64, word_hashes
 
 BACKOFF = 0.4
 HOT_SHARE = 1e-5
-PART_WORDS = 3_000_000
+PART_WORDS = 1_000_000
 WORD_BITS = np.uint64(16)  # words are known by the upper 48 bits of their hash; 0 stands for a text's start
 START = np.uint64(0)
 
