@@ -135,15 +135,15 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
     """
     folder = folder or fresh_workspace(pages.sparkSession, "warc")
     html = F.coalesce("html", F.lit(""))
-    keyed = pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
-    sums = keyed.filter(F.octet_length("html") >= REVISIT_BYTES).select("page_id", "digest")
+    digest = F.sha2(html, 256)
+    same_page = F.concat_ws(":", digest, F.col("page_id").cast("string"))
+    keyed = pages.select("page_id", "url", html.alias("html"), digest.alias("digest"), same_page.alias("page"))
+    sums = keyed.filter(F.octet_length("html") >= REVISIT_BYTES).select("page_id", "digest", "page")
     shared = sums.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")) \
         .filter("n > 1 AND first_id IS NOT NULL").drop("n")
-    repeats = sums.join(shared, "digest").select(
-        F.col("page_id").alias("of_page"), F.col("digest").alias("of_digest"), "first_id").distinct()
-    placed = keyed.repartition("page_id", "digest")  # rows that repeat a page meet in one task
-    rows = placed.join(repeats, F.col("page_id").eqNullSafe(F.col("of_page")) & (F.col("digest") == F.col("of_digest")),
-                       "left").select("page_id", "url", "html", "digest", "first_id")
+    repeats = sums.join(shared, "digest").select("page", "first_id").distinct()
+    # Rows that repeat a page meet in one task, and the join needs no other exchange of the pages.
+    rows = keyed.repartition("page").join(repeats, "page", "left").select("page_id", "url", "html", "digest", "first_id")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         path, count, responses = f"{folder}/{uuid.uuid4().hex}.warc.gz", 0, set()
@@ -186,4 +186,4 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
                 if rows:
                     yield pd.DataFrame(rows, columns=names, dtype=object)
 
-    return archives.select("path").repartition("path").mapInPandas(read, RECORDS)
+    return archives.select("path").repartition(max(1, archives.count())).mapInPandas(read, RECORDS)
