@@ -5,8 +5,9 @@ random permutation of the signature's places instead of an independent hash per
 place, which lowers the variance of the estimate, and stops as soon as no later
 place can change. Bands of the signature put similar sets into common buckets.
 In a bucket each set is first compared with one centre only, so a bucket of
-copies costs one comparison per member; sets that union-find has not joined by
-then are compared across components. Every link is confirmed on the full sets.
+copies costs one comparison per member. Union-find joins what is linked, and only
+the sets that are still apart from the rest of their family are compared with
+all of it. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -19,13 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.llm.common import text_slices, written
-from runlens.llm.components import components
+from runlens.llm.components import components, spanning_forest
 from runlens.llm.hashing import BASE, mix64, word_hashes
 
 BANDS, ROWS_PER_BAND = 32, 5
 PLACES = BANDS * ROWS_PER_BAND
 # Of the one-bit signatures of two sets at the least similarity, more than so many bits differ once in a million pairs.
 BIT_SLACK = 4.9
+BLOCK_NODES = 500
 SKETCH = "doc_id {id}, n_shingles long, set_key binary, bands array<long>, bits array<long>"
 
 
@@ -154,26 +156,30 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         "node", F.monotonically_increasing_id()), "nodes")
     banded = sketches.join(nodes.select("set_key", "node", "n"), "set_key").select(
         "node", "n", "bits", F.posexplode("bands").alias("band", "bucket")).dropDuplicates(["node", "band"])
-    shared = banded.groupBy("band", "bucket").agg(F.min("node").alias("centre"), F.count("*").alias("members")) \
-        .filter("members > 1").drop("members")
+    shared = banded.groupBy("band", "bucket").agg(F.count("*").alias("size")).filter("size > 1")
     members = written(banded.join(shared, ["band", "bucket"]), "members")
+    # The text that a group of copies was made from shares more and larger buckets than any copy: the best centre.
+    company = members.groupBy("node").agg(F.sum("size").alias("company"))
+    centres = members.join(company, "node").groupBy("band", "bucket").agg(
+        F.max(F.struct("company", (-F.col("node")).alias("minus"), "node", "n", "bits")).alias("centre")).select(
+        "band", "bucket", "centre.*")
 
     sets = _full_sets(texts, nodes.join(members.select("node").distinct(), "node", "left_semi"), words)
-    node = F.col("node")
-    centres = members.filter(node == F.col("centre")).select("band", "bucket", "node", "n", "bits")
-    stars = members.filter(node != F.col("centre")).alias("x").join(centres.alias("y"), ["band", "bucket"]).filter(
-        _may_be_similar(percent))
+    stars = members.alias("x").join(centres.alias("y"), ["band", "bucket"]).filter(
+        (F.col("x.node") != F.col("y.node")) & _may_be_similar(percent))
+    stars = written(stars.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), "stars")
     links = _confirmed(stars, sets, percent)
 
-    # Members of a bucket that are not joined yet may still be linked with each other.
-    joined = components(links)
-    labelled = members.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = labelled.groupBy("band", "bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
+    # A family is what candidates connect, linked or not. Across families the members of a bucket are few.
+    families = components(stars).select("node", F.col("root").alias("family"))
+    labelled = members.join(families, "node", "left").withColumn("family", F.coalesce("family", "node"))
+    split = labelled.groupBy("band", "bucket").agg(F.min("family").alias("low"), F.max("family").alias("high")) \
         .filter("low < high").select("band", "bucket")
-    open_members = written(labelled.join(split, ["band", "bucket"]), "open")
-    across = open_members.alias("x").join(open_members.alias("y"), ["band", "bucket"]).filter(
-        (F.col("x.root") < F.col("y.root")) & _may_be_similar(percent))
-    more = _confirmed(across, sets, percent)
+    apart = written(labelled.join(split, ["band", "bucket"]), "apart")
+    across = apart.alias("x").join(apart.alias("y"), ["band", "bucket"]).filter(
+        (F.col("x.family") < F.col("y.family")) & _may_be_similar(percent))
+    more = _confirmed(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), sets, percent) \
+        .unionByName(_strays(families, components(links), sets, percent))
 
     roots = components(links.unionByName(more))
     known = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -202,13 +208,53 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of nodes ``x`` and ``y`` whose full sets are similar, as ``a, b``."""
-    distinct = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    both = distinct.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b") \
+    """The pairs ``a, b`` of nodes whose full sets are similar."""
+    both = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b") \
         .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
     return written(both.filter(_similar(F.col("set_a"), F.col("set_b"), percent)).select("a", "b"), "links")
 
 
+def _strays(families: DataFrame, joined: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of nodes that are not in the largest component of their family, as ``a, b``.
+
+    Such nodes meet the whole family, block by block, so no task holds more
+    than two blocks and only links leave it.
+    """
+    placed = families.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    largest = placed.groupBy("family", "root").agg(F.count("*").alias("n")).groupBy("family").agg(
+        F.max(F.struct("n", "root")).alias("top"), F.sum("n").alias("n"))
+    open_families = largest.filter("top.n < n").select(
+        "family", F.col("top.root").alias("main"), F.ceil(F.col("n") / BLOCK_NODES).cast("int").alias("blocks"),
+        F.ceil((F.col("n") - F.col("top.n")) / BLOCK_NODES).cast("int").alias("stray_blocks"))
+    rows = written(placed.join(open_families, "family").join(sets, "node"), "families")
+    own = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    strays = rows.filter("root <> main").select(
+        "family", "node", "root", "shingles", own("stray_blocks").alias("i"), every("blocks").alias("j"),
+        F.lit(True).alias("stray"))
+    others = rows.select("family", "node", "root", "shingles", every("stray_blocks").alias("i"),
+                         own("blocks").alias("j"), F.lit(False).alias("stray"))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        left, right = group[group["stray"]], group[~group["stray"]]
+        if left.empty or right.empty:
+            return pd.DataFrame({"a": [], "b": []})
+        node, root = right["node"].to_numpy(), right["root"].to_numpy()
+        size = right["shingles"].str.len().to_numpy() // 8
+        data = np.frombuffer(b"".join(right["shingles"]), np.uint64)
+        starts, found = np.cumsum(size) - size, []
+        for a, a_root, raw in zip(left["node"], left["root"], left["shingles"]):
+            own_set = np.frombuffer(raw, np.uint64)
+            at = np.searchsorted(own_set, data).clip(max=len(own_set) - 1)
+            common = np.add.reduceat((own_set[at] == data).astype(np.int64), starts)
+            near = (100 * common >= percent * (len(own_set) + size - common)) & (root != a_root)
+            found += [(a, b) for b in node[near]]
+        return pd.DataFrame(spanning_forest(found), columns=["a", "b"], dtype="int64")
+
+    return written(strays.unionByName(others).groupBy("family", "i", "j").applyInPandas(compare, "a long, b long"),
+                   "stray-links")
+
+
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """One document of each group of near-duplicates, with all its columns.
 
