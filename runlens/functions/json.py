@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of the text, NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of the text, NULL when it is not valid JSON.
+
+    The parser stops after the first value. Text behind it shows once the text
+    stands inside an array and inside an object: only one whole value fits both.
+    """
+    wrap = lambda before, after: F.try_parse_json(F.concat(F.lit(before), text, F.lit(after)))
+    return F.when(wrap('{"value":', "}").isNotNull(), F.try_variant_get(wrap("[", "]"), "$[0]", "variant"))
 
 
 def kind(variant: Column) -> Column:

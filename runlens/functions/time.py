@@ -49,3 +49,15 @@ def utc_date(ts: Column) -> Column:
 def add_seconds(ts: Column, seconds: Column) -> Column:
     """``ts`` plus a per-row number of seconds (may be fractional)."""
     return F.timestamp_micros(F.unix_micros(ts) + (seconds * F.lit(1_000_000)).cast("long"))
+
+
+def iso_timestamp(text: Column) -> Column:
+    """The instant of an ISO-8601 date or date and time, NULL for any other text.
+
+    Text without a zone is UTC, whatever the session's zone.
+    """
+    date, time, zone = r"\d{4}-\d{2}-\d{2}", r"\d{2}:\d{2}(:\d{2}(\.\d+)?)?", r"(Z|[+-]\d{2}(:?\d{2})?)"
+    whole = (F.when(text.rlike(f"^{date}[T ]{time}{zone}$"), text)
+             .when(text.rlike(f"^{date}[T ]{time}$"), F.concat(text, F.lit("Z")))
+             .when(text.rlike(f"^{date}$"), F.concat(text, F.lit("T00:00:00Z"))))
+    return whole.try_cast("timestamp")

@@ -26,7 +26,6 @@ from runlens.session import checkpoint_dir
 WF = "workflow_job_id"
 TERMINAL = ["successful", "failed", "canceled", "skipped", "approved", "rejected"]
 NON_JOB_TYPES = ["approval", "webhook_in", "webhook_out"]
-DEFAULT_MAX_ROUNDS = 200
 
 # Which parent statuses make each edge type fire. Unknown types never fire and
 # nothing fires from a skipped parent.
@@ -124,7 +123,17 @@ def node_readiness(nodes: DataFrame) -> DataFrame:
     return joined.select(WF, "node_key", "node_type", verdict.alias("verdict"))
 
 
-def propagate_skips(nodes: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def settling_rounds(rows: DataFrame) -> int:
+    """Rounds within which any fixpoint over these nodes or edges settles.
+
+    Every round but the last settles at least one node or lengthens a path, so
+    the rows of the largest workflow, and one round more, are enough.
+    """
+    largest = rows.groupBy(WF).count().agg(F.max("count")).first()[0]
+    return (largest or 0) + 2
+
+
+def propagate_skips(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """The node table with every dead branch marked skipped, transitively.
 
     Round k re-evaluates only workflows that gained a skipped node in round
@@ -145,6 +154,7 @@ def propagate_skips(nodes: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> D
         return reduce(DataFrame.unionByName, rounds)
 
     affected = nodes
+    max_rounds = max_rounds or settling_rounds(nodes)
     for _ in range(max_rounds):
         state = _with_skips(affected, skipped_so_far())
         newly = (node_readiness(state).filter(F.col("verdict") == "skipped").select(*keys)
@@ -182,7 +192,7 @@ def workflow_outcomes(workflows: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def advance(workflows: DataFrame, nodes: DataFrame, jobs: DataFrame,
-            as_of: datetime = DEFAULT_AS_OF, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+            as_of: datetime = DEFAULT_AS_OF, max_rounds: int | None = None) -> DataFrame:
     """One evaluation step of every running workflow.
 
     Order: job outcomes, approval expiry, skip propagation, then readiness and
@@ -223,7 +233,9 @@ def lifecycle_events(advanced: DataFrame, workflows: DataFrame, detailed: bool =
     running = workflows.filter(F.col("status") == "running").select(
         F.col("id").alias(WF), "started_notified", F.col("name").alias("_wf_name"))
     final = advanced.select(WF, "workflow_status").distinct()
+    # A workflow without nodes has no row in the snapshot and is successful.
     wf_events = (running.join(final, WF, "left")
+                 .withColumn("workflow_status", F.coalesce("workflow_status", F.lit("successful")))
                  .select(WF, "_wf_name", F.explode(F.array_compact(F.array(
                      F.when(~F.col("started_notified"), F.lit("started")),
                      F.when(F.col("workflow_status") == "successful", F.lit("success"))
@@ -276,7 +288,7 @@ def _graph_edges(nodes: DataFrame) -> DataFrame:
 
 
 def reachable_pairs(sources: DataFrame, edges: DataFrame,
-                    max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+                    max_rounds: int | None = None) -> DataFrame:
     """``(workflow_job_id, origin, node)`` for every node reachable by a non-empty path.
 
     Semi-naive breadth-first search: each round extends only the pairs found
@@ -292,6 +304,7 @@ def reachable_pairs(sources: DataFrame, edges: DataFrame,
     # Each round's new pairs are checkpointed once; the pairs seen so far are
     # their union, whose lineage is one short union of checkpoints.
     found = [frontier]
+    max_rounds = max_rounds or settling_rounds(edges)
     for _ in range(max_rounds):
         seen = reduce(DataFrame.unionByName, found)
         if frontier.isEmpty():
@@ -303,7 +316,7 @@ def reachable_pairs(sources: DataFrame, edges: DataFrame,
     raise RoundLimitExceeded(f"reachability did not settle within {max_rounds} rounds")
 
 
-def _cycle_core(nodes: DataFrame, edges: DataFrame, max_rounds: int) -> tuple[DataFrame, DataFrame]:
+def _cycle_core(nodes: DataFrame, edges: DataFrame, max_rounds: int | None) -> tuple[DataFrame, DataFrame]:
     """Peel nodes without an in-edge or out-edge until none is left to peel.
 
     What remains contains every node on a cycle (and possibly paths between
@@ -312,6 +325,7 @@ def _cycle_core(nodes: DataFrame, edges: DataFrame, max_rounds: int) -> tuple[Da
     checkpoint_dir(nodes.sparkSession)
     core = nodes.select(WF, "node_key").checkpoint(eager=True)
     live = edges
+    max_rounds = max_rounds or settling_rounds(nodes)
     for _ in range(max_rounds):
         live = (edges.join(core.withColumnRenamed("node_key", "src"), [WF, "src"], "left_semi")
                 .join(core.withColumnRenamed("node_key", "dst"), [WF, "dst"], "left_semi"))
@@ -325,7 +339,7 @@ def _cycle_core(nodes: DataFrame, edges: DataFrame, max_rounds: int) -> tuple[Da
     raise RoundLimitExceeded(f"cycle peeling did not settle within {max_rounds} rounds")
 
 
-def workflow_cycles(nodes: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def workflow_cycles(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Nodes that lie on a directed cycle (a self loop included), any workflow status."""
     edges = _graph_edges(nodes).checkpoint(eager=True)
     core, core_edges = _cycle_core(nodes, edges, max_rounds)
@@ -334,7 +348,7 @@ def workflow_cycles(nodes: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> D
             .select(WF, F.col("node").alias("node_key")).distinct())
 
 
-def downstream_impact(nodes: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def downstream_impact(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """For each failed or canceled node: other nodes reachable from it, and how many are pending."""
     edges = _graph_edges(nodes).checkpoint(eager=True)
     origins = nodes.filter(F.col("status").isin("failed", "canceled")).select(

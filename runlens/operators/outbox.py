@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions import json as J
-from runlens.functions.time import DEFAULT_AS_OF, seconds_between, ts_lit
+from runlens.functions.time import DEFAULT_AS_OF, iso_timestamp, seconds_between, ts_lit
 from runlens.operators.metrics import DEFAULT_BOUNDS, cumulative_histogram
 
 ABANDON_AFTER = timedelta(minutes=2)
@@ -39,7 +39,7 @@ def decode_payloads(outbox: DataFrame) -> DataFrame:
     schemas = parsed.select(
         "*", J.is_object(F.col("_v")).alias("_object"),
         *[F.schema_of_variant(J.field(F.col("_v"), f)).alias(f"_s_{f}") for f in fields],
-        *[J.field_as(F.col("_v"), f, "string").try_cast("timestamp").alias(f"_t_{f}") for f in TIME_FIELDS])
+        *[iso_timestamp(J.field_as(F.col("_v"), f, "string")).alias(f"_t_{f}") for f in TIME_FIELDS])
 
     def allowed(f: str, *kinds: str) -> Column:
         k = J.kind_of_schema(F.col(f"_s_{f}"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from runlens.operators import rules
 from runlens.plans.workspace import fresh_workspace
-from runlens.sources.ledger import append_new
+from runlens.sources.ledger import BATCH_COLUMN, append_new
 from runlens.sources.tables import Tables
 
 
@@ -35,9 +37,14 @@ WHERE t.enabled
 
 def record_fires(matches: DataFrame, ledger_path: str, requests_path: str,
                  batch_id: str | None = None) -> DataFrame:
-    """Append matches to the fires ledger and write launch requests for the new ones."""
-    appended = append_new(matches, ledger_path, ["trigger_id", "source_job_id"], batch_id=batch_id)
-    rules.launch_requests(appended).write.mode("append").json(requests_path)
+    """Append matches to the fires ledger and write launch requests for the new ones.
+
+    Each batch has a folder of requests of its own, so a replayed batch writes
+    the same requests in the same place and no pair launches twice.
+    """
+    batch = batch_id or f"run-{uuid.uuid4().hex}"
+    appended = append_new(matches, ledger_path, ["trigger_id", "source_job_id"], batch_id=batch)
+    rules.launch_requests(appended).write.mode("overwrite").json(f"{requests_path}/{BATCH_COLUMN}={batch}")
     return appended
 
 

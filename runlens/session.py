@@ -12,6 +12,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -36,10 +37,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
     Reads the session's checkpoint directory, then the ``spark.checkpoint.dir``
-    setting. Where neither is set, it sets one under the SQL warehouse
-    directory, the place Spark itself writes managed tables to (shared storage
-    on a cluster). runlens never guesses a machine-local folder for state that
-    must survive executor loss.
+    setting. Where neither is set, a local session gets one under the SQL
+    warehouse directory; on a cluster that could be a disk of one machine, so
+    there it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,7 +48,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not warehouse or not sc.master.split("[")[0] == "local":
             raise RuntimeError("No checkpoint directory: set spark.checkpoint.dir to a shared folder")
         configured = f"{warehouse.rstrip('/')}/runlens-checkpoints"
     sc.setCheckpointDir(configured)

@@ -8,8 +8,8 @@ a re-evaluation can never observe its own rows. One writer per ledger path.
 A ledger that grows with history (every event key ever seen) should not be
 read whole for every append. When each key's rows agree on some coarse
 column, such as the event date of an event, the ledger can be partitioned by
-it (``partition_by``): an append then reads only the partitions its own rows
-name, and Parquet partition pruning skips the rest.
+it (``partition_by``): an append then reads only the range of partitions its
+own rows span, and Parquet partition pruning skips the rest.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch"
-# Above this many distinct partition values in one append, read the whole ledger.
-MAX_PRUNED_PARTITIONS = 1000
 
 
 def read_ledger(spark: SparkSession, path: str, keep_batch: bool = False) -> DataFrame | None:
@@ -55,20 +53,17 @@ def new_rows(rows: DataFrame, existing: DataFrame | None, keys: Sequence[str],
              order_by: Sequence[Column] | None = None, partition_by: str | None = None) -> DataFrame:
     """Rows of ``rows`` whose key is not in ``existing``, one per key.
 
-    With ``partition_by``, only the ledger partitions named by ``rows`` are
-    read (a key's rows must agree on that column).
+    With ``partition_by``, only the ledger partitions between the smallest and
+    the largest value in ``rows`` are read (a key's rows must agree on it).
     """
     fresh = first_per_key(rows, keys, order_by)
     if existing is None:
         return fresh
     if partition_by is not None:
-        values = [r[0] for r in fresh.select(partition_by).distinct()
-                  .limit(MAX_PRUNED_PARTITIONS + 1).collect()]
-        if len(values) <= MAX_PRUNED_PARTITIONS:
-            named = F.col(partition_by).isin([v for v in values if v is not None])
-            if None in values:
-                named = named | F.col(partition_by).isNull()
-            existing = existing.filter(named)
+        span = fresh.agg(F.min(partition_by).alias("low"), F.max(partition_by).alias("high"),
+                         F.count_if(F.col(partition_by).isNull()).alias("nulls")).first()
+        touched = F.col(partition_by).between(span["low"], span["high"])
+        existing = existing.filter(touched | F.col(partition_by).isNull() if span["nulls"] else touched)
     return fresh.join(existing.select(*keys).dropDuplicates(list(keys)), list(keys), "left_anti")
 
 

@@ -162,7 +162,21 @@ def test_export_envelopes_cover_exactly_the_dispatchable_runs(spark):
     for r in rows:
         manifest = json.loads(r.payload)["job_manifest"]
         got[r.execution_run_id] = (r.unified_job_id, r.kind,
-                                   manifest.get("inventory_source") if r.kind == "sync" else None,
-                                   manifest.get("sync_inventory_id") if r.kind == "sync" else None)
+                                   manifest["source"] if r.kind == "sync" else None,
+                                   manifest["sync_inventory_id"] if r.kind == "sync" else None)
     assert want and len(rows) == len(got)
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_export_payloads_hold_the_whole_manifest(spark, scale):
+    tables = scale_dir(scale)
+    manifests = {kind: {r.job_id: {k: v for k, v in r.asDict().items() if k not in ("job_id", "reject_reason")}
+                        for r in build(spark, tables, pending_only=False).collect()}
+                 for kind, build in (("job", enrich.job_manifests), ("sync", enrich.sync_manifests))}
+    for r in enrich.export_execution_requests(spark, tables).collect():
+        payload = json.loads(r.payload)
+        assert payload.pop("created_at").startswith("2024-01-31T00:00:00")
+        assert payload == {"manifest_version": "1", "execution_run_id": r.execution_run_id,
+                           "dispatch_id": r.dispatch_id, "unified_job_id": r.unified_job_id,
+                           "job_manifest": manifests[r.kind][r.unified_job_id]}
