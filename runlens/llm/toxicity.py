@@ -26,7 +26,8 @@ WINDOW, STRIDE = 32, 24
 HIDDEN = 8
 PREFIXES = (3, 4, 5, 6)
 INPUTS = 2 + len(PREFIXES)
-MIN_DOCS = 4  # documents that must hold a word or prefix before it counts
+MIN_DOCS = 3  # documents that must hold a word or prefix before it counts
+BATCH, MIN_EPOCHS, MIN_STEPS = 128, 6, 200
 MAX_TRAIN_DOCS = 2_000  # of each label
 MAX_TRAIN_CHARS = 12_000  # longer documents are not learnt from
 WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)*")
@@ -143,15 +144,15 @@ class AttentiveGru:
             grads |= {f"{way}_in": g_in, f"{way}_own": g_own}
         return grads
 
-    def fit(self, words: np.ndarray, mask: np.ndarray, toxic: np.ndarray, epochs: int, seed: int) -> None:
-        """Adam over shuffled batches."""
+    def fit(self, words: np.ndarray, mask: np.ndarray, toxic: np.ndarray, seed: int) -> None:
+        """Adam over shuffled batches, for MIN_EPOCHS and at least MIN_STEPS."""
         rng = np.random.default_rng(seed)
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square, step = {k: np.zeros_like(v) for k, v in self.weights.items()}, 0
-        for _ in range(epochs):
+        for _ in range(max(MIN_EPOCHS, -(-MIN_STEPS * BATCH // len(toxic)))):
             order = rng.permutation(len(toxic))
-            for i in range(0, len(order), 128):
-                batch, step = order[i:i + 128], step + 1
+            for i in range(0, len(order), BATCH):
+                batch, step = order[i:i + BATCH], step + 1
                 for k, g in self.gradients(words[:, batch], mask[:, batch], toxic[batch]).items():
                     mean[k] = 0.9 * mean[k] + 0.1 * g
                     square[k] = 0.99 * square[k] + 0.01 * g * g
@@ -180,7 +181,7 @@ class ToxicityModel:
         for k in range(rounds):
             order = np.lexsort((-score, owner))
             top = order[np.diff(owner[order], prepend=-1) != 0]
-            self.net.fit(table[at[top].T], at[top].T >= 0, labels[owner[top]].astype(np.float32), epochs=6, seed=k)
+            self.net.fit(table[at[top].T], at[top].T >= 0, labels[owner[top]].astype(np.float32), seed=k)
             score = self._window_scores(table, at)
         self.odds = evidence(docs, labels)
 
