@@ -214,7 +214,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
     by_rank = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
     usable = labelled.filter(F.col("toxic").isin(0, 1) & (F.length("text") <= MAX_TRAIN_CHARS))
     sample = usable.select("doc_id", "text", "toxic").withColumn("rank", F.row_number().over(by_rank)) \
-        .filter(F.col("rank") <= MAX_TRAIN_DOCS).orderBy("rank", "toxic").collect()
+        .filter(F.col("rank") <= MAX_TRAIN_DOCS).orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").collect()
     return ToxicityModel([r.text for r in sample], [r.toxic for r in sample])
 
 
