@@ -3,7 +3,8 @@
 Union-find joins whatever the edges of one partition connect and leaves a
 spanning forest. What connects different partitions is settled in rounds: every
 node hooks to its neighbour of lowest random rank, and the graph shrinks to the
-hooked nodes. The number of rounds grows with the logarithm of the graph.
+hooked nodes. Once the rest is no more than one partition should hold, union-find
+settles it at once. The number of rounds grows with the logarithm of the graph.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from runlens.llm.common import written
 
+LAST_EDGES = 50_000
+
 
 def spanning_forest(pairs) -> list[tuple[int, int]]:
     """For every node that the pairs connect to a smaller one: the node and the smallest of its tree."""
@@ -42,15 +45,17 @@ def _local_forest(edges: DataFrame) -> DataFrame:
     return edges.select("a", "b").mapInPandas(join, "a long, b long")
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
     """``node, root`` for every node of an edge, from ``a, b`` (longs, not null).
 
     Two nodes have equal roots if and only if edges connect them. Loops and
-    repeated edges are allowed; without edges the result is empty.
+    repeated edges are allowed; a node with no other edge than a loop is left
+    out, and without edges the result is empty. ``last_edges`` bounds what one
+    task settles in the end.
     """
     hooks = []
     edges = written(_local_forest(edges), "forest")
-    while not edges.isEmpty():
+    while edges.count() > last_edges:
         rank = lambda node: F.struct(F.xxhash64(node, F.lit(len(hooks))).alias("rank"), F.col(node).alias("node"))
         ends = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         hook = written(ends.groupBy(F.col("a").alias("node")).agg(F.min(rank("b")).alias("to")).select(
@@ -60,10 +65,10 @@ def components(edges: DataFrame) -> DataFrame:
             .join(hook.select(F.col("node").alias("b"), F.col("to").alias("to_b")), "b") \
             .filter("to_a <> to_b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct()
         edges = written(_local_forest(moved), "forest")
-    if not hooks:
-        return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    roots = hooks[-1].select("node", F.col("to").alias("root"))
-    for hook in reversed(hooks[:-1]):
+    trees = written(_local_forest(edges.coalesce(1)), "trees")
+    roots = trees.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+        trees.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+    for hook in reversed(hooks):
         later = roots.select(F.col("node").alias("to"), "root")
         roots = hook.join(later, "to", "left").select("node", F.coalesce("root", "to").alias("root"))
     return written(roots, "roots")
