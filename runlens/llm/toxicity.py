@@ -164,18 +164,22 @@ class ToxicityModel:
     """Word evidence and the network that reads it."""
 
     def __init__(self, texts: list[str], toxic: list[int], rounds: int = 4):
-        labels = np.array(toxic, int)
+        docs = [WORD.findall(t.lower()) for t in texts]
+        labels = np.array([label for label, d in zip(toxic, docs) if d], int)
+        docs = [d for d in docs if d]
         self.net, self.odds = AttentiveGru(), evidence([], np.zeros(0))
         self.constant = None if 0 < labels.sum() < len(labels) else float(bool(labels.sum()))
         if self.constant is not None:
             return
-        docs = [WORD.findall(t.lower()) for t in texts]
         half = np.arange(len(docs)) % 2
         # Each half is read with the evidence of the other, as unseen documents will be.
         odds = [evidence([d for d, h in zip(docs, half) if h != k], labels[half != k]) for k in (0, 1)]
-        rows = [word_inputs(d, odds[h]) for d, h in zip(docs, half)]
-        table = np.concatenate([*rows, np.zeros((1, INPUTS), np.float32)])
-        owner, at = windows(np.array([len(d) for d in docs]))
+        code, distinct = pd.factorize(np.array([w for d in docs for w in d], dtype=object))
+        table = np.concatenate([*(word_inputs(list(distinct), own) for own in odds), np.zeros((1, INPUTS), np.float32)])
+        lengths = np.array([len(d) for d in docs])
+        code += np.repeat(half, lengths) * len(distinct)
+        owner, at = windows(lengths)
+        at = np.where(at < 0, -1, code[at])
         strength = table[:, :INPUTS - 1].max(axis=1)
         score = strength[at].max(axis=1).astype(float)
         for k in range(rounds):

@@ -142,3 +142,7 @@ def test_empty_tables(docs):
                    lm_scores.score_documents(none), bpe.encode_documents(none, BPE_FILE),
                    token_counts.count_documents(none, PIECE_FILE)):
         assert result.count() == 0
+
+
+def test_labels_of_texts_without_words_teach_nothing():
+    assert toxicity.ToxicityModel(["", " \n", "..."], [0, 1, 1]).scores(["some words", ""]).tolist() == [0.0, 0.0]
