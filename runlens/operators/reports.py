@@ -151,14 +151,15 @@ def queue_wait_quantiles(jobs: DataFrame, runs: DataFrame, accuracy: int = 10_00
 def distinct_hosts_per_template(job_events: DataFrame, jobs: DataFrame) -> DataFrame:
     """Distinct target hosts per job template (names trimmed and lower-cased).
 
-    Counted exactly in two steps: distinct (template, host) pairs, combined
-    map-side before their shuffle, then a count per template. The pairs are
+    Counted exactly: events shrink to distinct (job, host) pairs, combined
+    map-side, before they meet the jobs, then to distinct (template, host)
+    pairs and a count per template. The last pairs are
     bounded by templates times hosts, which grow with the installation, not
     with the event history; a HyperLogLog sketch would save little here and
     can miss by a whole host on small templates.
     """
     hosts = job_events.filter(F.col("host_name").isNotNull()).select(
-        "unified_job_id", F.lower(F.trim("host_name")).alias("host"))
+        "unified_job_id", F.lower(F.trim("host_name")).alias("host")).distinct()
     templates = jobs.filter(F.col("unified_job_template_id").isNotNull()).select(
         F.col("id").alias("unified_job_id"), F.col("unified_job_template_id").alias("template_id"))
     pairs = hosts.join(templates, "unified_job_id").select("template_id", "host").distinct()
