@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.operators import events
+from runlens.operators import events, logs
 from runlens.plans.workspace import fresh_workspace
 from runlens.sources.ledger import append_new
 from runlens.sources.tables import Tables
@@ -182,3 +182,47 @@ SELECT c.execution_run_id, c.events, min(g.ts) AS first_ts, max(g.ts) AS last_ts
 FROM c JOIN g ON g.execution_run_id = c.execution_run_id
 GROUP BY c.execution_run_id, c.events
 """
+
+
+def archive_run_logs(spark: SparkSession, tables_dir: str, chunk_size: int = logs.CHUNK_SIZE,
+                     out_dir: str | None = None) -> DataFrame:
+    """Store each run's console output in order, in chunks.
+
+    The chunks are sorted by run, so a filter on one run reads only the files
+    and row groups that hold it. A rerun into the same folder replaces them.
+    """
+    path = f"{out_dir or fresh_workspace(spark, 'archive_run_logs')}/logs"
+    chunks = logs.run_logs(Tables(spark, tables_dir).job_events, chunk_size)
+    (chunks.repartitionByRange("execution_run_id", "chunk").sortWithinPartitions("execution_run_id", "chunk")
+     .write.mode("overwrite").parquet(path))
+    return spark.read.schema(chunks.schema).parquet(path)
+
+
+_CLEAN_EVENTS_SQL = """
+  SELECT * FROM job_events WHERE seq >= 1 AND trim(event_type) <> ''
+  QUALIFY row_number() OVER (PARTITION BY execution_run_id, seq ORDER BY received_at) = 1"""
+
+ARCHIVE_RUN_LOGS_SQL = f"""
+WITH e AS ({_CLEAN_EVENTS_SQL})
+SELECT execution_run_id, (seq - 1) // 1000 AS chunk, min(seq) AS first_seq, max(seq) AS last_seq,
+       count(*) AS entries, string_agg(stdout, chr(10) ORDER BY seq) AS log
+FROM e WHERE stdout IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def failure_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The few causes behind many failed task results."""
+    t = Tables(spark, tables_dir)
+    return logs.failure_signatures(t.job_events, t.unified_jobs)
+
+
+FAILURE_SIGNATURES_SQL = f"""
+WITH e AS ({_CLEAN_EVENTS_SQL}),
+f AS (SELECT *, CASE WHEN host_name <> '' THEN replace(coalesce(stdout, ''), host_name, '<host>')
+                     ELSE coalesce(stdout, '') END AS text
+      FROM e WHERE event_type IN ('runner_on_failed', 'runner_on_unreachable'))
+SELECT trim(regexp_replace(regexp_replace(text, '[0-9]+', '#', 'g'), '[ \t\n\r]+', ' ', 'g'), ' ') AS signature,
+       count(*) AS failures, count(DISTINCT execution_run_id) AS runs, count(DISTINCT lower(trim(host_name))) AS hosts,
+       count(DISTINCT j.unified_job_template_id) AS templates, min(ts) AS first_ts, max(ts) AS last_ts
+FROM f LEFT JOIN unified_jobs j ON j.id = f.unified_job_id GROUP BY 1
+"""

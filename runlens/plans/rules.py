@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.operators import rules
+from runlens.operators import chains, rules
 from runlens.plans.workspace import fresh_workspace
 from runlens.sources.ledger import BATCH_COLUMN, append_new
 from runlens.sources.tables import Tables
@@ -52,3 +52,24 @@ def trigger_fire_ledger(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Record matches in the fires ledger; each (trigger, job) pair lands once across reruns."""
     out = out_dir or fresh_workspace(spark, "trigger_fire_ledger")
     return record_fires(match_triggers(spark, tables_dir), f"{out}/fires", f"{out}/launch_requests")
+
+
+def trigger_chain_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each job launched by a trigger lies in its chain, and whether the chain loops."""
+    t = Tables(spark, tables_dir)
+    return chains.trigger_chains(t.trigger_launches, t.unified_jobs)
+
+
+TRIGGER_CHAIN_DEPTH_SQL = """
+WITH RECURSIVE
+l AS (SELECT x.* FROM trigger_launches x JOIN unified_jobs j ON j.id = x.unified_job_id
+      JOIN unified_jobs s ON s.id = x.source_job_id AND s.created_at < j.created_at),
+c(job_id, trigger_id, depth, root, seen, loop) AS (
+  SELECT unified_job_id, trigger_id, 1, source_job_id, [trigger_id], false FROM l
+  WHERE source_job_id NOT IN (SELECT unified_job_id FROM l)
+  UNION ALL
+  SELECT l.unified_job_id, l.trigger_id, depth + 1, root, list_append(seen, l.trigger_id),
+         list_contains(seen, l.trigger_id)
+  FROM c JOIN l ON l.source_job_id = c.job_id)
+SELECT job_id, trigger_id, depth, root AS root_job_id, loop FROM c
+"""

@@ -9,8 +9,14 @@ so running again resumes where the last run stopped.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from runlens.functions.time import DEFAULT_AS_OF
+from runlens.operators import graphs
+from runlens.operators.notifications import DELIVERY_COLUMNS
 from runlens.plans.rules import record_fires
 from runlens.plans.workspace import fresh_workspace
 from runlens.sources.ledger import read_ledger
@@ -19,6 +25,7 @@ from runlens.streaming.dedup import dedup_feed
 from runlens.streaming.feeds import read_feed
 from runlens.streaming.liveness import ALERT_SCHEMA, SIGN_SCHEMA, ArrivalGate
 from runlens.streaming.liveness import alerts as liveness_alerts
+from runlens.streaming.notify import route_stream
 from runlens.streaming.rates import EventRates
 from runlens.streaming.replay import replay_as_feed
 from runlens.streaming.runner import run_available
@@ -155,6 +162,25 @@ WHERE (finish_at IS NULL OR ts < finish_at)
 """
 
 
+def stream_route_notifications(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                               out_dir: str | None = None) -> DataFrame:
+    """Deliveries owed for workflow events that are read as a stream, each recorded once.
+
+    Running it again with the same ``out_dir`` feeds the events once more and
+    adds no delivery.
+    """
+    out = out_dir or fresh_workspace(spark, "stream_route_notifications")
+    t = Tables(spark, tables_dir)
+    advanced = graphs.advance(t.workflow_jobs, t.workflow_job_nodes, t.unified_jobs, as_of)
+    events = graphs.lifecycle_events(advanced, t.workflow_jobs, detailed=True)
+    events.write.parquet(f"{out}/feed/{uuid.uuid4().hex}")
+    feed = spark.readStream.schema(events.schema).parquet(f"{out}/feed/*")
+    run_available(route_stream(feed, t.workflow_jobs, t.job_templates, f"{out}/deliveries", f"{out}/rejected"),
+                  f"{out}/checkpoint")
+    columns = [c for c in DELIVERY_COLUMNS if c != "reject_reason"]
+    return read_ledger(spark, f"{out}/deliveries").select(*columns)
+
+
 # The earliest arrival of every (run, seq) key, columns unchanged. Rows equal
 # in run, seq and arrival time are copies, so the earliest arrival is one row.
 STREAM_DEDUP_EVENTS_SQL = """

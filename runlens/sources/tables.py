@@ -9,6 +9,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SCHEMAS: dict[str, str] = {
     # Facts: grow with the history.
@@ -41,6 +43,8 @@ SCHEMAS: dict[str, str] = {
         "approval_timeout_seconds INT, approval_timeout_action STRING, awaiting_since TIMESTAMP, "
         "timed_out BOOLEAN, outcome_notified BOOLEAN, webhook_url STRING, "
         "edges ARRAY<STRUCT<child_key: STRING, edge_type: STRING>>"),
+    "workflow_node_times": "node_id BIGINT, started_at TIMESTAMP, finished_at TIMESTAMP",
+    "trigger_launches": "unified_job_id BIGINT, trigger_id BIGINT, source_job_id BIGINT",
     # Dimensions and rules: small, grow only with the installation.
     "job_templates": (
         "id BIGINT, kind STRING, name STRING, organization_id BIGINT, inventory_id BIGINT, "
@@ -69,7 +73,9 @@ SCHEMAS: dict[str, str] = {
     "event_triggers": (
         "id BIGINT, name STRING, enabled BOOLEAN, event_type STRING, source_ujt_id BIGINT, "
         "workflow_template_id BIGINT, unified_job_template_id BIGINT, created_at TIMESTAMP"),
+    "runner_hosts": "id BIGINT, capacity INT, enabled BOOLEAN",
 }
+CATALOG = "catalog:"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -78,12 +84,20 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Scan one history table with its declared schema."""
+    """Scan one history table with its declared schema.
+
+    ``base_dir`` is a folder of Parquet tables, or ``catalog:<database>`` for
+    tables of the session's catalog.
+    """
+    if base_dir.startswith(CATALOG):
+        declared = StructType.fromDDL(SCHEMAS[name])
+        table = spark.table(f"{base_dir.removeprefix(CATALOG)}.{name}")
+        return table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared])
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
 class Tables:
-    """Lazy accessor for the history tables of one folder: ``Tables(spark, d).unified_jobs``."""
+    """Lazy accessor for the history tables of one folder or database: ``Tables(spark, d).unified_jobs``."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark

@@ -6,9 +6,11 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from runlens.plans import access, enrich, events, graphs, notify, rules
-from tests.helpers import assert_same, scale_dir
+from runlens.plans import access, catalog, enrich, events, graphs, health, notify, rules, settle, streams
+from runlens.sources.catalog import check_columns
+from tests.helpers import assert_same, assert_same_rows, scale_dir, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -165,3 +167,36 @@ def test_schedule_tick_follows_audit_and_recurrence(spark):
     got = {r.schedule_id: (r.verdict, r.launch, r.new_next_run, r.enabled)
            for r in access.schedule_tick(spark, tables).collect()}
     assert want and got == want
+
+
+def test_settled_snapshot_has_nothing_left_to_change(spark, tmp_path):
+    source, out = scale_dir("odd"), str(tmp_path / "settled")
+    assert not settle.settle_snapshot(spark, source, out_dir=out).isEmpty()
+    again = settle.settle_snapshot(spark, snapshot(source, out), out_dir=str(tmp_path / "again"))
+    assert again.collect() == []
+
+
+def test_streamed_notifications_equal_the_batch_and_land_once(spark, tmp_path):
+    source = scale_dir("sf0.01")
+    expected = notify.route_notifications(spark, source).filter("reject_reason IS NULL").drop("reject_reason")
+    for _ in range(2):
+        got = streams.stream_route_notifications(spark, source, out_dir=str(tmp_path))
+        assert_same_rows(*spark_rows(got), *spark_rows(expected))
+
+
+def test_jobs_read_published_catalog_tables(spark, tmp_path):
+    source = scale_dir("odd")
+    spark.sql("CREATE DATABASE IF NOT EXISTS history")
+    for run in ("a", "b"):
+        counts = catalog.publish_history_catalog(spark, source, "history", str(tmp_path / run))
+        for row in counts.collect():
+            assert row.row_count == spark.read.parquet(f"{source}/{row.table_name}.parquet").count()
+    assert_same_rows(*spark_rows(health.stale_runs(spark, "catalog:history")), *spark_rows(health.stale_runs(spark, source)))
+
+
+def test_publishing_names_a_column_of_the_wrong_type():
+    declared = StructType.fromDDL("id BIGINT, capacity STRING, enabled BOOLEAN")
+    with pytest.raises(ValueError, match="column capacity of table runner_hosts"):
+        check_columns("runner_hosts", declared)
+    with pytest.raises(ValueError, match="lacks the column enabled"):
+        check_columns("runner_hosts", StructType.fromDDL("id BIGINT, capacity INT"))

@@ -8,7 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from runlens.operators import graphs, risk
-from runlens.operators.calendars import next_after, next_occurrences
+from runlens.operators.calendars import next_occurrences
 from runlens.sources.ledger import append_new
 from runlens.sources.tables import SCHEMAS
 
@@ -78,18 +78,19 @@ AS_OF = datetime(2024, 1, 31, tzinfo=timezone.utc)
 
 
 @pytest.mark.parametrize("rule, anchor, expected, status", [
-    ("DTSTART:20240131T090000Z RRULE:FREQ=MONTHLY", None, datetime(2024, 3, 31, 9, tzinfo=timezone.utc), "ok"),
+    ("DTSTART:20240131T090000Z RRULE:FREQ=MONTHLY", None, datetime(2024, 3, 31, 9), "ok"),
     ("DTSTART:20240101T000000Z RRULE:FREQ=DAILY;COUNT=3", None, None, "exhausted"),
-    ("RRULE:FREQ=HOURLY;INTERVAL=6", datetime(2024, 1, 30, 1, tzinfo=timezone.utc),
-     datetime(2024, 1, 31, 1, tzinfo=timezone.utc), "ok"),
+    ("RRULE:FREQ=HOURLY;INTERVAL=6", datetime(2024, 1, 30, 1), datetime(2024, 1, 31, 1), "ok"),
     ("DTSTART:20240101T000000Z RRULE:FREQ=FORTNIGHTLY", None, None, "invalid"),
     ("DTSTART:20240101T000000Z RRULE:FREQ=DAILY;INTERVAL=0", None, None, "invalid"),
     ("", None, None, "invalid"),
 ])
-def test_next_occurrence_is_strictly_after_as_of(rule, anchor, expected, status):
+def test_next_occurrence_is_strictly_after_as_of(spark, rule, anchor, expected, status):
     # The first case starts on January 31: February has no 31st, so the rule skips to March.
-    assert next_after(rule, anchor, datetime(2024, 2, 1, tzinfo=timezone.utc)
-                      if "MONTHLY" in rule else AS_OF) == (expected, status)
+    as_of = datetime(2024, 2, 1, tzinfo=timezone.utc) if "MONTHLY" in rule else AS_OF
+    schedules = spark.createDataFrame([(1, rule, anchor)], "id BIGINT, rrule STRING, next_run TIMESTAMP")
+    found = next_occurrences(schedules, as_of).first()
+    assert (found.next_run, found.rule_status) == (expected, status)
 
 
 def test_next_occurrences_table(spark):
