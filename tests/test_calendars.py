@@ -81,13 +81,13 @@ def test_a_rule_of_seconds_from_long_ago_answers_at_once(spark):
     assert found.rule_status == "ok" and 0 < (utc(found.next_run) - AS_OF).total_seconds() <= 7
 
 
-@pytest.mark.parametrize("text", [
-    None, "", "RRULE:", "nonsense", "FREQ=FORTNIGHTLY", "FREQ=DAILY;INTERVAL=0", "FREQ=DAILY;BYHOUR=25", "INTERVAL=2",
-    "FREQ=DAILY;BYDAY=XX", "DTSTART:20231301T000000Z RRULE:FREQ=DAILY", "DTSTART:20240101T000000Z"])
-def test_texts_that_are_no_rule_are_invalid(spark, text):
-    found = next_occurrences(schedule_rows(spark, [text], AS_OF), AS_OF).first()
-    assert (found.next_run, found.rule_status) == (None, "invalid")
-    assert missed_occurrences(schedule_rows(spark, [text], AS_OF - timedelta(days=9)), AS_OF).isEmpty()
+def test_texts_that_are_no_rule_are_invalid(spark):
+    wrong = [None, "", "RRULE:", "nonsense", "FREQ=FORTNIGHTLY", "FREQ=DAILY;INTERVAL=0", "FREQ=DAILY;BYHOUR=25",
+             "INTERVAL=2", "FREQ=DAILY;BYDAY=XX", "DTSTART:20231301T000000Z RRULE:FREQ=DAILY", "DTSTART:20240101T000000Z"]
+    schedules = schedule_rows(spark, wrong, AS_OF - timedelta(days=9))
+    found = next_occurrences(schedules, AS_OF).collect()
+    assert len(found) == len(wrong) and {(r.next_run, r.rule_status) for r in found} == {(None, "invalid")}
+    assert missed_occurrences(schedules, AS_OF).isEmpty()
 
 
 def test_a_rule_without_start_begins_at_the_next_run(spark):
