@@ -12,6 +12,7 @@ from runlens.plans.workspace import fresh_workspace
 
 BLANKS = r"[\x20\x09-\x0D]"
 WORDS = r"[^\x20\x09-\x0D]+"
+ROW = "__row"
 
 
 def held_out(doc_id: Column) -> Column:
@@ -30,6 +31,14 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """The same rows, written once with a number of their own in the column ROW.
+
+    Decisions about single rows are joined back on it, since ids may be null or repeat.
+    """
+    return written(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def text_slices(texts: pd.Series, max_chars: int = 4_000_000) -> Iterator[pd.Series]:
     """Consecutive runs of a batch with at most ``max_chars`` characters, or one longer text."""
     ends = texts.str.len().cumsum().to_numpy()

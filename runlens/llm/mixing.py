@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.llm.common import WORDS, written
+from runlens.llm.common import ROW, WORDS, numbered, written
 
 LEAF_ROWS = 20_000
 FAN_IN = 1_000
@@ -54,7 +54,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
 
 def settle(rows: pd.DataFrame, seed: int) -> pd.DataFrame:
     """Pivotal rounding within one node of the tree; at most one row keeps a share between 0 and 1."""
-    rows = rows.sort_values(["size", "doc_id"], kind="stable", na_position="last").reset_index(drop=True)
+    order = ["size", "doc_id", *(x for x in ("text_hash", "row") if x in rows)]
+    rows = rows.sort_values(order, kind="stable", na_position="last").reset_index(drop=True)
     key = f"{seed}|{len(rows)}|{rows['source'].iloc[0]}|{rows['doc_id'].iloc[0]}|{rows['doc_id'].iloc[-1]}"
     draws = np.random.default_rng(int.from_bytes(hashlib.sha256(key.encode()).digest()[:8], "little")).random(len(rows))
     size, share = rows["size"].to_numpy(float), rows["share"].to_numpy(float, copy=True)
@@ -77,7 +78,8 @@ def settle(rows: pd.DataFrame, seed: int) -> pd.DataFrame:
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = 1.5, most: float = 2.0,
-        seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+        seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+        row_col: str | None = None) -> DataFrame:
     """``doc_id, size, source_size, target, copies, taken`` for every row of ``docs``.
 
     ``size`` counts words (null text: 0) and ``taken`` the words that the mix
@@ -85,20 +87,22 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: floa
     last open document of a source do the two differ by part of a text. Null
     sources form a source of their own, documents without words are never taken,
     repeated ids stay separate rows, and other columns are ignored. Reruns over
-    the same rows give the same mix.
+    the same rows give the same mix. ``row_col`` names a column of distinct
+    numbers, which the result then has as ``row``.
     """
+    own = {"text_hash": F.xxhash64(text_col), "row": F.col(row_col)} if row_col else {}
     size = F.coalesce(F.regexp_count(text_col, F.lit(WORDS)), F.lit(0)).cast("long")
     sizes = written(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                                size.alias("size")), "sizes")
+                                size.alias("size"), *(x.alias(name) for name, x in own.items())), "sizes")
     targets = written(source_targets(sizes, weights, total_share, most), "targets")
     same = lambda other: sizes["source"].eqNullSafe(other["source"])
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     leaves = F.ceil(F.col("source_rows") / LEAF_ROWS)
     rows = sizes.join(F.broadcast(targets) if targets.count() < 100_000 else targets, same(targets)).select(
         "doc_id", "size", sizes["source"], F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), leaves).alias("leaf"),
-        F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("share"))
+        F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("share"), *own)
     schema = ROWS.format(id=sizes.schema["doc_id"].dataType.simpleString(),
-                         source=sizes.schema["source"].dataType.simpleString())
+                         source=sizes.schema["source"].dataType.simpleString()) + "".join(f", {x} long" for x in own)
 
     is_open: Column = (F.col("share") > 0) & (F.col("share") < 1)
     node = written(rows.groupBy("source", "leaf").applyInPandas(lambda x: settle(x, seed), schema), "mix")
@@ -112,15 +116,14 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: floa
                         settled["source"].eqNullSafe(targets["source"])).select(
         "doc_id", "size", "source_size", "target",
         (F.col("whole") + F.round("share").cast("long")).alias("copies"),
-        F.round((F.col("whole") + F.col("share")) * F.col("size")).cast("long").alias("taken"))
+        F.round((F.col("whole") + F.col("share")) * F.col("size")).cast("long").alias("taken"),
+        *(["row"] if row_col else []))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents of the mix with all their columns, each as often as the mix takes it.
-
-    Rows that share an id all appear as often as the most frequent of them.
-    """
-    times, key = "__times", "__of_id"
-    taken = mix(docs, id_col=id_col, **options).groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(times))
-    joined = docs.join(taken.filter(F.col(times) > 0), docs[id_col].eqNullSafe(F.col(key)))
-    return joined.withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times).cast("int")))).drop(times, key)
+    """The documents of the mix with all their columns, each row as often as the mix takes it."""
+    times, rows = "__times", numbered(docs)
+    taken = mix(rows, id_col=id_col, row_col=ROW, **options).filter("copies > 0").select(
+        F.col("row").alias(ROW), F.col("copies").alias(times))
+    return rows.join(taken, ROW).withColumn(
+        times, F.explode(F.sequence(F.lit(1), F.col(times).cast("int")))).drop(times, ROW)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.common import text_slices, written
+from runlens.llm.common import ROW, numbered, text_slices, written
 from runlens.llm.components import components, spanning_forest
 from runlens.llm.hashing import BASE, mix64, word_hashes
 
@@ -258,7 +258,12 @@ def _strays(families: DataFrame, joined: DataFrame, sets: DataFrame, percent: in
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """One document of each group of near-duplicates, with all its columns.
 
-    Documents without words are kept.
+    It is the one with the smallest id, null last. Every row is judged by its own
+    text, also where ids are null or repeat. Documents without words are kept.
     """
-    dropped = near_duplicates(docs, id_col=id_col, **options).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["doc_id"]), "left_anti")
+    rows = numbered(docs)
+    place = F.struct(F.col(id_col).isNull(), F.col(id_col), F.col(ROW))
+    groups = near_duplicates(rows, id_col=ROW, **options).select(F.col("doc_id").alias(ROW), "component_id")
+    groups = written(groups.join(rows.select(ROW, place.alias("place")), ROW), "groups")
+    first = groups.groupBy("component_id").agg(F.min("place").alias("place")).select(F.col("place")[ROW].alias(ROW))
+    return rows.join(groups.join(first, ROW, "left_anti").select(ROW), ROW, "left_anti").drop(ROW)

@@ -97,6 +97,31 @@ def test_near_copies_that_only_a_third_text_connects(spark):
     assert {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, words=2).collect()} == dict(enumerate(root))
 
 
+def test_near_copies_go_by_row_where_ids_are_null_or_repeat(spark):
+    """Made-up texts; of the rows without an id, and of those with id 2, one each is a near copy of document 1."""
+    text = lambda name, *end: " ".join([f"{name}{i}" for i in range(60)] + list(end))
+    rows = [(1, text("a")), (None, text("a", "end")), (None, text("b")), (2, text("a", "stop")), (2, text("c")),
+            (3, text("d")), (3, text("d", "end")), (None, None), (None, text("e")), (None, text("e", "end"))]
+    stay = [tuple(r) for r in near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+            .collect()]
+    assert {rows[i] for i in (0, 2, 4, 7)} < set(stay) and len(stay) == 6
+    assert len({rows[5], rows[6]} & set(stay)) == len({rows[8], rows[9]} & set(stay)) == 1
+
+
+def test_mix_takes_rows_without_an_id_one_by_one(spark):
+    """Made-up texts; a source whose documents have no ids meets its target as others do."""
+    rows = [(None if i % 2 else i, f"w{i} " * (5 + i % 7), "ab"[i % 2], i) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n int")
+    target = {r.source_size: r.target for r in mixing.mix(docs).collect()}
+    taken = mixing.mixed_documents(docs)
+    assert taken.columns == docs.columns
+    found = taken.collect()
+    for source in "ab":
+        size = sum(len(r[1].split()) for r in rows if r[2] == source)
+        assert abs(sum(len(r.text.split()) for r in found if r.source == source) - target[size]) <= 12
+    assert sorted(r.n for r in found) == sorted(r.n for r in mixing.mixed_documents(docs.repartition(3)).collect())
+
+
 def test_mix_meets_its_targets(docs):
     found = mixing.mix(docs).collect()
     assert len(found) == len(TEXTS) + 1 and all(0 <= r.taken <= 2 * r.size for r in found)
