@@ -11,6 +11,12 @@ of text so that the shuffle carries arrays instead of rows. A word that takes
 more than HOT_SHARE of the text is counted beforehand; its bigrams spread over
 all partitions. There can be no more than 1 / HOT_SHARE such words, so their
 counts go to every task.
+
+So do the counts of bigrams that take more than HOT_SHARE themselves: they are
+scored where their text is read and sent nowhere, so no partition grows with
+one bigram. A sample of the text names the candidates, which are then counted in
+all of it. A bigram that the sample misses is scored by its partition, with the
+same result.
 """
 
 from __future__ import annotations
@@ -28,29 +34,69 @@ from runlens.llm.hashing import BASE, mix64, word_hashes
 
 BACKOFF = 0.4
 HOT_SHARE = 1e-5
+SAMPLE_STEP = 100  # one of so many bigrams is sampled
 PART_WORDS = 1_000_000
 WORD_BITS = np.uint64(16)  # words are known by the upper 48 bits of their hash; 0 stands for a text's start
 START = np.uint64(0)
 
 
-def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words, their number per text, and the position of the first one of texts that have any."""
+def _bigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First and second words, the text that each bigram is from, and the number of words per text."""
     words, ends = word_hashes(texts)
     lengths = np.diff(ends, prepend=0)
-    return words >> WORD_BITS, lengths, (ends - lengths)[lengths > 0]
+    second = words >> WORD_BITS
+    first = np.concatenate([[START], second])[:-1]
+    first[(ends - lengths)[lengths > 0]] = START
+    return first, second, np.repeat(np.arange(len(texts), dtype=np.uint32), lengths), lengths
+
+
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hashes of bigrams that fit a signed column."""
+    return mix64(second * BASE + first) >> np.uint64(1)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """``word, n`` over a column ``text``, with the number of texts as count of the start."""
+    """``sampled, word, n`` over a column ``text``, with the number of texts as count of the start.
+
+    Where ``sampled`` is true, ``word`` is a bigram and ``n`` its count in the sample.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                first, second, _, lengths = _bigrams(part.tolist())
+                word, n = np.unique(np.concatenate([second, np.full((lengths > 0).sum(), START)]), return_counts=True)
+                yield pd.DataFrame({"sampled": False, "word": word.astype(np.int64), "n": n})
+                if len(second):
+                    some = np.random.default_rng(len(second)).integers(0, len(second), -(-len(second) // SAMPLE_STEP))
+                    pair, n = np.unique(_pairs(first[some], second[some]), return_counts=True)
+                    yield pd.DataFrame({"sampled": True, "word": pair.astype(np.int64), "n": n})
+
+    return written(texts.select("text").mapInPandas(count, "sampled boolean, word long, n long").groupBy(
+        "sampled", "word").agg(F.sum("n").alias("n")), "words")
+
+
+def frequent_bigrams(texts: DataFrame, counts: DataFrame, total: float) -> HotWords:
+    """Bigrams with more than HOT_SHARE of all ``total`` words, counted in the whole column ``text``."""
+    sample = counts.filter("sampled")
+    least = HOT_SHARE / 2 * float(sample.agg(F.sum("n")).first()[0] or 0)
+    names = [r.word for r in sample.filter(F.col("n") > least).select("word").collect()]
+    shared = texts.sparkSession.sparkContext.broadcast(np.sort(np.array(names, np.uint64)))
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        candidates = shared.value
+        n = np.zeros(len(candidates), np.int64)
         for batch in batches:
             for part in text_slices(batch["text"]):
-                words, _, starts = _words(part.tolist())
-                word, n = np.unique(np.concatenate([words, np.full(len(starts), START)]), return_counts=True)
-                yield pd.DataFrame({"word": word.astype(np.int64), "n": n})
+                pair = _pairs(*_bigrams(part.tolist())[:2])
+                at = np.searchsorted(candidates, pair).clip(max=len(candidates) - 1)
+                n += np.bincount(at[candidates[at] == pair], minlength=len(n))
+        yield pd.DataFrame({"pair": candidates[n > 0].astype(np.int64), "n": n[n > 0]})
 
-    return written(texts.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(
-        F.sum("n").alias("n")), "words")
+    if not names:
+        return HotWords([], [])
+    found = texts.select("text").mapInPandas(count, "pair long, n long").groupBy("pair").agg(
+        F.sum("n").alias("n")).filter(F.col("n") > HOT_SHARE * total).collect()
+    return HotWords([r.pair for r in found], [r.n for r in found])
 
 
 def _six_bytes(x: np.ndarray) -> bytes:
@@ -63,7 +109,7 @@ def _from_six(data: bytes) -> np.ndarray:
 
 
 class HotWords:
-    """Sorted frequent words with their counts."""
+    """Sorted frequent words, or bigrams, with their counts."""
 
     def __init__(self, words: list[int], counts: list[int]):
         order = np.argsort(np.array(words, np.uint64))
@@ -77,12 +123,26 @@ class HotWords:
         return np.where(self.words[at] == words, self.counts[at], 0.0)
 
 
-def _packed(texts: list[str], parts: int, hot: HotWords) -> Iterator[tuple[int, bytes, bytes, bytes, bytes]]:
-    """Bigrams by partition: second words with their runs, first words, and the texts they are from."""
-    second, lengths, starts = _words(texts)
-    first = np.concatenate([[START], second[:-1]])
-    first[starts] = START
-    owner = np.repeat(np.arange(len(texts), dtype=np.uint32), lengths)
+def _hot_logs(texts: list[str], total: float, hot: HotWords, pairs: HotWords) -> tuple[np.ndarray, np.ndarray]:
+    """Number of words, and sum of logarithms over frequent bigrams, of each text."""
+    first, second, owner, lengths = _bigrams(texts)
+    pair = _pairs(first, second)
+    seen = pairs.count(pair)
+    at = seen > 0
+    first, second, owner, pair, seen = first[at], second[at], owner[at], pair[at], seen[at]
+    _, own_of, own = np.unique(mix64(pair * BASE + owner), return_inverse=True, return_counts=True)
+    # Both words of a frequent bigram are frequent.
+    logs = np.where(seen > own[own_of], np.log(seen) - np.log(hot.count(first)),
+                    np.log(BACKOFF * hot.count(second) / total))
+    return lengths, np.bincount(owner, logs, minlength=len(texts))
+
+
+def _packed(texts: list[str], parts: int, hot: HotWords,
+            pairs: HotWords) -> Iterator[tuple[int, bytes, bytes, bytes, bytes]]:
+    """All but frequent bigrams by partition: second words with their runs, first words, and their texts."""
+    first, second, owner, _ = _bigrams(texts)
+    rare = pairs.count(_pairs(first, second)) == 0
+    first, second, owner = first[rare], second[rare], owner[rare]
     spread = np.where(hot.count(second) > 0, first, START)
     part = (mix64(second * BASE + spread) % np.uint64(parts)).astype(np.int64)
     order = np.lexsort((second, part))
@@ -134,17 +194,19 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    counts = word_counts(texts)
+    sampled = word_counts(texts)
+    counts = sampled.filter("NOT sampled").select("word", "n")
     total = float(counts.filter("word <> 0").agg(F.sum("n")).first()[0] or 0)
     frequent = counts.filter(F.col("n") > HOT_SHARE * total).collect()
     hot = docs.sparkSession.sparkContext.broadcast(HotWords([r.word for r in frequent], [r.n for r in frequent]))
+    pairs = docs.sparkSession.sparkContext.broadcast(frequent_bigrams(texts, sampled, total))
     parts = int(total // PART_WORDS) + 1
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in text_slices(batch["text"]):
-                rows = pd.DataFrame(_packed(part.tolist(), parts, hot.value),
+                rows = pd.DataFrame(_packed(part.tolist(), parts, hot.value, pairs.value),
                                     columns=["part", "second", "runs", "first", "texts"])
                 yield rows.assign(slice=number)
                 number += 1
@@ -153,9 +215,9 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in text_slices(batch["text"]):
+                n_words, logs = _hot_logs(part.tolist(), total, hot.value, pairs.value)
                 yield pd.DataFrame({"doc_id": batch["doc_id"].loc[part.index], "slice": number,
-                                    "text": np.arange(len(part)),
-                                    "n_words": _words(part.tolist())[1]})
+                                    "text": np.arange(len(part)), "n_words": n_words, "hot_logs": logs})
                 number += 1
 
     packed = texts.mapInPandas(pack, "part long, second binary, runs binary, first binary, texts binary, slice long")
@@ -164,6 +226,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     late = scored.filter("word IS NOT NULL").join(counts, "word").select("slice", "text", (-F.log("n")).alias("logs"))
     sums = scored.filter("word IS NULL").select("slice", "text", "logs").unionByName(late).groupBy(
         "slice", "text").agg(F.sum("logs").alias("logs"))
-    names = texts.mapInPandas(name, f"doc_id {id_type}, slice long, text long, n_words long")
+    names = texts.mapInPandas(name, f"doc_id {id_type}, slice long, text long, n_words long, hot_logs double")
+    logs = F.col("hot_logs") + F.coalesce("logs", F.lit(0.0))
     return names.join(sums, ["slice", "text"], "left").select(
-        "doc_id", "n_words", (F.col("logs") / F.col("n_words")).alias("log_score"))
+        "doc_id", "n_words", F.when(F.col("n_words") > 0, logs / F.col("n_words")).alias("log_score"))

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -137,6 +138,25 @@ def test_language_model_scores_without_words_are_null(docs):
     assert found[14].log_score > found[9].log_score  # a near copy is likelier than a text that stands alone
 
 
+def test_language_model_with_a_line_of_one_repeated_word(spark):
+    """Made-up texts: scores equal plain counts, and no partition gets the occurrences of the frequent bigram."""
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{x}" for x in rng.zipf(1.5, 200) % 500) + " again" * (100 if i % 2 else 0) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    words = [t.split() for t in texts]
+    own = [Counter(zip(["", *w], w)) for w in words]
+    seen, count = sum(own, Counter()), Counter(x for w in words for x in w) + Counter({"": len(texts)})
+    total = sum(map(len, words))
+    for r in lm_scores.score_documents(docs).collect():
+        logs = [np.log(seen[a, b] / count[a] if seen[a, b] > own[r.doc_id][a, b] else 0.4 * count[b] / total)
+                for a, b in zip(["", *words[r.doc_id]], words[r.doc_id])]
+        assert r.n_words == len(logs) and abs(r.log_score - np.mean(logs)) < 1e-9
+    pairs = lm_scores.frequent_bigrams(docs, lm_scores.word_counts(docs), total)
+    assert seen["again", "again"] in pairs.counts
+    packed = lm_scores._packed(texts, 1, lm_scores.HotWords([], []), pairs)
+    assert sum(len(first) // 6 for _, _, _, first, _ in packed) <= total - seen["again", "again"]
+
+
 def test_languages():
     english, german = "the cat sat on the mat and the dog ran ", "die katze und der hund sind nicht im haus "
     model = language_id.CrossParser({"en": [english * 5], "de": [german * 5]})
