@@ -153,8 +153,8 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
             for page_id, url, text, digest, first_id in batch.itertuples(index=False):
                 out = out or open_file(path, "w")
                 page_id, first_id = whole(page_id), whole(first_id)
-                if first_id is not None and first_id == page_id and page_id not in responses:
-                    responses.add(page_id)
+                if first_id is not None and first_id == page_id and (page_id, digest) not in responses:
+                    responses.add((page_id, digest))
                     first_id = None
                 out.write(record(page_id, url, text.encode(), digest, first_id))
                 count += 1

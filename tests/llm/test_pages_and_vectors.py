@@ -28,6 +28,16 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(warc.write_archives(pages.limit(0))).count() == 0
 
 
+def test_every_payload_of_a_repeated_page_id_is_in_an_archive(spark):
+    """Made-up pages: both payloads of page 1 have a copy under another id."""
+    one, two = "<p>" + "first text " * 50, "<p>" + "second text " * 50
+    pages = spark.createDataFrame([(1, "u", one), (1, "u", two), (2, "u", one), (3, "u", two)],
+                                  "page_id long, url string, html string").coalesce(1)
+    found = warc.read_archives(warc.write_archives(pages)).collect()
+    assert sorted(bytes(r.payload).decode() for r in found if r.record_type == "response") == [one, two]
+    assert sorted(r.page_id for r in found if r.record_type == "revisit") == [2, 3]
+
+
 def test_damaged_archives_fail():
     whole = warc.record(1, "u", b"payload", hashlib.sha256(b"payload").hexdigest(), None)
     assert next(warc.read_records(io.BytesIO(whole)))[-1] == b"payload"
