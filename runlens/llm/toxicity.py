@@ -29,7 +29,8 @@ INPUTS = 2 + len(PREFIXES)
 MIN_DOCS = 3  # documents that must hold a word or prefix before it counts
 BATCH, MIN_EPOCHS, MIN_STEPS = 128, 6, 200
 MAX_TRAIN_DOCS = 2_000  # of each label
-MAX_TRAIN_CHARS = 12_000  # longer documents are not learnt from
+MAX_TRAIN_CHARS = 24_000_000  # of each label
+PIECES, PIECE_CHARS = 100, 10_000  # what is learnt from a text that is longer than all of them
 WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)*")
 
 
@@ -167,6 +168,7 @@ class ToxicityModel:
         docs = [WORD.findall(t.lower()) for t in texts]
         labels = np.array([label for label, d in zip(toxic, docs) if d], int)
         docs = [d for d in docs if d]
+        self.learnt = set(labels.tolist())
         self.net, self.odds = AttentiveGru(), evidence([], np.zeros(0))
         self.constant = None if 0 < labels.sum() < len(labels) else float(bool(labels.sum()))
         if self.constant is not None:
@@ -214,11 +216,21 @@ class ToxicityModel:
 
 
 def train(labelled: DataFrame) -> ToxicityModel:
-    """A model from ``doc_id, text, toxic``, fitted on at most MAX_TRAIN_DOCS documents of each label."""
+    """A model from ``doc_id, text, toxic``, fitted on a sample of each label.
+
+    It has at most MAX_TRAIN_DOCS documents and MAX_TRAIN_CHARS characters. Texts
+    count whole, but of one with over a million characters evenly spread pieces do.
+    """
+    length = F.length("text")
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), lambda i: F.substring(
+        F.col("text"), (i * length.cast("long") / PIECES).cast("int") + 1, F.lit(PIECE_CHARS)))
+    text = F.when(length <= PIECES * PIECE_CHARS, F.col("text")).otherwise(F.array_join(pieces, " "))
     by_rank = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    usable = labelled.filter(F.col("toxic").isin(0, 1) & (F.length("text") <= MAX_TRAIN_CHARS))
-    sample = usable.select("doc_id", "text", "toxic").withColumn("rank", F.row_number().over(by_rank)) \
-        .filter(F.col("rank") <= MAX_TRAIN_DOCS).orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").collect()
+    so_far = by_rank.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    usable = labelled.filter(F.col("toxic").isin(0, 1) & F.col("text").isNotNull())
+    sample = usable.select("doc_id", text.alias("text"), "toxic").withColumn("rank", F.row_number().over(by_rank)) \
+        .withColumn("chars", F.sum(F.length("text")).over(so_far)) \
+        .filter((F.col("rank") <= MAX_TRAIN_DOCS) & (F.col("chars") <= MAX_TRAIN_CHARS)).orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").collect()
     return ToxicityModel([r.text for r in sample], [r.toxic for r in sample])
 
 
@@ -226,12 +238,16 @@ def train_on(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from ``doc_id, text`` and ``doc_id, toxic``, without the held-out fifth of the ids.
 
     Labels are sampled first, so only the texts of sampled labels are read on.
+    Raises ValueError if there are labels of both kinds, but texts of one kind only.
     """
     by_rank = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))) \
         .select("doc_id", "toxic").withColumn("rank", F.row_number().over(by_rank)) \
         .filter(F.col("rank") <= 2 * MAX_TRAIN_DOCS).drop("rank")
-    return train(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    model = train(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    if len(model.learnt) == 1 and chosen.select("toxic").distinct().count() == 2:
+        raise ValueError(f"labels of both kinds exist, but only documents labelled {model.learnt} have words")
+    return model
 
 
 def toxicity(text: Column, model: ToxicityModel, docs: DataFrame) -> Column:

@@ -181,6 +181,20 @@ def test_toxicity_finds_one_bad_window_in_a_long_text():
     assert toxicity.ToxicityModel([], []).scores(["a", ""]).tolist() == [0.0, 0.0]
 
 
+def test_toxicity_is_learnt_from_long_documents(spark):
+    """Invented words; every toxic document is long."""
+    rng = np.random.default_rng(1)
+    plain = lambda n: [f"w{x}" for x in rng.integers(0, 300, n)]
+    rows = [(i, " ".join(plain(4000) + ["grumwort"] * 3 if i % 3 == 0 else plain(60)), int(i % 3 == 0))
+            for i in range(150)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs, labels = labelled.drop("toxic"), labelled.drop("text")
+    model = toxicity.train_on(docs, labels)
+    assert (model.scores([" ".join(plain(50) + ["grumwort"] * 3), " ".join(plain(50))]) >= 0.5).tolist() == [True, False]
+    with pytest.raises(ValueError):
+        toxicity.train_on(docs.filter("doc_id % 3 > 0"), labels)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (exact_dedup.copies(none), near_dedup.near_duplicates(none), mixing.mix(none),
