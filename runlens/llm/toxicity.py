@@ -234,16 +234,21 @@ def train(labelled: DataFrame) -> ToxicityModel:
     return ToxicityModel([r.text for r in sample], [r.toxic for r in sample])
 
 
+def sampled_labels(labels: DataFrame) -> DataFrame:
+    """At most twice MAX_TRAIN_DOCS of each label, none of them held out; every task passes on only its first rows."""
+    usable = labels.filter(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
+    clean, toxic = (usable.filter(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * MAX_TRAIN_DOCS)
+                    for k in (0, 1))
+    return clean.unionByName(toxic)
+
+
 def train_on(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from ``doc_id, text`` and ``doc_id, toxic``, without the held-out fifth of the ids.
 
     Labels are sampled first, so only the texts of sampled labels are read on.
     Raises ValueError if there are labels of both kinds, but texts of one kind only.
     """
-    by_rank = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))) \
-        .select("doc_id", "toxic").withColumn("rank", F.row_number().over(by_rank)) \
-        .filter(F.col("rank") <= 2 * MAX_TRAIN_DOCS).drop("rank")
+    chosen = sampled_labels(labels)
     model = train(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     if len(model.learnt) == 1 and chosen.select("toxic").distinct().count() == 2:
         raise ValueError(f"labels of both kinds exist, but only documents labelled {model.learnt} have words")

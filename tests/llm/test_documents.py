@@ -195,6 +195,14 @@ def test_toxicity_is_learnt_from_long_documents(spark):
         toxicity.train_on(docs.filter("doc_id % 3 > 0"), labels)
 
 
+def test_labels_are_sampled_without_sorting_a_whole_class(spark):
+    labels = spark.range(30_000).select(F.col("id").alias("doc_id"), (F.col("id") % 4 == 0).cast("int").alias("toxic"))
+    found = toxicity.sampled_labels(labels)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("TakeOrderedAndProject") == 2 and "Window" not in plan
+    assert {r.toxic: r["count"] for r in found.groupBy("toxic").count().collect()} == {0: 4000, 1: 4000}
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (exact_dedup.copies(none), near_dedup.near_duplicates(none), mixing.mix(none),
