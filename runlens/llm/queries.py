@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from runlens.llm import (
     bpe,
     exact_dedup,
+    exact_search,
     language_id,
     lm_scores,
     mixing,
@@ -91,3 +92,8 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that are equal up to blanks, and the one of each that stays."""
     return exact_dedup.copies(table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors of highest inner product for every 50th vector."""
+    return exact_search.best_matches(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
