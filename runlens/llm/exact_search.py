@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.llm.common import written
-from runlens.llm.vector_blocks import integer_rows, matrix, meet, packed, real_id
+from runlens.llm.vector_blocks import first_of_equals, integer_rows, matrix, meet, packed, real_id
 
 CELLS = 256
 SLICE = 128  # queries that are compared with a block at once
@@ -86,7 +86,8 @@ def best_matches(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     """
     rows = integer_rows(vectors, scale, id_col, vector_col, is_query=F.coalesce(is_query, F.lit(False)))
     queries = rows.filter("is_query")
-    cells = packed(rows.select("row", "dims", "vector"), ["dims"], _pack_cells)
+    # One more than k, since a query may be one of the equal vectors itself.
+    cells = packed(first_of_equals(rows, k + 1).select("row", "dims", "vector"), ["dims"], _pack_cells)
     near = written(meet(packed(queries.select("row", "dims", "vector"), ["dims"], _pack_queries), cells, ["dims"],
                         _scan(k), "query long, row long, lower double, upper double"), "candidates")
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.llm.common import written
-from runlens.llm.vector_blocks import integer_rows, matrix, meet, packed, real_id
+from runlens.llm.vector_blocks import first_of_equals, integer_rows, matrix, meet, packed, real_id
 
 CODE_BITS = 8  # per component, at least
 QUERY_BITS = 6  # per place of a rotated anchor
@@ -169,7 +169,8 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     labelled = vectors.filter(F.col(label_col).isNotNull())
     rows = integer_rows(labelled, scale, id_col, vector_col, label=F.col(label_col).cast("long"),
                         is_anchor=F.coalesce(is_anchor, F.lit(False)))
-    anchors, rows = rows.filter("is_anchor").drop("is_anchor"), rows.drop("is_anchor")
+    anchors = rows.filter("is_anchor").drop("is_anchor")
+    rows = written(first_of_equals(rows.drop("is_anchor"), max(positives + 1, negatives), "label"), "distinct-vectors")
     same = ["dims", "label"]
     found = meet(packed(anchors, same, _asking), packed(rows, same, _coded), same, _positives(positives),
                  "anchor long, row long, id long, score long")

@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.llm.common import written
@@ -43,6 +43,15 @@ def integer_rows(vectors: DataFrame, scale: int, id_col: str, vector_col: str, *
         *(value.alias(name) for name, value in extra.items())), "integer-vectors")
 
 
+def first_of_equals(rows: DataFrame, count: int, *also: str) -> DataFrame:
+    """The first ``count`` rows by id of each vector (and equal columns ``also``).
+
+    Equal vectors tie everywhere, so no later one is among any best ``count``.
+    """
+    order = Window.partitionBy("vector", *also).orderBy("id", "row")
+    return rows.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= count).drop("nth")
+
+
 def real_id(name: str) -> Column:
     """The id as it was given, null included."""
     return F.nullif(F.col(name), F.lit(NO_ID))
@@ -52,15 +61,11 @@ def matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, np.int64) for v in vectors])
 
 
-def block_counts(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """How many blocks the rows of each key need, as column ``name``."""
-    return rows.groupBy(*keys).agg(F.ceil(
-        F.count("*") * F.greatest(F.first("dims"), F.lit(1)) / BLOCK_VALUES).cast("int").alias(name))
-
-
 def packed(rows: DataFrame, keys: list[str], pack: Callable[[pd.DataFrame], dict[str, np.ndarray]]) -> DataFrame:
     """One row per block: the keys, ``block`` and, in ``arrays``, what ``pack`` makes of the block's rows."""
-    sizes = block_counts(rows, keys, "blocks")
+    sizes = written(rows.groupBy(*keys).agg(F.ceil(
+        F.count("*") * F.greatest(F.first("dims"), F.lit(1)) / BLOCK_VALUES).cast("int").alias("blocks")), "sizes")
+    tasks = sizes.agg(F.least(F.sum("blocks"), F.lit(MOST_TASKS))).first()[0] or 1
     placed = rows.join(sizes, keys).withColumn("block", F.pmod(F.xxhash64("row"), "blocks").cast("int")).drop("blocks")
 
     def one(group: pd.DataFrame) -> pd.DataFrame:
@@ -69,6 +74,7 @@ def packed(rows: DataFrame, keys: list[str], pack: Callable[[pd.DataFrame], dict
 
     types = ", ".join(f"{k} {rows.schema[k].dataType.simpleString()}" for k in keys)
     schema = f"{types}, block int, arrays map<string, struct<type: string, shape: array<int>, data: binary>>"
+    placed = placed.repartition(int(tasks), *keys, "block")
     return written(placed.groupBy(*keys, "block").applyInPandas(one, schema), "blocks")
 
 

@@ -112,3 +112,13 @@ def test_whitening_equals_a_plain_decomposition(spark):
     assert sorted(int(d) for d in found[found["component"] == 1]["deviation"]) == deviation
     assert whitening.whiten(table.limit(0)).count() == 0
     assert whitening.whiten(table.filter("vec_id = 100")).count() == 0
+
+
+def test_many_equal_vectors_leave_few_candidates(spark):
+    """Made-up vectors, nearly all equal: the best are the smallest ids."""
+    table = spark.createDataFrame([(i, [1.0, 0.5] if i % 10 else [0.5, 1.0], 0) for i in range(600)],
+                                  "vec_id long, embedding array<double>, label int")
+    found = exact_search.best_matches(table, table.vec_id == 11, k=3).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3]
+    rows = vector_blocks.integer_rows(table, 256, "vec_id", "embedding")
+    assert vector_blocks.first_of_equals(rows, 4).count() == 8
