@@ -39,6 +39,15 @@ def numbered(df: DataFrame) -> DataFrame:
     return written(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
+def file_rows(scan: DataFrame) -> DataFrame:
+    """The rows of files, as read, with a key of their own in the column ROW; nothing is written.
+
+    The key is made of a row's file and its place there, so every later reading finds the same one.
+    """
+    place = F.lpad(F.hex("_metadata.row_index"), 16, "0")
+    return scan.select("*", F.unhex(F.concat(F.md5(F.col("_metadata.file_path").cast("binary")), place)).alias(ROW))
+
+
 def text_slices(texts: pd.Series, max_chars: int = 4_000_000) -> Iterator[pd.Series]:
     """Consecutive runs of a batch with at most ``max_chars`` characters, or one longer text."""
     ends = texts.str.len().cumsum().to_numpy()

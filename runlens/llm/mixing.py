@@ -87,8 +87,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: floa
     last open document of a source do the two differ by part of a text. Null
     sources form a source of their own, documents without words are never taken,
     repeated ids stay separate rows, and other columns are ignored. Reruns over
-    the same rows give the same mix. ``row_col`` names a column of distinct
-    numbers, which the result then has as ``row``.
+    the same rows give the same mix. ``row_col`` names a column that tells
+    rows apart, which the result then has as ``row``.
     """
     own = {"text_hash": F.xxhash64(text_col), "row": F.col(row_col)} if row_col else {}
     size = F.coalesce(F.regexp_count(text_col, F.lit(WORDS)), F.lit(0)).cast("long")
@@ -99,10 +99,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: floa
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     leaves = F.ceil(F.col("source_rows") / LEAF_ROWS)
     rows = sizes.join(F.broadcast(targets) if targets.count() < 100_000 else targets, same(targets)).select(
-        "doc_id", "size", sizes["source"], F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), leaves).alias("leaf"),
+        "doc_id", "size", sizes["source"], F.pmod(F.xxhash64("doc_id", "size", F.lit(seed), *(["text_hash"] if row_col else [])), leaves).alias("leaf"),
         F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("share"), *own)
     schema = ROWS.format(id=sizes.schema["doc_id"].dataType.simpleString(),
-                         source=sizes.schema["source"].dataType.simpleString()) + "".join(f", {x} long" for x in own)
+                         source=sizes.schema["source"].dataType.simpleString()) + "".join(
+        f", {x} {sizes.schema[x].dataType.simpleString()}" for x in own)
 
     is_open: Column = (F.col("share") > 0) & (F.col("share") < 1)
     node = written(rows.groupBy("source", "leaf").applyInPandas(lambda x: settle(x, seed), schema), "mix")
@@ -120,10 +121,13 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: floa
         *(["row"] if row_col else []))
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents of the mix with all their columns, each row as often as the mix takes it."""
-    times, rows = "__times", numbered(docs)
-    taken = mix(rows, id_col=id_col, row_col=ROW, **options).filter("copies > 0").select(
-        F.col("row").alias(ROW), F.col("copies").alias(times))
-    return rows.join(taken, ROW).withColumn(
-        times, F.explode(F.sequence(F.lit(1), F.col(times).cast("int")))).drop(times, ROW)
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", row_col: str | None = None, **options) -> DataFrame:
+    """The documents of the mix with all their columns, each row as often as the mix takes it.
+
+    ``row_col`` names a column that tells rows apart; without one, all rows are written once more.
+    """
+    rows, key, times = *((docs, row_col) if row_col else (numbered(docs), ROW)), "__times"
+    taken = mix(rows, id_col=id_col, row_col=key, **options).filter("copies > 0").select(
+        F.col("row").alias(key), F.col("copies").alias(times))
+    return rows.join(taken, key).withColumn(
+        times, F.explode(F.sequence(F.lit(1), F.col(times).cast("int")))).select(docs.columns)

@@ -255,15 +255,17 @@ def _strays(families: DataFrame, joined: DataFrame, sets: DataFrame, percent: in
                    "stray-links")
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", row_col: str | None = None, **options) -> DataFrame:
     """One document of each group of near-duplicates, with all its columns.
 
     It is the one with the smallest id, null last. Every row is judged by its own
     text, also where ids are null or repeat. Documents without words are kept.
+    ``row_col`` names a column that tells rows apart; without one, all rows are
+    written once more.
     """
-    rows = numbered(docs)
-    place = F.struct(F.col(id_col).isNull(), F.col(id_col), F.col(ROW))
-    groups = near_duplicates(rows, id_col=ROW, **options).select(F.col("doc_id").alias(ROW), "component_id")
-    groups = written(groups.join(rows.select(ROW, place.alias("place")), ROW), "groups")
-    first = groups.groupBy("component_id").agg(F.min("place").alias("place")).select(F.col("place")[ROW].alias(ROW))
-    return rows.join(groups.join(first, ROW, "left_anti").select(ROW), ROW, "left_anti").drop(ROW)
+    rows, key = (docs, row_col) if row_col else (numbered(docs), ROW)
+    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col(key).alias("row"))
+    groups = near_duplicates(rows, id_col=key, **options).select(F.col("doc_id").alias(key), "component_id")
+    groups = written(groups.join(rows.select(key, place.alias("place")), key), "groups")
+    first = groups.groupBy("component_id").agg(F.min("place").alias("place")).select(F.col("place.row").alias(key))
+    return rows.join(groups.join(first, key, "left_anti").select(key), key, "left_anti").select(docs.columns)

@@ -1,18 +1,19 @@
 """Toxicity of whole documents from a small recurrent network over overlapping windows.
 
-Every word carries two kinds of input: how much more often toxic documents hold
-the word itself, and the same for the characters it starts with, so unseen
-forms of a known stem count too. A bidirectional gated recurrent network reads a
-window of words, attention pools its states, and the most toxic window decides
-the document. Training is plain numpy on a bounded sample of labelled documents;
-since labels belong to documents, each round trains on the window that the
-network so far finds most toxic.
+A text is read in units: words, and overlapping pieces of words that are very
+long, such as whole sentences of a language that is written without spaces.
+Every unit carries two kinds of input: how much more often toxic documents hold
+the unit itself, and the same for the strongest of its character sequences at
+any place. A bidirectional gated recurrent network reads a window of units,
+attention pools its states, and the most toxic window decides the document.
+Training is plain numpy on a bounded sample of labelled documents; since labels
+belong to documents, each round trains on the window that the network so far
+finds most toxic.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +25,12 @@ from runlens.llm.common import held_out, text_slices
 
 WINDOW, STRIDE = 32, 24
 HIDDEN = 8
-PREFIXES = (3, 4, 5, 6)
-INPUTS = 2 + len(PREFIXES)
-MIN_DOCS = 3  # documents that must hold a word or prefix before it counts
+GRAMS = (2, 4, 5, 6)  # lengths of the character sequences; the mark of a word's start counts as a character
+INPUTS = 2 + len(GRAMS)
+MIN_DOCS = 3  # documents that must hold a unit or character sequence before it counts
+LONGEST, PIECE, STEP = 24, 9, 4  # longer words are read in pieces, which hold every sequence of up to 6 characters
+REMEMBERED = 200_000  # units whose inputs a worker keeps
+PAIRS = 1_000_000  # of documents and character sequences that are counted at once
 BATCH, MIN_EPOCHS, MIN_STEPS = 128, 6, 200
 MAX_TRAIN_DOCS = 2_000  # of each label
 MAX_TRAIN_CHARS = 24_000_000  # of each label
@@ -34,28 +38,65 @@ PIECES, PIECE_CHARS = 100, 10_000  # what is learnt from a text that is longer t
 WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)*")
 
 
-# Log odds that a document is toxic, by length of a prefix (0: the whole word) and the characters.
+# Log odds that a document is toxic, by length of a character sequence (0: the whole unit) and the characters.
 Evidence = dict[int, dict[str, float]]
 
 
-def evidence(docs: list[list[str]], toxic: np.ndarray) -> Evidence:
-    """What words and prefixes tell about the documents that hold them."""
-    n0, n1 = int((toxic == 0).sum()) + 1, int((toxic == 1).sum()) + 1
-    found: Evidence = {}
-    for k in (0, *PREFIXES):
-        seen = [Counter(), Counter()]
-        for words, label in zip(docs, toxic):
-            seen[int(label)].update({w[:k] for w in words if len(w) >= k} if k else set(words))
-        odds = {x: float(np.log((seen[1][x] + 0.5) / n1) - np.log((seen[0][x] + 0.5) / n0))
-                for x in seen[0] | seen[1] if seen[0][x] + seen[1][x] >= MIN_DOCS}
-        found[k] = {x: value for x, value in odds.items() if abs(value) > 0.5}
+def units(text: str) -> list[str]:
+    """The words of a text in lower case, each with a mark of its start, and long words in overlapping pieces."""
+    found = []
+    for word in WORD.findall(text.lower()):
+        if len(word) <= LONGEST:
+            found.append("<" + word)
+        else:
+            found += [word[i:i + PIECE] for i in range(0, len(word) - PIECE + STEP, STEP)]
     return found
 
 
-def word_inputs(words: list[str], odds: Evidence) -> np.ndarray:
-    """Inputs of each word: halved log odds, and a constant."""
-    columns = [[own.get(w[:k] if k else w, 0.0) for w in words] for k, own in odds.items()]
-    return np.array([*columns, [2.0] * len(words)], np.float32).T / 2
+def sequences(unit: str, length: int) -> list[str]:
+    """All character sequences of a length in a unit, or the unit itself for length 0."""
+    return [unit[i:i + length] for i in range(len(unit) - length + 1)] if length else [unit]
+
+
+def evidence(distinct: list[str], doc: np.ndarray, code: np.ndarray, toxic: np.ndarray,
+             fold: np.ndarray) -> list[Evidence]:
+    """What units and sequences tell about the documents that hold them: learnt from fold 0, from fold 1, from both.
+
+    ``doc`` and ``code`` are the distinct pairs of a document and a place in ``distinct``, in order of the documents.
+    """
+    found: list[Evidence] = [{}, {}, {}]
+    group = 2 * fold + toxic
+    size = np.bincount(group, minlength=4).reshape(2, 2)
+    for k in (0, *GRAMS):
+        index: dict[str, int] = {}
+        held = [[index.setdefault(x, len(index)) for x in sequences(unit, k)] for unit in distinct]
+        width = np.array([len(x) for x in held], int)
+        flat, start = np.array([i for x in held for i in x], int), np.cumsum(width) - width
+        seen = np.zeros(4 * len(index), int)
+        ends = np.cumsum(width[code])
+        first = 0
+        while first < len(code):
+            last = np.searchsorted(ends, (ends[first - 1] if first else 0) + PAIRS, side="right")
+            last = min(len(code), max(first + 1, np.searchsorted(doc, doc[min(last, len(doc) - 1)], side="right")))
+            each = width[code[first:last]]
+            at = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+            item = flat[np.repeat(start[code[first:last]], each) + at]
+            pairs = np.unique(np.repeat(doc[first:last], each) * len(index) + item)
+            seen += np.bincount(group[pairs // len(index)] * len(index) + pairs % len(index), minlength=len(seen))
+            first = last
+        seen = seen.reshape(2, 2, len(index))
+        names = list(index)
+        for own, (clean, bad), (n0, n1) in zip(found, (*seen, seen.sum(axis=0)), (*size, size.sum(axis=0))):
+            odds = np.log((bad + 0.5) / (n1 + 1)) - np.log((clean + 0.5) / (n0 + 1))
+            own[k] = {names[i]: float(odds[i]) for i in np.flatnonzero((np.abs(odds) > 0.5) & (clean + bad >= MIN_DOCS))}
+    return found
+
+
+def unit_inputs(distinct: list[str], odds: Evidence) -> np.ndarray:
+    """Inputs of each unit: halved log odds, of its strongest sequence for each length, and a constant."""
+    columns = [[max([own.get(x, 0.0) for x in sequences(unit, k)], default=0.0) for unit in distinct]
+               for k, own in odds.items()]
+    return np.array([*columns, [2.0] * len(distinct)], np.float32).T / 2
 
 
 def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,22 +203,24 @@ class AttentiveGru:
 
 
 class ToxicityModel:
-    """Word evidence and the network that reads it."""
+    """Evidence of units and character sequences, and the network that reads it."""
 
     def __init__(self, texts: list[str], toxic: list[int], rounds: int = 4):
-        docs = [WORD.findall(t.lower()) for t in texts]
+        docs = [units(t) for t in texts]
         labels = np.array([label for label, d in zip(toxic, docs) if d], int)
         docs = [d for d in docs if d]
         self.learnt = set(labels.tolist())
-        self.net, self.odds = AttentiveGru(), evidence([], np.zeros(0))
+        self.net, self.odds, self.known = AttentiveGru(), {}, {}
         self.constant = None if 0 < labels.sum() < len(labels) else float(bool(labels.sum()))
         if self.constant is not None:
             return
         half = np.arange(len(docs)) % 2
+        code, distinct = pd.factorize(np.array([u for d in docs for u in d], dtype=object))
+        distinct, own = list(distinct), np.repeat(np.arange(len(docs)), [len(d) for d in docs])
+        pairs = np.unique(own * len(distinct) + code)
+        *halves, self.odds = evidence(distinct, pairs // len(distinct), pairs % len(distinct), labels, half)
         # Each half is read with the evidence of the other, as unseen documents will be.
-        odds = [evidence([d for d, h in zip(docs, half) if h != k], labels[half != k]) for k in (0, 1)]
-        code, distinct = pd.factorize(np.array([w for d in docs for w in d], dtype=object))
-        table = np.concatenate([*(word_inputs(list(distinct), own) for own in odds), np.zeros((1, INPUTS), np.float32)])
+        table = np.concatenate([*(unit_inputs(distinct, halves[1 - k]) for k in (0, 1)), np.zeros((1, INPUTS), np.float32)])
         lengths = np.array([len(d) for d in docs])
         code += np.repeat(half, lengths) * len(distinct)
         owner, at = windows(lengths)
@@ -189,7 +232,6 @@ class ToxicityModel:
             top = order[np.diff(owner[order], prepend=-1) != 0]
             self.net.fit(table[at[top].T], at[top].T >= 0, labels[owner[top]].astype(np.float32), seed=k)
             score = self._window_scores(table, at)
-        self.odds = evidence(docs, labels)
 
     def _window_scores(self, table: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Output of windows over the rows of ``table``, whose last row (-1) is padding."""
@@ -199,16 +241,24 @@ class ToxicityModel:
             out.append(self.net.logits({way: rows[part] for way, rows in x.items()}, part >= 0))
         return np.concatenate(out)
 
+    def _inputs(self, distinct: list[str]) -> np.ndarray:
+        """Inputs of each unit; those of earlier texts are remembered."""
+        new = [u for u in distinct if u not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, new = {}, distinct
+        self.known |= zip(new, unit_inputs(new, self.odds))
+        return np.stack([self.known[u] for u in distinct])
+
     def scores(self, texts: list[str]) -> np.ndarray:
         """Probability that each text is toxic; 0 for a text without words."""
-        docs = [WORD.findall(t.lower()) for t in texts]
+        docs = [units(t) for t in texts]
         lengths = np.array([len(d) for d in docs])
         if self.constant is not None:
             return np.where(lengths > 0, self.constant, 0.0)
         found = np.zeros(len(texts))
         if lengths.sum():
             code, distinct = pd.factorize(np.array([w for d in docs for w in d], dtype=object))
-            table = np.concatenate([word_inputs(list(distinct), self.odds), np.zeros((1, INPUTS), np.float32)])
+            table = np.concatenate([self._inputs(list(distinct)), np.zeros((1, INPUTS), np.float32)])
             owner, at = windows(lengths)
             at = np.where(at < 0, -1, code[at])
             np.maximum.at(found, owner, _sigmoid(self._window_scores(table, at).astype(float)))

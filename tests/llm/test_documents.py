@@ -213,3 +213,53 @@ def test_empty_tables(docs):
 
 def test_labels_of_texts_without_words_teach_nothing():
     assert toxicity.ToxicityModel(["", " \n", "..."], [0, 1, 1]).scores(["some words", ""]).tolist() == [0.0, 0.0]
+
+
+def test_token_counts_of_texts_with_control_characters(spark):
+    """Made-up texts; a NUL must change neither its own count nor that of its neighbours."""
+    texts = ["the\0house of cards\0 x", "the\0aaaaaaaaaaaaqqqqzzzz", "the", "the end", "\0", " ", "a" * 50 + " b\x01c\n\t d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    whole = sentencepiece.SentencePieceProcessor(model_file=PIECE_FILE)
+    found = {r.doc_id: r.n_tokens for r in token_counts.count_documents(docs, PIECE_FILE).collect()}
+    assert found == {i: len(whole.encode(t)) for i, t in enumerate(texts)}
+
+
+def test_copies_go_by_row_where_ids_are_null_or_repeat(spark):
+    """Made-up texts: one of three copies stays, the longest, whatever other texts share their ids."""
+    rows = [(5, "same text"), (None, "same  text"), (7, "same text"), (None, "another"), (7, "a third"), (9, "b c"), (9, "b  c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    stay = sorted(r.text for r in exact_dedup.drop_copies(docs).collect())
+    assert stay == ["a third", "another", "b  c", "same  text"]
+
+
+def test_toxicity_reads_text_without_spaces():
+    """Invented sentences without spaces; those that hold one sequence of three characters are toxic."""
+    rng = np.random.default_rng(4)
+    letters = [chr(0x4E00 + i) for i in range(300)]
+    plain = lambda n: "".join(rng.choice(letters, n))
+    make = lambda toxic: plain(int(rng.integers(20, 60))) + "龍龜龠" * toxic + plain(int(rng.integers(20, 60)))
+    model = toxicity.ToxicityModel([make(i % 3 == 0) for i in range(600)], [int(i % 3 == 0) for i in range(600)])
+    found = model.scores([make(i % 2) for i in range(200)]) >= 0.5
+    assert found[1::2].mean() > 0.95 and found[::2].mean() < 0.05
+
+
+def test_gradients_equal_finite_differences():
+    rng = np.random.default_rng(7)
+    net = toxicity.AttentiveGru()
+    net.weights = {k: v.astype(float) for k, v in net.weights.items()}
+    x, toxic = rng.standard_normal((6, 4, toxicity.INPUTS)), np.array([0, 1, 1, 0])
+    mask = np.arange(6)[:, None] < np.array([6, 3, 1, 5])
+
+    def loss():
+        z = net.logits(net.project(x), mask)
+        return np.mean(np.log1p(np.exp(-np.where(toxic == 1, z, -z))))
+
+    for name, grad in net.gradients(x, mask, toxic).items():
+        weight = net.weights[name].reshape(-1)
+        for i in rng.integers(len(weight), size=4):
+            old, diff = weight[i], []
+            for step in (1e-3, -1e-3):
+                weight[i] = old + step
+                diff.append(loss())
+            weight[i] = old
+            assert abs((diff[0] - diff[1]) / 2e-3 - np.asarray(grad).reshape(-1)[i]) < 1e-4
