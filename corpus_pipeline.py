@@ -1,8 +1,9 @@
 """From raw documents to the token ids of a training mix.
 
-Every stage is a function of ``(spark, docs, tables_dir)``; what it returns is
-written as Parquet and read again as the documents of the next. All stages but
-the last keep the columns of ``documents``.
+Every stage is a function of ``(spark, docs, tables_dir)``, where ``docs`` is read
+from Parquet; what it returns is written as Parquet and read again as the
+documents of the next. Rows are known by their place in these files, so ids may
+be null or repeat. All stages but the last keep the columns of ``documents``.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.llm import bpe, exact_dedup, mixing, near_dedup, toxicity
-from runlens.llm.common import written
+from runlens.llm.common import ROW, file_rows, written
 from runlens.llm.queries import table, tokenizer_file
 
 
@@ -22,17 +23,17 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def remove_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one of the documents that are equal up to blanks."""
-    return exact_dedup.drop_copies(docs)
+    return exact_dedup.drop_copies(file_rows(docs), row_col=ROW).drop(ROW)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one of the documents that share at least 80% of their five-word shingles."""
-    return near_dedup.drop_near_duplicates(docs)
+    return near_dedup.drop_near_duplicates(file_rows(docs), row_col=ROW).drop(ROW)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target sizes."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(file_rows(docs), row_col=ROW).drop(ROW)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
