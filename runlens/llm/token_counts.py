@@ -2,26 +2,28 @@
 
 SentencePiece BPE never merges across the start of a run of spaces, so a text is
 a list of independent pre-tokens: spaces and the characters up to the next
-space. Every distinct pre-token of the corpus is encoded once. Its number of
-pieces is joined to the pre-token frequencies of the documents, and the products
-are summed per document. The most frequent short pre-tokens, which make up
-nearly all text, are joined by broadcast; only the rest is shuffled.
+space. Each batch of documents becomes a table of pre-token frequencies per
+document; every distinct pre-token is encoded once, its number of pieces is
+joined to the frequencies, and the products are summed per document. Nothing is
+shuffled, and no document's ids ever exist.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.common import text_slices, written
+from runlens.llm.common import text_slices
 
+PRE_TOKENS = re.compile(r" +[^ ]*")
 SPACE_MARK = "▁"
-FREQUENT, FREQUENT_CHARS = 100_000, 40  # how many pre-tokens are broadcast, and how long they may be
 
 
 @lru_cache(maxsize=4)
@@ -34,22 +36,30 @@ def _processor(path: str) -> sentencepiece.SentencePieceProcessor:
     return pieces
 
 
-def pre_tokens(text: Column) -> Column:
-    """The pre-tokens of a text, each with its leading spaces; none for an empty text."""
-    whole = F.concat(F.lit(" "), F.replace(text, F.lit(SPACE_MARK), F.lit(" ")))
-    return F.when(text != "", F.regexp_extract_all(whole, F.lit(" +[^ ]*"), F.lit(0))).otherwise(F.array())
+def piece_counts(pre_tokens: list[str], path: str) -> np.ndarray:
+    """Pieces of each pre-token; the model itself puts the first space back."""
+    encoded = _processor(path).encode([t[1:] for t in pre_tokens], num_threads=1)
+    return np.fromiter((len(ids) or 1 for ids in encoded), np.int64, len(pre_tokens))
 
 
-def piece_counts(distinct: DataFrame, path: str) -> DataFrame:
-    """``pre_token, pieces`` of every distinct pre-token; the model itself puts the first space back."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for part in text_slices(batch["pre_token"]):
-                encoded = _processor(path).encode([t[1:] for t in part], num_threads=1)
-                yield pd.DataFrame({"pre_token": part.to_numpy(), "pieces": [len(ids) or 1 for ids in encoded],
-                                    "n": batch["n"].loc[part.index].to_numpy()})
+def count_texts(texts: pd.Series, path: str) -> np.ndarray:
+    """Tokens of each text."""
+    found = [PRE_TOKENS.findall(f" {t}".replace(SPACE_MARK, " ")) if t else [] for t in texts]
+    doc = np.repeat(np.arange(len(found)), [len(x) for x in found])
+    if not len(doc):
+        return np.zeros(len(found), np.int64)
+    index: dict[str, int] = {}
+    code = np.fromiter((index.setdefault(t, len(index)) for x in found for t in x), np.int64, len(doc))
+    return np.bincount(doc, weights=piece_counts(list(index), path)[code], minlength=len(found)).astype(np.int64)
 
-    return written(distinct.mapInPandas(count, "pre_token string, pieces long, n long"), "pieces")
+
+def token_count(text: Column, path: str) -> Column:
+    """Number of tokens that the SentencePiece BPE model at ``path`` gives a text."""
+    @F.pandas_udf("long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series(np.concatenate([count_texts(x, path) for x in text_slices(texts)] or [np.zeros(0, int)]))
+    return count(text)
 
 
 def count_documents(docs: DataFrame, path: str, limit: int = 4096,
@@ -60,22 +70,6 @@ def count_documents(docs: DataFrame, path: str, limit: int = 4096,
     not counted. Repeated ids stay separate rows, and other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    distinct = docs.select(F.explode(pre_tokens(text)).alias("pre_token")).groupBy("pre_token").agg(
-        F.count("*").alias("n"))
-    pieces = piece_counts(distinct, path)
-    frequent = pieces.filter(F.length("pre_token") <= FREQUENT_CHARS).orderBy(F.desc("n"), "pre_token").limit(FREQUENT)
-
-    found = docs.select(F.col(id_col).alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"),
-                        F.monotonically_increasing_id().alias("row"), pre_tokens(text).alias("found"))
-    found = found.select("doc_id", "n_bytes", "row", F.explode_outer("found").alias("pre_token"))
-    known = found.join(F.broadcast(frequent.select("pre_token", "pieces")), "pre_token", "left")
-    rare = F.when(F.col("pieces").isNull(), F.col("pre_token"))
-    per_doc = written(known.groupBy("row").agg(
-        F.first("doc_id").alias("doc_id"), F.first("n_bytes").alias("n_bytes"),
-        F.coalesce(F.sum("pieces"), F.lit(0)).alias("n_tokens"), F.collect_list(rare).alias("rare")), "known-tokens")
-    left = per_doc.select("row", F.explode("rare").alias("pre_token")).groupBy("row", "pre_token").agg(
-        F.count("*").alias("times"))
-    more = left.join(pieces, "pre_token").groupBy("row").agg(F.sum(F.col("times") * F.col("pieces")).alias("more"))
-    total = F.col("n_tokens") + F.coalesce("more", F.lit(0))
-    return per_doc.join(more, "row", "left").select("doc_id", "n_bytes", total.alias("n_tokens"),
-                                                    (total > limit).alias("over_limit"))
+    counted = docs.select(F.col(id_col).alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"),
+                          token_count(text, path).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
