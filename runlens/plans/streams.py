@@ -1,8 +1,8 @@
 """Streaming jobs over recorded history: the feed is replayed in arrival order.
 
-Each job replays a history table into a feed folder (see
-``runlens.streaming.replay``), runs its stream over the feed until caught up,
-and returns what the stream's sink holds. Pointing the same stream functions
+Each job replays a history table into a feed folder slice by slice (see
+``runlens.streaming.replay``), lets its stream catch up after each, and returns
+what the stream's sink holds. Pointing the same stream functions
 at a live feed folder gives the live job; ``out_dir`` keeps the checkpoint,
 so running again resumes where the last run stopped.
 """
@@ -13,6 +13,7 @@ import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runlens.functions.time import DEFAULT_AS_OF
 from runlens.operators import graphs
@@ -21,13 +22,13 @@ from runlens.plans.rules import record_fires
 from runlens.plans.workspace import fresh_workspace
 from runlens.sources.ledger import read_ledger
 from runlens.sources.tables import SCHEMAS, Tables
-from runlens.streaming.dedup import dedup_feed
+from runlens.streaming.dedup import DELAY, dedup_feed
 from runlens.streaming.feeds import read_feed
 from runlens.streaming.liveness import ALERT_SCHEMA, SIGN_SCHEMA, ArrivalGate
 from runlens.streaming.liveness import alerts as liveness_alerts
 from runlens.streaming.notify import route_stream
 from runlens.streaming.rates import EventRates
-from runlens.streaming.replay import replay_as_feed
+from runlens.streaming.replay import end_feed, replay_as_feed
 from runlens.streaming.runner import run_available
 from runlens.streaming.triggers import match_stream
 
@@ -36,43 +37,47 @@ EVENT_COLUMNS = ["execution_run_id", "seq", "unified_job_id", "event_type", "ts"
 MATCH_COLUMNS = ["trigger_id", "source_job_id", "launch_name", "target_kind", "target_id"]
 
 
-def replay_table(spark: SparkSession, tables_dir: str, table: str, arrival: str, out: str,
-                 slices: int) -> str:
-    """Replay one history table into ``out``/feed in ``arrival`` order; returns the feed folder."""
-    feed = f"{out}/feed"
-    replay_as_feed(Tables(spark, tables_dir).__getattr__(table), arrival, feed, slices,
-                   f"{out}/staging")
-    return feed
+def feed_of(spark: SparkSession, table: str, out: str) -> DataFrame:
+    """The stream of a history table that is replayed into ``out``/feed."""
+    return read_feed(spark, f"{out}/feed", SCHEMAS[table])
 
 
 def stream_dedup_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         slices: int = 4) -> DataFrame:
     """Each run event once, from the at-least-once feed read as a stream.
 
-    The earliest arrival of each (run, seq) lands in a keyed ledger; later
-    copies, however late, find their key taken.
+    The earliest arrival of each (run, seq) lands in a keyed ledger; copies
+    that come soon after meet in the stream's state, later ones find their key taken.
     """
     out = out_dir or fresh_workspace(spark, "stream_dedup_events")
-    feed = replay_table(spark, tables_dir, "job_events", "received_at", out, slices)
-    ledger = f"{out}/events"
-    run_available(dedup_feed(read_feed(spark, feed, SCHEMAS["job_events"]), ledger),
-                  f"{out}/checkpoint")
-    return read_ledger(spark, ledger).select(*EVENT_COLUMNS)
+    events, ledger = Tables(spark, tables_dir).job_events, f"{out}/events"
+
+    def catch_up() -> None:
+        run_available(dedup_feed(feed_of(spark, "job_events", out), ledger), f"{out}/checkpoint")
+
+    replay_as_feed(events, "received_at", f"{out}/feed", slices, catch_up)
+    last = events.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
+    end_feed(spark, SCHEMAS["job_events"], "received_at", last + 3 * int(DELAY.total_seconds()) * 1_000_000,
+             f"{out}/feed", catch_up)
+    found = read_ledger(spark, ledger)
+    return spark.createDataFrame([], SCHEMAS["job_events"]).select(*EVENT_COLUMNS) if found is None \
+        else found.select(*EVENT_COLUMNS)
 
 
 def stream_trigger_matches(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            slices: int = 4) -> DataFrame:
     """Trigger matches of jobs read as a stream, each (trigger, job) pair recorded once."""
     out = out_dir or fresh_workspace(spark, "stream_trigger_matches")
-    feed = replay_table(spark, tables_dir, "unified_jobs", "created_at", out, slices)
-    triggers = Tables(spark, tables_dir).event_triggers
+    t = Tables(spark, tables_dir)
     fires, requests = f"{out}/fires", f"{out}/launch_requests"
 
     def record(matches: DataFrame, batch_id: str) -> DataFrame:
         return record_fires(matches, fires, requests, batch_id=batch_id)
 
-    run_available(match_stream(read_feed(spark, feed, SCHEMAS["unified_jobs"]), triggers, record),
-                  f"{out}/checkpoint")
+    def catch_up() -> None:
+        run_available(match_stream(feed_of(spark, "unified_jobs", out), t.event_triggers, record), f"{out}/checkpoint")
+
+    replay_as_feed(t.unified_jobs, "created_at", f"{out}/feed", slices, catch_up)
     return read_ledger(spark, fires).select(*MATCH_COLUMNS)
 
 
@@ -85,9 +90,9 @@ def stream_event_rates(spark: SparkSession, tables_dir: str, out_dir: str | None
     and the windows still open at the end of the feed are flushed.
     """
     out = out_dir or fresh_workspace(spark, "stream_event_rates")
-    feed = replay_table(spark, tables_dir, "job_events", "received_at", out, slices)
     rates = EventRates(f"{out}/rates")
-    run_available(rates.writer(read_feed(spark, feed, SCHEMAS["job_events"])), f"{out}/checkpoint")
+    replay_as_feed(Tables(spark, tables_dir).job_events, "received_at", f"{out}/feed", slices,
+                   lambda: run_available(rates.writer(feed_of(spark, "job_events", out)), f"{out}/checkpoint"))
     rates.flush_open_windows(spark)
     return rates.windows(spark)
 
@@ -108,7 +113,7 @@ FROM k GROUP BY 1, 2
 
 
 def stream_run_liveness(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        slices: int = 4) -> DataFrame:
+                        slices: int = 2) -> DataFrame:
     """Stale, revived and lost alerts per run from the event feed read as a stream.
 
     The feed is replayed in arrival order; a first stream drops rows that are
@@ -117,14 +122,20 @@ def stream_run_liveness(spark: SparkSession, tables_dir: str, out_dir: str | Non
     feed the alerts due up to the final watermark are out.
     """
     out = out_dir or fresh_workspace(spark, "stream_run_liveness")
-    feed = replay_table(spark, tables_dir, "job_events", "received_at", out, slices)
-    gate = ArrivalGate(f"{out}/gate", Tables(spark, tables_dir).execution_runs)
-    run_available(gate.writer(read_feed(spark, feed, SCHEMAS["job_events"])), f"{out}/checkpoint-gate")
+    t = Tables(spark, tables_dir)
+    gate = ArrivalGate(f"{out}/gate", t.execution_runs)
+
+    def catch_up() -> None:
+        run_available(gate.writer(feed_of(spark, "job_events", out)), f"{out}/checkpoint-gate")
+        alert()
+
+    def alert() -> None:
+        found = liveness_alerts(read_feed(spark, gate.signs_dir, SIGN_SCHEMA))
+        run_available(found.writeStream.format("parquet").option("path", f"{out}/alerts"), f"{out}/checkpoint-alerts")
+
+    replay_as_feed(t.job_events, "received_at", f"{out}/feed", slices, catch_up)
     gate.close_feed(spark)
-    # Two epochs per alert batch: fewer calls per run, pending signs still bounded.
-    found = liveness_alerts(read_feed(spark, gate.signs_dir, SIGN_SCHEMA, files_per_batch=2))
-    run_available(found.writeStream.format("parquet").option("path", f"{out}/alerts"),
-                  f"{out}/checkpoint-alerts")
+    alert()
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/alerts")
 
 

@@ -90,3 +90,14 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str],
     if written is None:
         return spark.createDataFrame([], rows.schema)
     return written.filter(F.col(BATCH_COLUMN) == batch).select(*rows.columns)
+
+
+def replace_batch(rows: DataFrame, path: str, batch_id: str, partition_by: str) -> None:
+    """Write ``rows`` as one batch of a ledger, without comparing keys.
+
+    For rows whose keys are known to be new. Writing a batch again replaces it,
+    so a repeated stream epoch leaves one copy.
+    """
+    (rows.withColumn(BATCH_COLUMN, F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_by, BATCH_COLUMN).parquet(path))

@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def read_feed(spark: SparkSession, feed_dir: str, schema: str | StructType,
-              files_per_batch: int = 1) -> DataFrame:
+def read_feed(spark: SparkSession, feed_dir: str, schema: str | StructType) -> DataFrame:
     """A streaming scan of the Parquet files of ``feed_dir`` (one level of subfolders).
 
-    Files are taken oldest first, ``files_per_batch`` per micro-batch, so a
-    feed written in arrival order is processed in arrival order.
+    A pass takes all files that are new as one micro-batch, so a slice that
+    many tasks wrote stays together.
     """
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{feed_dir.rstrip('/')}/*"))
+    return spark.readStream.schema(schema).parquet(f"{feed_dir.rstrip('/')}/*")

@@ -11,8 +11,9 @@ Two chained streams do the work:
 1. ``ArrivalGate`` reads the raw feed in arrival order. A row whose event time
    is older than the arrival watermark when it arrives (the latest earlier
    arrival minus the delay) is dropped, exactly per row. Each batch writes the
-   distinct sign times per run, tagged local or remote, as one file set of
-   the ``signs`` folder.
+   distinct sign times per run, tagged local or remote, as one subfolder of
+   the ``signs`` folder. The alert stream runs between batches of this one,
+   so it takes them whole and in order.
 2. ``alerts`` reads ``signs`` as a stream with a watermark on arrival time and
    keeps per run a few scalars plus the signs not yet behind the watermark
    (at most ``delay`` of them). Signs are folded in event-time order only
@@ -36,6 +37,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from runlens.functions.prefix import with_prior_max
+from runlens.streaming.replay import land
 
 # Event types that close a run: the play's final statistics, or a failure
 # event written when the run was declared lost.
@@ -85,8 +87,7 @@ class ArrivalGate:
                  .join(self.hosts, "run_id", "left")
                  .select("run_id", "ts", "finishes", F.col("runner_host_id").isNull().alias("local"),
                          "received_at"))
-        # One file per epoch: the alert stream must take whole epochs per batch.
-        signs.coalesce(1).write.mode("overwrite").parquet(f"{self.signs_dir}/epoch-{epoch_id:09d}")
+        signs.write.mode("overwrite").parquet(f"{self.signs_dir}/epoch-{epoch_id:09d}")
         batch_max = batch.agg(F.max("received_at")).first()[0]
         batch.unpersist()
         known = [x for x in (carried, batch_max) if x is not None]
@@ -107,8 +108,7 @@ class ArrivalGate:
         gives the alert stream one more batch at the final watermark.
         """
         last = self._carried(spark, 1 << 62)
-        (spark.createDataFrame([(None, last, False, True, last)], SIGN_SCHEMA)
-         .coalesce(1).write.mode("overwrite").parquet(f"{self.signs_dir}/zz-end"))
+        land(spark.createDataFrame([(None, last, False, True, last)], SIGN_SCHEMA), f"{self.signs_dir}/zz-end")
 
 
 def _pending(text: str | None) -> list[tuple[int, bool]]:

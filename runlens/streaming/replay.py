@@ -1,43 +1,58 @@
 """Replaying recorded history as a file feed, in arrival order.
 
 A backfill pushes past rows through the same streaming job that handles live
-ones. The feed must reach the job in arrival order, as it did live, so the
-rows are cut into contiguous slices of the arrival column and written one
-file per slice, oldest first. A file stream reading the folder with
-``maxFilesPerTrigger`` then sees each slice as whole micro-batches, and rows
-with equal arrival times never straddle a batch boundary.
+ones. Order matters only between micro-batches, so the rows are cut into
+contiguous slices of the arrival column. Each slice is written by as many
+tasks as its size asks for, and one pass of the stream takes it whole before
+the next slice lands; rows with equal arrival times never straddle two
+slices. Slices that are in the feed already are left alone, so a replay that
+was stopped goes on where it was, and a repeated one feeds nothing twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SLICE = "_slice"
+
+def land(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` as new files of a feed, unless the folder has them already."""
+    try:
+        rows.sparkSession.read.parquet(folder)
+    except AnalysisException:
+        rows.write.mode("append").parquet(folder)
 
 
 def replay_as_feed(rows: DataFrame, arrival: str, feed_dir: str, slices: int,
-                   staging_dir: str, prefix: str = "slice") -> int:
-    """Write ``rows`` into ``feed_dir`` as ``slices`` files in ``arrival`` order.
-
-    The rows are first written once, partitioned by slice, under
-    ``staging_dir``; each slice is then copied into the feed as one file, in
-    order, so file modification times follow arrival order. Each slice is a
-    subfolder ``<prefix>-<n>``; a later replay into the same feed takes a new
-    prefix. Returns the number of files written (empty slices are skipped).
+                   catch_up: Callable[[], object], prefix: str = "slice") -> None:
+    """Land ``rows`` in ``feed_dir`` slice by slice and call ``catch_up`` after each.
+
+    ``catch_up`` runs the stream over what is new. Each slice is a subfolder
+    ``<prefix>-<n>``; a later replay of other rows into the same feed takes a
+    new prefix. The range on ``arrival`` reaches the scan of ``rows``.
+    """
+    micros = F.unix_micros(F.col(arrival))
+    low, high = rows.agg(F.min(micros), F.max(micros)).first()
+    if low is None:
+        return
+    edges = [low + (high + 1 - low) * i // slices for i in range(slices + 1)]
+    for i, (start, end) in enumerate(zip(edges, edges[1:])):
+        own = rows.filter((F.col(arrival) >= F.timestamp_micros(F.lit(start)))
+                          & (F.col(arrival) < F.timestamp_micros(F.lit(end))))
+        land(own.repartitionByRange(arrival), f"{feed_dir}/{prefix}-{i:06d}")
+        catch_up()
+
+
+def end_feed(spark: SparkSession, schema: str, arrival: str, last_micros: int, feed_dir: str,
+             catch_up: Callable[[], object]) -> None:
+    """Let a finite feed's timers and windows run out.
+
+    Time in a stream moves only with its rows, so one more follows that is null
+    but for its ``arrival`` at ``last_micros``. A live feed needs none.
     """
-    bounds = rows.agg(F.min(arrival).alias("lo"), F.max(arrival).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return 0
-    lo = F.lit(bounds["lo"]).cast("timestamp")
-    span = max((bounds["hi"] - bounds["lo"]).total_seconds() * 1_000_000, 1.0)
-    offset = F.unix_micros(F.col(arrival)) - F.unix_micros(lo)
-    part = F.least(F.floor(offset * slices / (span + 1)), F.lit(slices - 1)).cast("int")
-    rows.withColumn(SLICE, part).write.mode("overwrite").partitionBy(SLICE).parquet(staging_dir)
-    staged = rows.sparkSession.read.parquet(staging_dir)
-    # One row per non-empty slice (at most ``slices`` rows): which files to write.
-    present = sorted(r[0] for r in staged.select(SLICE).distinct().collect())
-    for s in present:
-        (staged.filter(F.col(SLICE) == s).drop(SLICE)
-         .coalesce(1).write.mode("overwrite").parquet(f"{feed_dir}/{prefix}-{s:06d}"))
-    return len(present)
+    row = spark.range(1).select(F.timestamp_micros(F.lit(last_micros)).alias(arrival))
+    land(spark.createDataFrame([], schema).unionByName(row, allowMissingColumns=True), f"{feed_dir}/zz-end")
+    catch_up()

@@ -12,7 +12,7 @@ from runlens.sources.tables import SCHEMAS, Tables
 from runlens.streaming.dedup import dedup_feed
 from runlens.streaming.feeds import read_feed
 from runlens.streaming.liveness import ALERT_SCHEMA, SIGN_SCHEMA, ArrivalGate, alerts
-from runlens.streaming.replay import replay_as_feed
+from runlens.streaming.replay import end_feed, replay_as_feed
 from runlens.streaming.runner import run_available
 from tests.helpers import assert_same, scale_dir
 
@@ -43,23 +43,48 @@ def test_trigger_stream_equals_batch_matches(spark, odd):
 
 def test_dedup_resumes_after_restart_without_loss_or_repeats(spark, odd):
     out = tempfile.mkdtemp(prefix="dedup-")
-    events = Tables(spark, odd).job_events
-    cut = events.agg(F.percentile_approx(F.unix_micros("received_at"), 0.5)).first()[0]
-    first = events.filter(F.unix_micros("received_at") < cut)
-    second = events.filter(F.unix_micros("received_at") >= cut)
-    feed, ledger, checkpoint = f"{out}/feed", f"{out}/ledger", f"{out}/checkpoint"
-    replay_as_feed(first, "received_at", feed, 3, f"{out}/staging-a", prefix="a")
-    run_available(dedup_feed(read_feed(spark, feed, SCHEMAS["job_events"]), ledger), checkpoint)
+    first, second = _halves(spark, odd)
+    ledger = f"{out}/ledger"
+
+    def catch_up():
+        feed = read_feed(spark, f"{out}/feed", SCHEMAS["job_events"])
+        run_available(dedup_feed(feed, ledger), f"{out}/checkpoint")
+
+    replay_as_feed(first, "received_at", f"{out}/feed", 3, catch_up, prefix="a")
     # The query stopped; more of the feed lands, and the same checkpoint resumes.
-    replay_as_feed(second, "received_at", feed, 3, f"{out}/staging-b", prefix="b")
-    run_available(dedup_feed(read_feed(spark, feed, SCHEMAS["job_events"]), ledger), checkpoint)
-    # A third start finds nothing new.
-    run_available(dedup_feed(read_feed(spark, feed, SCHEMAS["job_events"]), ledger), checkpoint)
-    got = read_ledger(spark, ledger).select(*streams.EVENT_COLUMNS)
-    assert_same(got, streams.STREAM_DEDUP_EVENTS_SQL, odd)
+    replay_as_feed(second, "received_at", f"{out}/feed", 2, catch_up, prefix="b")
+    end_feed(spark, SCHEMAS["job_events"], "received_at", END, f"{out}/feed", catch_up)
+    catch_up()  # finds nothing new
+    assert_same(read_ledger(spark, ledger).select(*streams.EVENT_COLUMNS), streams.STREAM_DEDUP_EVENTS_SQL, odd)
+
+
+def test_dedup_keeps_the_first_of_copies_near_and_far(spark):
+    """Made-up copies of one event: in one batch, in the next, and hours later in the batch of its first copy."""
+    out = tempfile.mkdtemp(prefix="copies-")
+    rows = [("A", 1, 0, 1), ("A", 1, 0, 2), ("A", 1, 0, 300), ("B", 1, 0, 250), ("B", 1, 0, 290), ("C", 1, 299, 300),
+            ("C", 1, 299, 305)]
+    events = spark.createDataFrame([_event(run, seq, at, came) for run, seq, at, came in rows], SCHEMAS["job_events"])
+    for slices in (1, 3):
+        ledger, feed = f"{out}/ledger-{slices}", f"{out}/feed-{slices}"
+
+        def catch_up():
+            run_available(dedup_feed(read_feed(spark, feed, SCHEMAS["job_events"]), ledger), f"{out}/checkpoint-{slices}")
+
+        replay_as_feed(events, "received_at", feed, slices, catch_up)
+        end_feed(spark, SCHEMAS["job_events"], "received_at", END, feed, catch_up)
+        found = read_ledger(spark, ledger).collect()
+        assert sorted((r.execution_run_id, r.received_at) for r in found) == [("A", _at(1)), ("B", _at(250)), ("C", _at(300))]
+
+
+@pytest.mark.parametrize("job", [streams.stream_trigger_matches, streams.stream_event_rates, streams.stream_run_liveness])
+def test_a_second_run_in_one_folder_changes_nothing(spark, odd, job):
+    out = tempfile.mkdtemp(prefix="again-")
+    first = sorted(job(spark, odd, out_dir=out, slices=2).collect())
+    assert sorted(job(spark, odd, out_dir=out, slices=2).collect()) == first != []
 
 
 T0 = datetime(2024, 1, 10, 12, 0, 0)
+END = 1_893_456_000_000_000  # 2030, long after every row
 
 
 def _event(run, seq, minutes, arrival_minutes=None, event_type="runner_on_ok"):
@@ -71,13 +96,20 @@ def _event(run, seq, minutes, arrival_minutes=None, event_type="runner_on_ok"):
 def _run_liveness(spark, rows, runs):
     out = tempfile.mkdtemp(prefix="live-")
     feed_rows = spark.createDataFrame(rows, SCHEMAS["job_events"])
-    replay_as_feed(feed_rows, "received_at", f"{out}/feed", 4, f"{out}/staging")
     run_table = spark.createDataFrame(runs, "id STRING, runner_host_id BIGINT")
     gate = ArrivalGate(f"{out}/gate", run_table)
-    run_available(gate.writer(read_feed(spark, f"{out}/feed", SCHEMAS["job_events"])), f"{out}/c1")
+
+    def alert():
+        run_available(alerts(read_feed(spark, gate.signs_dir, SIGN_SCHEMA))
+                      .writeStream.format("parquet").option("path", f"{out}/alerts"), f"{out}/c2")
+
+    def catch_up():
+        run_available(gate.writer(read_feed(spark, f"{out}/feed", SCHEMAS["job_events"])), f"{out}/c1")
+        alert()
+
+    replay_as_feed(feed_rows, "received_at", f"{out}/feed", 4, catch_up)
     gate.close_feed(spark)
-    run_available(alerts(read_feed(spark, gate.signs_dir, SIGN_SCHEMA))
-                  .writeStream.format("parquet").option("path", f"{out}/alerts"), f"{out}/c2")
+    alert()
     got = spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/alerts").collect()
     return sorted((r.run_id, r.alert, r.ts) for r in got)
 
@@ -130,11 +162,14 @@ def test_routing_stream_delivers_each_event_once(spark, odd):
     fed = events.withColumn("arrived", F.timestamp_seconds(F.abs(F.hash("occurrence_id")) % 86400))
     out = tempfile.mkdtemp(prefix="route-")
     feed = f"{out}/feed"
-    replay_as_feed(fed, "arrived", feed, 3, f"{out}/staging-a", prefix="a")
-    replay_as_feed(fed, "arrived", feed, 2, f"{out}/staging-b", prefix="b")  # every event again
-    writer = route_stream(read_feed(spark, feed, fed.schema), t.workflow_jobs, t.job_templates,
-                          f"{out}/deliveries", f"{out}/rejects")
-    run_available(writer, f"{out}/checkpoint")
+
+    def catch_up():
+        writer = route_stream(read_feed(spark, feed, fed.schema), t.workflow_jobs, t.job_templates,
+                              f"{out}/deliveries", f"{out}/rejects")
+        run_available(writer, f"{out}/checkpoint")
+
+    replay_as_feed(fed, "arrived", feed, 3, catch_up, prefix="a")
+    replay_as_feed(fed, "arrived", feed, 2, catch_up, prefix="b")  # every event again
     want = route_notifications(events, t.workflow_jobs, t.job_templates)
     got = read_ledger(spark, f"{out}/deliveries")
     kept = want.filter(F.col("reject_reason").isNull()).drop("reject_reason")
@@ -157,14 +192,13 @@ def test_liveness_resumes_after_restart(spark, odd):
     def run_once():
         gate = ArrivalGate(f"{out}/gate", runs)
         run_available(gate.writer(read_feed(spark, f"{out}/feed", SCHEMAS["job_events"])), f"{out}/c1")
-        gate.close_feed(spark)
         run_available(alerts(read_feed(spark, gate.signs_dir, SIGN_SCHEMA))
                       .writeStream.format("parquet").option("path", f"{out}/alerts"), f"{out}/c2")
 
-    replay_as_feed(first, "received_at", f"{out}/feed", 2, f"{out}/staging-a", prefix="a")
-    run_once()
+    replay_as_feed(first, "received_at", f"{out}/feed", 2, run_once, prefix="a")
     # Both queries stopped; the rest of the feed lands and both resume from their checkpoints.
-    replay_as_feed(second, "received_at", f"{out}/feed", 2, f"{out}/staging-b", prefix="b")
+    replay_as_feed(second, "received_at", f"{out}/feed", 2, run_once, prefix="b")
+    ArrivalGate(f"{out}/gate", runs).close_feed(spark)
     run_once()
     assert_same(spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/alerts"), streams.STREAM_RUN_LIVENESS_SQL, odd)
 
@@ -174,12 +208,14 @@ def test_event_rates_resume_after_restart(spark, odd):
 
     first, second = _halves(spark, odd)
     out = tempfile.mkdtemp(prefix="rates-restart-")
-    replay_as_feed(first, "received_at", f"{out}/feed", 2, f"{out}/staging-a", prefix="a")
-    run_available(EventRates(f"{out}/rates").writer(read_feed(spark, f"{out}/feed", SCHEMAS["job_events"])),
-                  f"{out}/checkpoint")
-    replay_as_feed(second, "received_at", f"{out}/feed", 2, f"{out}/staging-b", prefix="b")
+
+    def run_once():
+        run_available(EventRates(f"{out}/rates").writer(read_feed(spark, f"{out}/feed", SCHEMAS["job_events"])),
+                      f"{out}/checkpoint")
+
+    replay_as_feed(first, "received_at", f"{out}/feed", 2, run_once, prefix="a")
+    replay_as_feed(second, "received_at", f"{out}/feed", 2, run_once, prefix="b")
     rates = EventRates(f"{out}/rates")
-    run_available(rates.writer(read_feed(spark, f"{out}/feed", SCHEMAS["job_events"])), f"{out}/checkpoint")
     rates.flush_open_windows(spark)
     assert_same(rates.windows(spark), streams.STREAM_EVENT_RATES_SQL, odd)
 
@@ -200,11 +236,7 @@ def test_trigger_stream_resumes_after_restart(spark, odd):
         feed = read_feed(spark, f"{out}/feed", SCHEMAS["unified_jobs"])
         run_available(match_stream(feed, t.event_triggers, record), f"{out}/checkpoint")
 
-    replay_as_feed(jobs.filter(F.unix_micros("created_at") < cut), "created_at", f"{out}/feed", 2,
-                   f"{out}/staging-a", prefix="a")
-    run_once()
-    replay_as_feed(jobs.filter(F.unix_micros("created_at") >= cut), "created_at", f"{out}/feed", 2,
-                   f"{out}/staging-b", prefix="b")
-    run_once()
+    replay_as_feed(jobs.filter(F.unix_micros("created_at") < cut), "created_at", f"{out}/feed", 2, run_once, prefix="a")
+    replay_as_feed(jobs.filter(F.unix_micros("created_at") >= cut), "created_at", f"{out}/feed", 2, run_once, prefix="b")
     run_once()  # nothing new: appends nothing
     assert_same(read_ledger(spark, f"{out}/fires").select(*streams.MATCH_COLUMNS), rules.MATCH_TRIGGERS_SQL, odd)
