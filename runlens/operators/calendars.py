@@ -203,7 +203,9 @@ def _times(days: DataFrame) -> DataFrame:
 def calendar_occurrences(rules: DataFrame, low: Column, high: Column) -> DataFrame:
     """``schedule_id, us`` of the rules that are not arithmetic, from ``low`` to ``high``, both inclusive."""
     # Positions and counts need whole periods, or all occurrences so far.
-    slack = F.when(F.col("bysetpos").isNotNull(), F.lit(366 * DAY)).otherwise(F.lit(0))
+    period = F.when(F.col("freq") == "YEARLY", 366).when(F.col("freq") == "MONTHLY", 31).when(
+        F.col("freq") == "WEEKLY", 7).otherwise(1)
+    slack = F.when(F.col("bysetpos").isNotNull(), period * F.lit(DAY)).otherwise(F.lit(0))
     begin = F.when(F.col("count").isNotNull(), F.col("start")).otherwise(F.greatest(low, F.col("start")))
     open_rules = rules.filter(F.col("valid") & F.col("step").isNull()).withColumns({"_low": low, "_high": high})
     spans = open_rules.withColumns({
@@ -222,30 +224,46 @@ def calendar_occurrences(rules: DataFrame, low: Column, high: Column) -> DataFra
             .filter("us >= _low AND us <= _high").select("schedule_id", "us"))
 
 
+def _first_after(rules: DataFrame, after: int) -> DataFrame:
+    """``schedule_id, _next``: the first occurrence from ``after`` on of the rules that are not arithmetic.
+
+    The search gallops: it looks at a short span first, and only rules without a
+    hit go on with a much longer one. Rules that fire by the minute or second
+    start with days, since each day may hold thousands of occurrences.
+    """
+    dense = F.when(F.col("freq") == "SECONDLY", 4).when(F.col("freq") == "MINUTELY", 32)
+    # A rule with COUNT tells from its start on whether it is spent.
+    since = F.when(F.col("count").isNotNull(), F.col("start")).otherwise(F.greatest(F.lit(after), F.col("start")))
+    # The calendar repeats every 400 years, so a rule that fires at all does so within that many of its intervals.
+    cycle = F.greatest(F.col("_from"), F.lit(after)) + F.least("every", F.lit(25)) * F.lit(146_097 * DAY)
+    waiting = rules.filter(F.col("valid") & F.col("step").isNull()).withColumn("_from", since).withColumns({
+        "_span": F.coalesce(dense, F.lit(400)).cast("bigint") * DAY, "_growth": F.when(dense.isNull(), 64).otherwise(8),
+        "_end": F.least(cycle, F.col("until"), F.lit(END_OF_TIME))})
+    found = rules.select("schedule_id", F.lit(None).cast("bigint").alias("_next")).limit(0)
+    while True:
+        waiting = waiting.withColumn("_to", F.least(F.col("_from") + F.col("_span"), "_end"))
+        hits = calendar_occurrences(waiting, F.col("_from"), F.col("_to")).groupBy("schedule_id").agg(
+            F.min(F.when(F.col("us") >= after, F.col("us"))).alias("_next"), F.count(F.lit(1)).alias("_fired"))
+        seen = waiting.join(hits, "schedule_id", "left").checkpoint()
+        found = found.unionByName(seen.filter("_next IS NOT NULL").select("schedule_id", "_next"))
+        spent = F.coalesce(F.col("_fired") >= F.col("count"), F.lit(False))
+        waiting = seen.filter(F.col("_next").isNull() & ~spent & (F.col("_to") < F.col("_end"))).withColumns({
+            "_from": F.when(F.col("count").isNotNull(), F.col("_from")).otherwise(F.col("_to") + 1),
+            "_span": F.least(F.col("_span") * F.col("_growth"), F.lit(END_OF_TIME // 3))}).drop("_next", "_fired", "_to")
+        if waiting.isEmpty():
+            return found
+
+
 def next_occurrences(schedules: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """``(schedule_id, next_run, rule_status)`` for every schedule.
 
     ``next_run`` is the first occurrence strictly after ``as_of``; the status is
     ok, exhausted (nothing follows) or invalid.
     """
-    rules = read_rules(schedules)
-    after, soon = F.lit(micros(as_of) + 1), F.lit(micros(as_of + timedelta(days=400)))
-    steps = span_of_steps(after, F.lit(END_OF_TIME))
-    # A rule with COUNT tells from its start on whether it is spent.
-    since = F.when(F.col("count").isNotNull(), F.col("start")).otherwise(after)
-    found = calendar_occurrences(rules, since, soon).groupBy("schedule_id").agg(
-        F.min(F.when(F.col("us") >= after, F.col("us"))).alias("_soon"), F.count(F.lit(1)).alias("_fired"))
-    rules = rules.join(found, "schedule_id", "left").withColumn(
-        "_next", F.coalesce("_soon", F.when(steps["n"] > 0, steps["first"]))).checkpoint()
-    # Few rules rest for more than a year, such as those for 29 February.
-    spent = F.coalesce(F.coalesce("_fired", F.lit(0)) >= F.col("count"), F.lit(False))
-    resting = rules.filter(F.col("_next").isNull() & (F.col("until") > soon) & ~spent)
-    # The calendar repeats every 400 years, so a rule that fires at all does so within that many of its intervals.
-    cycle = F.least(soon + F.least("every", F.lit(25)) * F.lit(146_097 * DAY), F.lit(END_OF_TIME))
-    later = calendar_occurrences(resting, soon + 1, cycle).groupBy("schedule_id").agg(
-        F.min("us").alias("_later"))
-    upcoming = F.when(F.col("valid"), F.coalesce("_next", "_later"))
-    return rules.join(later, "schedule_id", "left").select(
+    rules, after = read_rules(schedules), micros(as_of) + 1
+    steps = span_of_steps(F.lit(after), F.lit(END_OF_TIME))
+    upcoming = F.when(F.col("valid"), F.coalesce("_next", F.when(steps["n"] > 0, steps["first"])))
+    return rules.join(_first_after(rules, after), "schedule_id", "left").select(
         "schedule_id", F.timestamp_micros(upcoming).alias("next_run"),
         F.when(~F.col("valid"), "invalid").when(upcoming.isNull(), "exhausted").otherwise("ok").alias("rule_status"))
 

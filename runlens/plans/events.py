@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.operators import events, logs
+from runlens.functions.time import utc_date
+from runlens.operators import events, logs, summary
 from runlens.plans.workspace import fresh_workspace
 from runlens.sources.ledger import append_new
 from runlens.sources.tables import Tables
+from runlens.streaming.replay import land
 
 EVENT_TABLE_SCHEMA = (
     "execution_run_id STRING, seq BIGINT, unified_job_id BIGINT, event_type STRING, ts TIMESTAMP, "
@@ -226,3 +228,50 @@ SELECT trim(regexp_replace(regexp_replace(text, '[0-9]+', '#', 'g'), '[ \t\n\r]+
        count(DISTINCT j.unified_job_template_id) AS templates, min(ts) AS first_ts, max(ts) AS last_ts
 FROM f LEFT JOIN unified_jobs j ON j.id = f.unified_job_id GROUP BY 1
 """
+
+
+def run_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The stored summary: one row per run, from all days applied so far."""
+    return summary.run_summaries(spark.read.schema(summary.LOG_SCHEMA).parquet(f"{out_dir}/summary"))
+
+
+def apply_event_day(new: DataFrame, day: date, out_dir: str) -> None:
+    """Update the summary in ``out_dir`` from the events that arrived on ``day``.
+
+    Only earlier days count as known, so a day that is applied again leaves the
+    same summary. Days are applied in order.
+    """
+    log = new.sparkSession.read.schema(summary.LOG_SCHEMA).parquet(f"{out_dir}/summary")
+    added = summary.news(new, log.filter(F.col("batch") < F.lit(day)))
+    added.write.mode("overwrite").parquet(f"{out_dir}/summary/batch={day}")
+
+
+def refresh_run_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per run, what its events so far say, updated day by day from the events that arrived on that day.
+
+    Run again with the same ``out_dir``, it goes on with the first day that was not applied.
+    """
+    out = out_dir or fresh_workspace(spark, "refresh_run_summary")
+    land(spark.createDataFrame([], summary.LOG_SCHEMA).drop("batch"), f"{out}/summary/batch=1970-01-01")
+    arrived = Tables(spark, tables_dir).job_events.select(
+        "execution_run_id", "seq", "event_type", "ts", "received_at", utc_date(F.col("received_at")).alias("day"))
+    land(arrived.repartitionByRange("day", "received_at"), f"{out}/arrived", "day")
+    feed = spark.read.schema(arrived.schema).parquet(f"{out}/arrived")
+    done = run_summary(spark, out).agg(F.max("updated_on")).first()[0]
+    for day in sorted(r.day for r in feed.select("day").distinct().collect()):
+        if done is None or day > done:
+            apply_event_day(feed.filter(F.col("day") == F.lit(day)), day, out)
+    return run_summary(spark, out)
+
+
+# One calculation over the whole feed; a run's updates are the days on which first copies of its events arrived.
+REFRESH_RUN_SUMMARY_SQL = """
+WITH firsts AS (
+  SELECT *, CAST(timezone('UTC', received_at) AS DATE) AS day FROM job_events
+  WHERE seq >= 1 AND trim(event_type) <> ''
+  QUALIFY row_number() OVER (PARTITION BY execution_run_id, seq ORDER BY received_at) = 1)
+SELECT execution_run_id, count(*) AS events, max(seq) AS last_seq, min(ts) AS first_ts, max(ts) AS last_ts,
+       bool_or(event_type IN ('playbook_on_stats', 'JOB_FAILED')) AS closed,
+       count(DISTINCT day) AS updates, max(day) AS updated_on
+FROM firsts GROUP BY execution_run_id
+"""

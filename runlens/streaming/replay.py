@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def land(rows: DataFrame, folder: str) -> None:
+def land(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Write ``rows`` as new files of a feed, unless the folder has them already."""
     try:
         rows.sparkSession.read.parquet(folder)
     except AnalysisException:
-        rows.write.mode("append").parquet(folder)
+        rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
 
 
 def replay_as_feed(rows: DataFrame, arrival: str, feed_dir: str, slices: int,

@@ -1,5 +1,6 @@
 """Recurrence rules in columns give what a plain walk through each rule gives."""
 
+import time
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -81,6 +82,17 @@ def test_a_rule_of_seconds_from_long_ago_answers_at_once(spark):
     assert found.rule_status == "ok" and 0 < (utc(found.next_run) - AS_OF).total_seconds() <= 7
 
 
+@pytest.mark.parametrize("rule", ["BYDAY=MO,TU,WE,TH,FR", "BYDAY=MO,TU,WE,TH,FR;COUNT=50", "BYMONTH=12;BYMONTHDAY=24"])
+def test_dense_rules_are_not_expanded_for_a_year(spark, rule):
+    """A rule that fires every second on some days; expanded for a year it has millions of occurrences."""
+    text = f"DTSTART:20230131T061500Z RRULE:FREQ=SECONDLY;{rule}"
+    begin = time.monotonic()
+    found = next_occurrences(schedule_rows(spark, [text], AS_OF), AS_OF).first()
+    assert time.monotonic() - begin < 40
+    assert utc(found.next_run) == {"BYDAY=MO,TU,WE,TH,FR": AS_OF + timedelta(seconds=1),
+                                   "BYMONTH=12;BYMONTHDAY=24": datetime(2024, 12, 24, tzinfo=timezone.utc)}.get(rule)
+
+
 def test_texts_that_are_no_rule_are_invalid(spark):
     wrong = [None, "", "RRULE:", "nonsense", "FREQ=FORTNIGHTLY", "FREQ=DAILY;INTERVAL=0", "FREQ=DAILY;BYHOUR=25",
              "INTERVAL=2", "FREQ=DAILY;BYDAY=XX", "DTSTART:20231301T000000Z RRULE:FREQ=DAILY", "DTSTART:20240101T000000Z"]
