@@ -5,24 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runlens.functions.time import utc_date
 from runlens.operators.events import FAILURE_EVENTS, clean_events
 
 CHUNK_SIZE = 1000
+CHUNK_COLUMNS = ["execution_run_id", "chunk", "first_seq", "last_seq", "entries", "log"]
 
 
 def run_logs(job_events: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Each run's output in order of its events, in chunks of ``chunk_size`` sequence numbers.
 
     A chunk has at most that many lines, so the longest run is spread over many
-    small groups.
+    small groups. ``logged_on`` is the UTC date of its first event.
     """
     events = clean_events(job_events)[0].filter(F.col("stdout").isNotNull())
     chunk = F.floor((F.col("seq") - 1) / chunk_size)
     chunks = events.groupBy("execution_run_id", chunk.alias("chunk")).agg(
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("entries"),
-        F.array_sort(F.collect_list(F.struct("seq", "stdout"))).alias("lines"))
-    return chunks.select("execution_run_id", "chunk", "first_seq", "last_seq", "entries",
-                         F.array_join("lines.stdout", "\n").alias("log"))
+        F.array_sort(F.collect_list(F.struct("seq", "stdout"))).alias("lines"), F.min("ts").alias("first_ts"))
+    return chunks.withColumn("log", F.array_join("lines.stdout", "\n")).select(
+        *CHUNK_COLUMNS, utc_date(F.col("first_ts")).alias("logged_on"))
+
+
+def chunk_fates(chunks: DataFrame, runs: DataFrame, expired: DataFrame) -> DataFrame:
+    """``execution_run_id, chunk, job_id, purged, logged_on``: which archived chunks belong to ``expired`` jobs."""
+    jobs = runs.select(F.col("id").alias("execution_run_id"), F.col("unified_job_id").alias("job_id")).join(
+        expired.withColumn("_expired", F.lit(True)), "job_id", "left")
+    return chunks.select("execution_run_id", "chunk", "logged_on").join(jobs, "execution_run_id", "left").select(
+        "execution_run_id", "chunk", "job_id", F.col("_expired").isNotNull().alias("purged"), "logged_on")
 
 
 def failure_signatures(job_events: DataFrame, jobs: DataFrame) -> DataFrame:

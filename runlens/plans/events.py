@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+import uuid
+from datetime import date, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.functions.time import utc_date
-from runlens.operators import events, logs, summary
+from runlens.functions.time import DEFAULT_AS_OF, utc_date
+from runlens.operators import events, logs, retention, summary
 from runlens.plans.workspace import fresh_workspace
 from runlens.sources.ledger import append_new
 from runlens.sources.tables import Tables
 from runlens.streaming.replay import land
 
+AS_OF_SQL = "TIMESTAMPTZ '2024-01-31 00:00:00+00'"
 EVENT_TABLE_SCHEMA = (
     "execution_run_id STRING, seq BIGINT, unified_job_id BIGINT, event_type STRING, ts TIMESTAMP, "
     "received_at TIMESTAMP, copies BIGINT, host_name STRING, stdout STRING, event_date DATE")
@@ -190,14 +193,49 @@ def archive_run_logs(spark: SparkSession, tables_dir: str, chunk_size: int = log
                      out_dir: str | None = None) -> DataFrame:
     """Store each run's console output in order, in chunks.
 
-    The chunks are sorted by run, so a filter on one run reads only the files
-    and row groups that hold it. A rerun into the same folder replaces them.
+    The chunks lie by date and are sorted by run, so a filter on one run reads
+    only the row groups that may hold it. A rerun into the same folder replaces them.
     """
-    path = f"{out_dir or fresh_workspace(spark, 'archive_run_logs')}/logs"
+    out = out_dir or fresh_workspace(spark, "archive_run_logs")
     chunks = logs.run_logs(Tables(spark, tables_dir).job_events, chunk_size)
-    (chunks.repartitionByRange("execution_run_id", "chunk").sortWithinPartitions("execution_run_id", "chunk")
-     .write.mode("overwrite").parquet(path))
-    return spark.read.schema(chunks.schema).parquet(path)
+    order = ["logged_on", "execution_run_id", "chunk"]
+    (chunks.repartitionByRange(*order).sortWithinPartitions(*order)
+     .write.mode("overwrite").partitionBy("logged_on").parquet(f"{out}/logs"))
+    return archived_logs(spark, out).select(*logs.CHUNK_COLUMNS)
+
+
+def archived_logs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The stored chunks with the date they lie under."""
+    schema = "execution_run_id STRING, chunk BIGINT, first_seq BIGINT, last_seq BIGINT, entries BIGINT, log STRING, logged_on DATE"
+    return spark.read.schema(schema).parquet(f"{out_dir}/logs").filter(F.col("execution_run_id").isNotNull())
+
+
+def purge_archived_logs(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                        days: int = retention.DEFAULT_DAYS, out_dir: str | None = None) -> DataFrame:
+    """Delete the archived output of expired jobs; one row per chunk says whether it went.
+
+    Works on the archive in ``out_dir``, which is made first where there is none.
+    Only dates that hold purged chunks are written anew; the files of all others
+    stay as they are. Run it before the runs themselves are purged, since these
+    tell which job a chunk belongs to. A second run finds nothing to purge.
+    """
+    out = out_dir or fresh_workspace(spark, "purge_archived_logs")
+    try:
+        chunks = archived_logs(spark, out)
+    except AnalysisException:
+        archive_run_logs(spark, tables_dir, out_dir=out)
+        chunks = archived_logs(spark, out)
+    t = Tables(spark, tables_dir)
+    record = f"{out}/purges/{uuid.uuid4().hex}"
+    logs.chunk_fates(chunks, t.execution_runs, retention.expired_jobs(t.unified_jobs, as_of, days)).write.parquet(record)
+    fates = spark.read.parquet(record)
+    purged = fates.filter("purged")
+    touched = purged.select("logged_on").distinct()
+    kept = chunks.join(touched, "logged_on", "left_semi").join(purged, ["execution_run_id", "chunk"], "left_anti")
+    # Spark replaces only the dates that it writes rows to, so each gets one row without a run.
+    (kept.unionByName(touched, allowMissingColumns=True).repartitionByRange("logged_on", "execution_run_id", "chunk")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("logged_on").parquet(f"{out}/logs"))
+    return fates.drop("logged_on")
 
 
 _CLEAN_EVENTS_SQL = """
@@ -211,6 +249,14 @@ SELECT execution_run_id, (seq - 1) // 1000 AS chunk, min(seq) AS first_seq, max(
 FROM e WHERE stdout IS NOT NULL GROUP BY 1, 2
 """
 
+# Intervals in hours are exact elapsed time in any session time zone (days are not).
+PURGE_ARCHIVED_LOGS_SQL = f"""
+SELECT a.execution_run_id, a.chunk, r.unified_job_id AS job_id, j.id IS NOT NULL AS purged
+FROM ({ARCHIVE_RUN_LOGS_SQL}) a LEFT JOIN execution_runs r ON r.id = a.execution_run_id
+LEFT JOIN unified_jobs j ON j.id = r.unified_job_id AND j.status IN ('successful', 'failed', 'canceled', 'error')
+  AND j.finished_at < {AS_OF_SQL} - INTERVAL 2160 HOUR
+"""
+
 
 def failure_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The few causes behind many failed task results."""
