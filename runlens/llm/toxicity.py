@@ -30,7 +30,7 @@ INPUTS = 2 + len(GRAMS)
 MIN_DOCS = 3  # documents that must hold a unit or character sequence before it counts
 LONGEST, PIECE, STEP = 24, 9, 4  # longer words are read in pieces, which hold every sequence of up to 6 characters
 REMEMBERED = 200_000  # units whose inputs a worker keeps
-PAIRS = 1_000_000  # of documents and character sequences that are counted at once
+PAIRS = 250_000  # of documents and character sequences that are counted at once
 BATCH, MIN_EPOCHS, MIN_STEPS = 128, 6, 200
 MAX_TRAIN_DOCS = 2_000  # of each label
 MAX_TRAIN_CHARS = 24_000_000  # of each label
@@ -69,10 +69,10 @@ def evidence(distinct: list[str], doc: np.ndarray, code: np.ndarray, toxic: np.n
     size = np.bincount(group, minlength=4).reshape(2, 2)
     for k in (0, *GRAMS):
         index: dict[str, int] = {}
-        held = [[index.setdefault(x, len(index)) for x in sequences(unit, k)] for unit in distinct]
-        width = np.array([len(x) for x in held], int)
-        flat, start = np.array([i for x in held for i in x], int), np.cumsum(width) - width
-        seen = np.zeros(4 * len(index), int)
+        width = np.array([max(0, len(unit) - k + 1) if k else 1 for unit in distinct], int)
+        flat = np.fromiter((index.setdefault(x, len(index)) for unit in distinct for x in sequences(unit, k)), np.int32)
+        start = np.cumsum(width) - width
+        seen = np.zeros(4 * len(index), np.int32)
         ends = np.cumsum(width[code])
         first = 0
         while first < len(code):
@@ -82,10 +82,12 @@ def evidence(distinct: list[str], doc: np.ndarray, code: np.ndarray, toxic: np.n
             at = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
             item = flat[np.repeat(start[code[first:last]], each) + at]
             pairs = np.unique(np.repeat(doc[first:last], each) * len(index) + item)
-            seen += np.bincount(group[pairs // len(index)] * len(index) + pairs % len(index), minlength=len(seen))
+            at, times = np.unique(group[pairs // len(index)] * len(index) + pairs % len(index), return_counts=True)
+            seen[at] += times.astype(np.int32)
             first = last
-        seen = seen.reshape(2, 2, len(index))
+        seen = seen.reshape(2, 2, -1)
         names = list(index)
+        del index, flat
         for own, (clean, bad), (n0, n1) in zip(found, (*seen, seen.sum(axis=0)), (*size, size.sum(axis=0))):
             odds = np.log((bad + 0.5) / (n1 + 1)) - np.log((clean + 0.5) / (n0 + 1))
             own[k] = {names[i]: float(odds[i]) for i in np.flatnonzero((np.abs(odds) > 0.5) & (clean + bad >= MIN_DOCS))}
@@ -206,23 +208,24 @@ class ToxicityModel:
     """Evidence of units and character sequences, and the network that reads it."""
 
     def __init__(self, texts: list[str], toxic: list[int], rounds: int = 4):
-        docs = [units(t) for t in texts]
-        labels = np.array([label for label, d in zip(toxic, docs) if d], int)
-        docs = [d for d in docs if d]
+        # Texts become numbers at once: a string for every word of the sample would fill the driver's memory.
+        index: dict[str, int] = {}
+        docs = [np.array([index.setdefault(u, len(index)) for u in units(t)], np.int32) for t in texts]
+        labels = np.array([label for label, d in zip(toxic, docs) if len(d)], int)
+        docs = [d for d in docs if len(d)]
         self.learnt = set(labels.tolist())
         self.net, self.odds, self.known = AttentiveGru(), {}, {}
         self.constant = None if 0 < labels.sum() < len(labels) else float(bool(labels.sum()))
         if self.constant is not None:
             return
         half = np.arange(len(docs)) % 2
-        code, distinct = pd.factorize(np.array([u for d in docs for u in d], dtype=object))
-        distinct, own = list(distinct), np.repeat(np.arange(len(docs)), [len(d) for d in docs])
-        pairs = np.unique(own * len(distinct) + code)
-        *halves, self.odds = evidence(distinct, pairs // len(distinct), pairs % len(distinct), labels, half)
+        distinct, held = list(index), [np.unique(d) for d in docs]
+        *halves, self.odds = evidence(distinct, np.repeat(np.arange(len(docs)), [len(x) for x in held]),
+                                      np.concatenate(held), labels, half)
         # Each half is read with the evidence of the other, as unseen documents will be.
         table = np.concatenate([*(unit_inputs(distinct, halves[1 - k]) for k in (0, 1)), np.zeros((1, INPUTS), np.float32)])
         lengths = np.array([len(d) for d in docs])
-        code += np.repeat(half, lengths) * len(distinct)
+        code = np.concatenate(docs) + (np.repeat(half, lengths) * len(distinct)).astype(np.int32)
         owner, at = windows(lengths)
         at = np.where(at < 0, -1, code[at])
         strength = table[:, :INPUTS - 1].max(axis=1)
