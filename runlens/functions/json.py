@@ -7,8 +7,25 @@ the JVM and need no Python UDF.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    FractionalType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructType,
+    TimestampType,
+)
+
+from runlens.functions.time import iso_timestamp, utc_date
 
 
 def parse(text: Column) -> Column:
@@ -90,6 +107,56 @@ def overlay(defaults: Column, overrides: Column) -> Column:
     return F.map_concat(kept, top)
 
 
+def fits(value: Column, layout: DataType) -> Column:
+    """True when a VARIANT is missing, JSON null, or of the type ``layout`` names, at any depth.
+
+    Fields outside the layout don't matter. Integers must fit their width, and
+    times and dates are ISO-8601 text.
+    """
+    k = kind(value)
+    if isinstance(layout, StructType):
+        typed = reduce(and_, [fits(field(value, f.name), f.dataType) for f in layout], k == "object")
+    elif isinstance(layout, ArrayType):
+        typed = (k == "array") & F.forall(_items(value), lambda x: fits(x, layout.elementType))
+    elif isinstance(layout, MapType):
+        typed = (k == "object") & F.forall(F.map_values(as_map(value)), lambda x: fits(x, layout.valueType))
+    elif isinstance(layout, (TimestampType, DateType)):
+        typed = (k == "string") & typed_value(value, layout).isNotNull()
+    else:
+        kinds = _SCALAR_KINDS.get(next((t for t in _SCALAR_KINDS if isinstance(layout, t)), None))
+        if kinds is None:
+            raise ValueError(f"a JSON value can't be read as {layout.simpleString()}")
+        typed = k.isin(*kinds) & typed_value(value, layout).isNotNull()
+    return k.isNull() | (k == "null") | F.coalesce(typed, F.lit(False))
+
+
+_SCALAR_KINDS = {
+    StringType: ["string"],
+    BooleanType: ["boolean"],
+    IntegralType: ["integer"],
+    FractionalType: ["integer", "number"],
+}
+
+
+def typed_value(value: Column, layout: DataType) -> Column:
+    """A VARIANT that fits ``layout`` as a column of that type; missing and JSON null values are NULL."""
+    if isinstance(layout, StructType):
+        fields = F.struct(*[typed_value(field(value, f.name), f.dataType).alias(f.name) for f in layout])
+        return F.when(kind(value) == "object", fields)
+    if isinstance(layout, ArrayType):
+        return F.transform(_items(value), lambda x: typed_value(x, layout.elementType))
+    if isinstance(layout, MapType):
+        return F.transform_values(as_map(value), lambda _key, x: typed_value(x, layout.valueType))
+    if isinstance(layout, (TimestampType, DateType)):
+        instant = iso_timestamp(F.try_variant_get(value, "$", "string"))
+        return instant if isinstance(layout, TimestampType) else utc_date(instant)
+    return F.try_variant_get(value, "$", layout.simpleString())
+
+
+def _items(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "array<variant>")
+
+
 def _path(name: str) -> str:
     escaped = name.replace("\\", "\\\\").replace("'", "\\'")
     return f"$['{escaped}']"

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from runlens.functions import json as J
 from runlens.functions.time import DEFAULT_AS_OF, iso_timestamp, seconds_between, ts_lit
@@ -75,6 +76,30 @@ def decode_payloads(outbox: DataFrame) -> DataFrame:
     return decoded
 
 
+# What a relayed request tells an executor to do.
+REQUEST_LAYOUT = (
+    "execution_run_id STRING, unified_job_id BIGINT, job_manifest STRUCT<playbook: STRING, extra_vars: STRING, "
+    "limit: STRING, forks: INT, verbosity: INT, use_fact_cache: BOOLEAN, runner_host_id: BIGINT, "
+    "galaxy_servers: ARRAY<STRUCT<url: STRING>>>")
+
+
+def decode_layout(outbox: DataFrame, layout: StructType | str = REQUEST_LAYOUT) -> DataFrame:
+    """``id, channel, ok, reason, payload, message``: payloads read by any nested layout.
+
+    ``layout`` is a struct type or its DDL text, and ``message`` a column of that
+    type. A payload is ok when it is a JSON object in which every field of the
+    layout that is present and not null has its type, at any depth. Otherwise
+    ``message`` is NULL and ``reason`` is ``malformed`` (no object) or ``type``.
+    """
+    kind = StructType.fromDDL(layout) if isinstance(layout, str) else layout
+    value = F.col("_v")
+    parsed = outbox.select("id", "channel", "payload", J.parse(F.col("payload")).alias("_v"))
+    judged = parsed.withColumn("reason", F.when(~J.is_object(value), "malformed").when(~J.fits(value, kind), "type"))
+    ok = F.col("reason").isNull()
+    return judged.select("id", "channel", ok.alias("ok"), "reason", "payload",
+                         F.when(ok, J.typed_value(value, kind)).alias("message"))
+
+
 def quarantined(decoded: DataFrame) -> DataFrame:
     """The failed messages of a decoded table that kept ``payload``, with their reason.
 

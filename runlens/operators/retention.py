@@ -49,20 +49,17 @@ def retention_sweep(jobs: DataFrame, runs: DataFrame, job_events: DataFrame, out
     return job_rows.unionByName(run_rows).unionByName(event_rows).unionByName(outbox_rows)
 
 
-def survivors(sweep: DataFrame, jobs: DataFrame, runs: DataFrame, job_events: DataFrame,
+def survivors(expired: DataFrame, jobs: DataFrame, runs: DataFrame, job_events: DataFrame,
               outbox: DataFrame) -> dict[str, DataFrame]:
-    """Each history table without the rows listed by ``sweep`` (all copies of a purged event)."""
-
-    def keys(table: str) -> DataFrame:
-        return sweep.filter(F.col("table_name") == table).select("row_key")
+    """Each history table without the jobs in ``expired`` (``job_id``) and the rows that depend on them.
 
+    Events and messages are matched by run alone, so only ids of expired runs
+    travel to them and all copies of an event go together.
+    """
+    gone = runs.join(expired, runs.unified_job_id == F.col("job_id"), "left_semi").select(F.col("id").alias("run_id"))
     return {
-        "unified_jobs": jobs.join(keys("unified_jobs"), jobs.id.cast("string") == F.col("row_key"), "left_anti"),
-        "execution_runs": runs.join(keys("execution_runs"), runs.id == F.col("row_key"), "left_anti"),
-        "job_events": job_events.join(
-            keys("job_events"),
-            F.concat(job_events.execution_run_id, F.lit(":"), job_events.seq.cast("string")) == F.col("row_key"),
-            "left_anti"),
-        "execution_outbox": outbox.join(keys("execution_outbox"), outbox.id.cast("string") == F.col("row_key"),
-                                        "left_anti"),
+        "unified_jobs": jobs.join(expired, jobs.id == F.col("job_id"), "left_anti"),
+        "execution_runs": runs.join(gone, runs.id == F.col("run_id"), "left_anti"),
+        "job_events": job_events.join(gone, job_events.execution_run_id == F.col("run_id"), "left_anti"),
+        "execution_outbox": outbox.join(gone, outbox.execution_run_id == F.col("run_id"), "left_anti"),
     }

@@ -119,9 +119,8 @@ def retention_purge(spark: SparkSession, tables_dir: str, as_of: datetime = DEFA
     checkpoint_dir(spark)
     t = Tables(spark, tables_dir)
     tables = {name: getattr(t, name) for name in ("unified_jobs", "execution_runs", "job_events", "execution_outbox")}
-    sweep = retention.retention_sweep(tables["unified_jobs"], tables["execution_runs"], tables["job_events"],
-                                      tables["execution_outbox"], as_of, days).checkpoint(eager=True)
-    kept = retention.survivors(sweep, *tables.values())
+    expired = retention.expired_jobs(t.unified_jobs, as_of, days).checkpoint(eager=True)
+    kept = retention.survivors(expired, *tables.values())
     out = out_dir or fresh_workspace(spark, "retention_purge")
     before = after = None
     for name, df in tables.items():

@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from runlens.functions.time import DEFAULT_AS_OF
 from runlens.operators import outbox
@@ -61,6 +63,67 @@ FROM s
 """
 
 
+def decode_requests(spark: SparkSession, tables_dir: str, layout: StructType | str = outbox.REQUEST_LAYOUT,
+                    out_dir: str | None = None) -> DataFrame:
+    """``id, ok, reason, message`` of every relayed request, read by any nested ``layout``.
+
+    Requests are decoded once into ``<out_dir>/requests``; those that can't be
+    read are kept with their payload in ``<out_dir>/quarantine``. A rerun replaces both.
+    """
+    out = out_dir or fresh_workspace(spark, "decode_requests")
+    requests = Tables(spark, tables_dir).execution_outbox.filter(F.col("channel") == "request")
+    outbox.decode_layout(requests, layout).write.mode("overwrite").parquet(f"{out}/requests")
+    decoded = spark.read.parquet(f"{out}/requests")
+    outbox.quarantined(decoded).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return decoded.select("id", "ok", "reason", "message")
+
+
+def decode_job_manifests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each relayed request told its run to do, also after templates changed."""
+    manifest = F.col("message.job_manifest")
+    return decode_requests(spark, tables_dir, out_dir=out_dir).select(
+        "id", "ok", "reason", "message.execution_run_id", "message.unified_job_id",
+        manifest.playbook.alias("playbook"), manifest.extra_vars.alias("extra_vars"), manifest["limit"].alias("host_limit"),
+        manifest.forks.alias("forks"), manifest.verbosity.alias("verbosity"),
+        manifest.use_fact_cache.alias("use_fact_cache"), manifest.runner_host_id.alias("runner_host_id"),
+        manifest.galaxy_servers.url.alias("galaxy_urls"))
+
+
+_MANIFEST_FIELDS = {"playbook": "VARCHAR", "extra_vars": "VARCHAR", "limit": "VARCHAR", "forks": "INTEGER",
+                    "verbosity": "INTEGER", "use_fact_cache": "BOOLEAN", "runner_host_id": "BIGINT"}
+
+
+def _fits_sql(path: str, kind: str) -> str:
+    if kind in ("VARCHAR", "BOOLEAN"):
+        return f"coalesce(json_type(p, '{path}') IN ('{kind}', 'NULL'), true)"
+    return (f"(coalesce(json_type(p, '{path}') IN ({INTEGER_TYPES}, 'NULL'), true)"
+            f" AND (coalesce(json_type(p, '{path}'), 'NULL') = 'NULL' OR TRY_CAST(p ->> '{path}' AS {kind}) IS NOT NULL))")
+
+
+_SERVERS = "$.job_manifest.galaxy_servers"
+_MANIFEST_OK_SQL = " AND ".join(
+    [_fits_sql("$.execution_run_id", "VARCHAR"), _fits_sql("$.unified_job_id", "BIGINT"),
+     "coalesce(json_type(p, '$.job_manifest') IN ('OBJECT', 'NULL'), true)"]
+    + [_fits_sql(f"$.job_manifest.{f}", kind) for f, kind in _MANIFEST_FIELDS.items()]
+    + [f"coalesce(json_type(p, '{_SERVERS}') IN ('ARRAY', 'NULL'), true)",
+       f"len(list_filter(json_type(p, '{_SERVERS}[*]'), lambda t: t NOT IN ('OBJECT', 'NULL'))) = 0",
+       f"len(list_filter(json_type(p, '{_SERVERS}[*].url'), lambda t: t NOT IN ('VARCHAR', 'NULL'))) = 0"])
+
+DECODE_JOB_MANIFESTS_SQL = f"""
+WITH s AS (SELECT id, CASE WHEN json_valid(payload) THEN payload END AS p FROM execution_outbox WHERE channel = 'request'),
+r AS (SELECT id, p, CASE WHEN coalesce(json_type(p), '') <> 'OBJECT' THEN 'malformed'
+                         WHEN NOT ({_MANIFEST_OK_SQL}) THEN 'type' END AS reason FROM s),
+k AS (SELECT id, reason, CASE WHEN reason IS NULL THEN p END AS p FROM r)
+SELECT id, reason IS NULL AS ok, reason, p ->> '$.execution_run_id' AS execution_run_id,
+       CAST(p ->> '$.unified_job_id' AS BIGINT) AS unified_job_id,
+       {", ".join(f"CAST(p ->> '$.job_manifest.{f}' AS {kind}) AS {'host_limit' if f == 'limit' else f}"
+                  for f, kind in _MANIFEST_FIELDS.items())},
+       CASE WHEN json_type(p, '{_SERVERS}') = 'ARRAY' THEN
+         list_transform(CAST(json_extract(p, '{_SERVERS}') AS JSON[]), lambda x: x ->> '$.url') END AS galaxy_urls
+FROM k
+"""
+
+
 def audit_outbox_backlog(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every undelivered message labelled waiting, in flight, abandoned or obsolete."""
     t = Tables(spark, tables_dir)
