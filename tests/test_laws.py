@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from runlens.plans import access, catalog, enrich, events, graphs, health, notify, rules, settle, streams
+from runlens.plans import access, catalog, enrich, events, graphs, handover, health, notify, rules, settle, streams
 from runlens.sources.catalog import check_columns
+from runlens.sources.tables import Tables
 from tests.helpers import assert_same, assert_same_rows, scale_dir, spark_rows
 
 
@@ -200,3 +201,17 @@ def test_publishing_names_a_column_of_the_wrong_type():
         check_columns("runner_hosts", declared)
     with pytest.raises(ValueError, match="lacks the column enabled"):
         check_columns("runner_hosts", StructType.fromDDL("id BIGINT, capacity INT"))
+
+
+def test_parts_of_all_organizations_make_up_each_table(spark, odd):
+    out = tempfile.mkdtemp(prefix="handover-")
+    for _ in range(2):
+        counts = handover.split_history_by_organization(spark, odd, out_dir=out).collect()
+    table = "execution_runs"
+    owners = [r.organization_id for r in counts if r.table_name == table]
+    parts = [spark_rows(handover.organization_table(spark, out, table, owner)) for owner in owners]
+    whole = Tables(spark, odd).execution_runs
+    assert len(owners) > 2 and all(rows for _, rows in parts)
+    assert_same_rows(whole.columns, [row for _, rows in parts for row in rows], *spark_rows(whole))
+    plan = handover.organization_table(spark, out, table, owners[0])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan
