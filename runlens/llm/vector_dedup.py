@@ -6,6 +6,10 @@ train. A query visits cells in order of their distance, by the multi-sequence
 traversal of both sorted codebooks, until the share of neighbours that the index
 was asked for is reached. Every pair that meets in a cell is verified by its
 cosine in double precision.
+
+Codebooks grow with the square root of the largest label, so that a cell holds
+about CELL_ROWS of its vectors however many there are. They stop at MAX_CODEWORDS,
+which bounds the sample that they are fitted on.
 """
 
 from __future__ import annotations
@@ -21,8 +25,10 @@ from pyspark.sql import functions as F
 from runlens.llm.common import written
 from runlens.llm.components import components, spanning_forest
 
-CODEWORDS = 16
-SAMPLE_ROWS = 5_000
+MIN_CODEWORDS, MAX_CODEWORDS = 16, 1_000
+CELL_ROWS = 20
+SAMPLE_ROWS = 5_000  # at least; large codebooks take CODEWORD_ROWS for each codeword
+CODEWORD_ROWS = 20
 RECALL = 0.995  # of pairs exactly at the least cosine; closer ones are found more often
 BLOCK_ROWS = 2_000
 
@@ -34,14 +40,20 @@ def unit_rows(vectors) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def codewords(rows: int) -> int:
+    """Size of each codebook for a label of so many vectors."""
+    return min(max(MIN_CODEWORDS, int(np.ceil((rows / CELL_ROWS) ** 0.5))), MAX_CODEWORDS)
+
+
 class MultiIndex:
-    """Two codebooks and the number of cells that a query visits."""
+    """Two codebooks of ``size`` codewords and the number of cells that a query visits."""
 
-    def __init__(self, sample: np.ndarray, cosine: float, recall: float = RECALL, seed: int = 0):
+    def __init__(self, sample: np.ndarray, cosine: float, size: int = MIN_CODEWORDS, recall: float = RECALL, seed: int = 0):
         rng = np.random.default_rng(seed)
         self.cut = sample.shape[1] // 2
-        self.books = [self._codebook(half, rng) for half in (sample[:, :self.cut], sample[:, self.cut:])]
+        self.books = [self._codebook(half, size, rng) for half in (sample[:, :self.cut], sample[:, self.cut:])]
         # Neighbours at the least cosine, made from the sample, show how far a query must go.
+        sample = sample[:SAMPLE_ROWS]
         noise = rng.standard_normal(sample.shape)
         noise -= (noise * sample).sum(axis=1, keepdims=True) * sample
         noise /= np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-12)
@@ -51,12 +63,14 @@ class MultiIndex:
         self.visits = 1 + int(np.quantile(np.minimum(there, back), recall, method="higher"))
 
     @staticmethod
-    def _codebook(x: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    def _codebook(x: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarray:
         """Centres of k-means."""
-        book = x[rng.permutation(len(x))[:CODEWORDS]]
+        book = x[rng.permutation(len(x))[:size]]
         for _ in range(12):
-            own = ((x[:, None] - book) ** 2).sum(axis=2).argmin(axis=1)
-            book = np.stack([x[own == k].mean(axis=0) if (own == k).any() else book[k] for k in range(len(book))])
+            own = ((book ** 2).sum(axis=1) - 2 * x @ book.T).argmin(axis=1)
+            sums, rows = np.zeros_like(book), np.bincount(own, minlength=len(book))[:, None]
+            np.add.at(sums, own, x)
+            book = np.where(rows > 0, sums / np.maximum(rows, 1), book)
         return book
 
     def _distances(self, x: np.ndarray) -> list[np.ndarray]:
@@ -71,8 +85,13 @@ class MultiIndex:
     def _rank(self, x: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """How many cells are nearer to each vector than the given one."""
         first, second = self._distances(x)
-        total = (first[:, :, None] + second[:, None, :]).reshape(len(x), -1)
-        return (total < total[np.arange(len(x)), cells][:, None]).sum(axis=1)
+        i, j = np.divmod(cells, len(self.books[1]))
+        rows = np.arange(len(x))
+        second_at = second[rows, j]
+        # second < second_at + (first_at - first), counted by one search per codeword of the first book
+        limits = second_at[:, None] + (first[rows, i][:, None] - first)
+        second.sort(axis=1)
+        return np.array([np.searchsorted(s, limit).sum() for s, limit in zip(second, limits)])
 
     def traverse(self, x: np.ndarray) -> np.ndarray:
         """The nearest ``visits`` cells of each vector, nearest first."""
@@ -92,10 +111,12 @@ class MultiIndex:
         return out
 
 
-def train(vectors: DataFrame, cosine: float) -> MultiIndex | None:
-    """An index fitted on the SAMPLE_ROWS vectors (column ``embedding``) of lowest random rank."""
-    sample = vectors.select("node", "embedding").orderBy(F.xxhash64("node")).limit(SAMPLE_ROWS).collect()
-    return MultiIndex(unit_rows([r.embedding for r in sample]), cosine) if sample else None
+def train(vectors: DataFrame, cosine: float, largest: int) -> MultiIndex:
+    """An index for labels of up to ``largest`` vectors (column ``embedding``), fitted on those of lowest random rank."""
+    size = codewords(largest)
+    rows = max(SAMPLE_ROWS, CODEWORD_ROWS * size)
+    sample = vectors.select("node", "embedding").orderBy(F.xxhash64("node")).limit(rows).collect()
+    return MultiIndex(unit_rows([r.embedding for r in sample]), cosine, size)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -118,11 +139,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     nodes = written(_usable(rows).groupBy("label", "embedding").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("weight")).withColumn(
         "node", F.monotonically_increasing_id()), "vectors")
-    sizes = [r[0] for r in nodes.select(F.size("embedding")).distinct().collect()]
+    labels = nodes.groupBy(F.size("embedding").alias("size"), "label").agg(F.count("*").alias("rows"))
     found = None
-    for size in sizes:
+    for size, largest in labels.groupBy("size").agg(F.max("rows")).collect():
         own = nodes.filter(F.size("embedding") == size)
-        links = _links(own, train(own, cosine), cosine)
+        links = _links(own, train(own, cosine, largest), cosine)
         found = links if found is None else found.unionByName(links)
     if found is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),

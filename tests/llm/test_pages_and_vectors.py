@@ -64,3 +64,25 @@ def test_vector_groups_equal_all_pairs(spark):
     assert found[204].component_id == found[0].component_id
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in (200, 201, 202, 203, 205, 206, 207))
     assert vector_dedup.near_vectors(table.limit(0)).count() == 0
+
+
+def test_work_per_vector_stays_level_as_a_label_grows():
+    """Made-up clustered vectors: four times as many meet about as many others each, and neighbours are still found."""
+    rng = np.random.default_rng(3)
+    centres = rng.standard_normal((400, 32))
+    met = []
+    for rows in (20_000, 80_000):
+        x = vector_dedup.unit_rows(centres[rng.integers(0, 400, rows)] + 0.8 * rng.standard_normal((rows, 32)))
+        index = vector_dedup.MultiIndex(x[:5_000], 0.93, vector_dedup.codewords(rows))
+        noise = rng.standard_normal((1_000, 32))
+        noise -= (noise * x[-1_000:]).sum(axis=1, keepdims=True) * x[-1_000:]
+        near = 0.93 * x[-1_000:] + (1 - 0.93 ** 2) ** 0.5 * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+        there, back = index.traverse(x[-1_000:]), index.traverse(near)
+        found = (there == index.cells(near)[:, None]).any(axis=1) | (back == index.cells(x[-1_000:])[:, None]).any(axis=1)
+        assert found.mean() > 0.98
+        met.append(np.bincount(index.cells(x), minlength=there.max() + 1)[there].sum(axis=1).mean())
+    assert met[1] < 2 * met[0]
+
+
+def test_codebooks_are_bounded():
+    assert [vector_dedup.codewords(n) for n in (0, 5_000, 80_000, 10 ** 12)] == [16, 16, 64, 1_000]
