@@ -8,11 +8,11 @@ the mean logarithm over its words.
 Counts live in tables partitioned by the hash of the second word, and every
 document's bigrams are sent to the partition that counts them, packed by slices
 of text so that the shuffle carries arrays instead of rows. A word that takes
-more than HOT_SHARE of the text is counted beforehand; its bigrams spread over
-all partitions. There can be no more than 1 / HOT_SHARE such words, so their
-counts go to every task.
+more than HOT_SHARE of the text, or more than HOT_ROWS of its words, is counted
+beforehand; its bigrams spread over all partitions. Such words are few, one in
+HOT_ROWS of a very large text at most, so their counts go to every task.
 
-So do the counts of bigrams that take more than HOT_SHARE themselves: they are
+So do the counts of bigrams that are as frequent themselves: they are
 scored where their text is read and sent nowhere, so no partition grows with
 one bigram. A sample of the text names the candidates, which are then counted in
 all of it. A bigram that the sample misses is scored by its partition, with the
@@ -34,12 +34,18 @@ from runlens.llm.hashing import BASE, mix64, word_hashes
 
 BACKOFF = 0.4
 HOT_SHARE = 1e-5
+HOT_ROWS = 5_000_000  # no word or bigram that is more frequent is counted in one partition
 SAMPLE_STEP = 100  # one of so many bigrams is sampled
 PART_WORDS = 1_000_000
 WORD_BITS = np.uint64(16)  # words are known by the upper 48 bits of their hash; 0 stands for a text's start
 START = np.uint64(0)
 
 
+def hot_limit(total: float) -> float:
+    """The count above which a word or bigram is frequent in a text of ``total`` words."""
+    return min(HOT_SHARE * total, HOT_ROWS)
+
+
 def _bigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First and second words, the text that each bigram is from, and the number of words per text."""
     words, ends = word_hashes(texts)
@@ -76,9 +82,9 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def frequent_bigrams(texts: DataFrame, counts: DataFrame, total: float) -> HotWords:
-    """Bigrams with more than HOT_SHARE of all ``total`` words, counted in the whole column ``text``."""
+    """Bigrams that are frequent among all ``total`` words, counted in the whole column ``text``."""
     sample = counts.filter("sampled")
-    least = HOT_SHARE / 2 * float(sample.agg(F.sum("n")).first()[0] or 0)
+    least = hot_limit(total) / max(total, 1) / 2 * float(sample.agg(F.sum("n")).first()[0] or 0)
     names = [r.word for r in sample.filter(F.col("n") > least).select("word").collect()]
     shared = texts.sparkSession.sparkContext.broadcast(np.sort(np.array(names, np.uint64)))
 
@@ -95,7 +101,7 @@ def frequent_bigrams(texts: DataFrame, counts: DataFrame, total: float) -> HotWo
     if not names:
         return HotWords([], [])
     found = texts.select("text").mapInPandas(count, "pair long, n long").groupBy("pair").agg(
-        F.sum("n").alias("n")).filter(F.col("n") > HOT_SHARE * total).collect()
+        F.sum("n").alias("n")).filter(F.col("n") > hot_limit(total)).collect()
     return HotWords([r.pair for r in found], [r.n for r in found])
 
 
@@ -197,7 +203,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sampled = word_counts(texts)
     counts = sampled.filter("NOT sampled").select("word", "n")
     total = float(counts.filter("word <> 0").agg(F.sum("n")).first()[0] or 0)
-    frequent = counts.filter(F.col("n") > HOT_SHARE * total).collect()
+    frequent = counts.filter(F.col("n") > hot_limit(total)).collect()
     hot = docs.sparkSession.sparkContext.broadcast(HotWords([r.word for r in frequent], [r.n for r in frequent]))
     pairs = docs.sparkSession.sparkContext.broadcast(frequent_bigrams(texts, sampled, total))
     parts = int(total // PART_WORDS) + 1

@@ -138,8 +138,11 @@ def test_language_model_scores_without_words_are_null(docs):
     assert found[14].log_score > found[9].log_score  # a near copy is likelier than a text that stands alone
 
 
-def test_language_model_with_a_line_of_one_repeated_word(spark):
+@pytest.mark.parametrize("rows", [30, 5_000_000])
+def test_language_model_with_a_line_of_one_repeated_word(spark, monkeypatch, rows):
     """Made-up texts: scores equal plain counts, and no partition gets the occurrences of the frequent bigram."""
+    monkeypatch.setattr(lm_scores, "HOT_ROWS", rows)
+    monkeypatch.setattr(lm_scores, "HOT_SHARE", 0.01 if rows == 30 else lm_scores.HOT_SHARE)
     rng = np.random.default_rng(5)
     texts = [" ".join(f"w{x}" for x in rng.zipf(1.5, 200) % 500) + " again" * (100 if i % 2 else 0) for i in range(40)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
