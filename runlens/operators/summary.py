@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.operators.events import CLOSING_EVENTS, KEY, event_keys, split_valid
+from runlens.operators.events import CLOSING_EVENTS, KEY, split_valid
 
 RUN = KEY[0]
 LOG_SCHEMA = ("execution_run_id STRING, block BIGINT, mask BIGINT, last_seq BIGINT, first_ts TIMESTAMP, "
@@ -20,8 +20,11 @@ LOG_SCHEMA = ("execution_run_id STRING, block BIGINT, mask BIGINT, last_seq BIGI
 def news(events: DataFrame, log: DataFrame) -> DataFrame:
     """What a batch of ``events`` adds to the ``log`` of earlier batches."""
     valid, _ = split_valid(events)
-    keyed = event_keys(valid, "event_type", "ts").withColumn("block", F.floor(F.col("seq") / 64)) \
-        .withColumn("bit", F.expr("shiftleft(1L, cast(seq % 64 AS int))")).alias("e")
+    # Everything below groups and joins within a run's block, so the events are shuffled once.
+    blocks = valid.withColumn("block", F.floor(F.col("seq") / 64)).repartition(RUN, "block")
+    keyed = (blocks.groupBy(RUN, "block", "seq").agg(F.min(F.struct("received_at", "event_type", "ts")).alias("first"))
+             .select(RUN, "block", "seq", "first.event_type", "first.ts",
+                     F.expr("shiftleft(1L, cast(seq % 64 AS int))").alias("bit")).alias("e"))
     known = log.select(RUN, "block", "mask").alias("k")
     return (keyed.join(known, (F.col(f"e.{RUN}") == F.col(f"k.{RUN}")) & (F.col("e.block") == F.col("k.block"))
                        & (F.col("e.bit").bitwiseAND(F.col("k.mask")) != 0), "left_anti")

@@ -301,7 +301,8 @@ def refresh_run_summary(spark: SparkSession, tables_dir: str, out_dir: str | Non
     land(spark.createDataFrame([], summary.LOG_SCHEMA).drop("batch"), f"{out}/summary/batch=1970-01-01")
     arrived = Tables(spark, tables_dir).job_events.select(
         "execution_run_id", "seq", "event_type", "ts", "received_at", utc_date(F.col("received_at")).alias("day"))
-    land(arrived.repartitionByRange("day", "received_at"), f"{out}/arrived", "day")
+    # Rebalancing splits a busy day over tasks without a pass over the feed to sample it first.
+    land(arrived.hint("rebalance", "day"), f"{out}/arrived", "day")
     feed = spark.read.schema(arrived.schema).parquet(f"{out}/arrived")
     done = run_summary(spark, out).agg(F.max("updated_on")).first()[0]
     for day in sorted(r.day for r in feed.select("day").distinct().collect()):

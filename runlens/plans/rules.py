@@ -40,11 +40,13 @@ def record_fires(matches: DataFrame, ledger_path: str, requests_path: str,
     """Append matches to the fires ledger and write launch requests for the new ones.
 
     Each batch has a folder of requests of its own, so a replayed batch writes
-    the same requests in the same place and no pair launches twice.
+    the same requests in the same place and no pair launches twice. Requests
+    repeat most of their text, so they are stored compressed.
     """
     batch = batch_id or f"run-{uuid.uuid4().hex}"
     appended = append_new(matches, ledger_path, ["trigger_id", "source_job_id"], batch_id=batch)
-    rules.launch_requests(appended).write.mode("overwrite").json(f"{requests_path}/{BATCH_COLUMN}={batch}")
+    rules.launch_requests(appended).write.mode("overwrite").json(f"{requests_path}/{BATCH_COLUMN}={batch}",
+                                                                  compression="gzip")
     return appended
 
 

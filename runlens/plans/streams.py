@@ -46,8 +46,8 @@ def stream_dedup_events(spark: SparkSession, tables_dir: str, out_dir: str | Non
                         slices: int = 4) -> DataFrame:
     """Each run event once, from the at-least-once feed read as a stream.
 
-    The earliest arrival of each (run, seq) lands in a keyed ledger; copies
-    that come soon after meet in the stream's state, later ones find their key taken.
+    The earliest arrival of each (run, seq) lands in a keyed ledger once no earlier
+    copy can come; later copies find their key taken.
     """
     out = out_dir or fresh_workspace(spark, "stream_dedup_events")
     events, ledger = Tables(spark, tables_dir).job_events, f"{out}/events"
@@ -117,8 +117,8 @@ def stream_run_liveness(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Stale, revived and lost alerts per run from the event feed read as a stream.
 
     The feed is replayed in arrival order; a first stream drops rows that are
-    late for their arrival watermark and writes each run's sign times, and a
-    second stream folds them per run with event-time timers. At the end of the
+    late for their arrival watermark and writes each run's signs by the minute, and
+    a second stream folds them per run with event-time timers. At the end of the
     feed the alerts due up to the final watermark are out.
     """
     out = out_dir or fresh_workspace(spark, "stream_run_liveness")
@@ -133,7 +133,8 @@ def stream_run_liveness(spark: SparkSession, tables_dir: str, out_dir: str | Non
         found = liveness_alerts(read_feed(spark, gate.signs_dir, SIGN_SCHEMA))
         run_available(found.writeStream.format("parquet").option("path", f"{out}/alerts"), f"{out}/checkpoint-alerts")
 
-    replay_as_feed(t.job_events, "received_at", f"{out}/feed", slices, catch_up)
+    signs = t.job_events.select("execution_run_id", "event_type", "ts", "received_at")
+    replay_as_feed(signs, "received_at", f"{out}/feed", slices, catch_up)
     gate.close_feed(spark)
     alert()
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/alerts")

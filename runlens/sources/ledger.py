@@ -60,11 +60,11 @@ def new_rows(rows: DataFrame, existing: DataFrame | None, keys: Sequence[str],
     if existing is None:
         return fresh
     if partition_by is not None:
-        span = fresh.agg(F.min(partition_by).alias("low"), F.max(partition_by).alias("high"),
+        span = rows.agg(F.min(partition_by).alias("low"), F.max(partition_by).alias("high"),
                          F.count_if(F.col(partition_by).isNull()).alias("nulls")).first()
         touched = F.col(partition_by).between(span["low"], span["high"])
         existing = existing.filter(touched | F.col(partition_by).isNull() if span["nulls"] else touched)
-    return fresh.join(existing.select(*keys).dropDuplicates(list(keys)), list(keys), "left_anti")
+    return fresh.join(existing.select(*keys), list(keys), "left_anti")
 
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str],
@@ -90,14 +90,3 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str],
     if written is None:
         return spark.createDataFrame([], rows.schema)
     return written.filter(F.col(BATCH_COLUMN) == batch).select(*rows.columns)
-
-
-def replace_batch(rows: DataFrame, path: str, batch_id: str, partition_by: str) -> None:
-    """Write ``rows`` as one batch of a ledger, without comparing keys.
-
-    For rows whose keys are known to be new. Writing a batch again replaces it,
-    so a repeated stream epoch leaves one copy.
-    """
-    (rows.withColumn(BATCH_COLUMN, F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by, BATCH_COLUMN).parquet(path))

@@ -1,16 +1,14 @@
 """Exactly one copy of each event from an at-least-once feed.
 
 The relay delivers run events at least once: a copy may come seconds or
-hours after the first. Copies that follow each other within the delay meet in
-the state store: a session per (run, sequence number) keeps the earliest
-arrival and closes once no copy came for that long. (Plain deduplication
-within the watermark would keep any of the copies that share a micro-batch.)
-
-Closed sessions land in a keyed ledger. An event that arrived within the
-delay after it happened can have no earlier session, so it lands without a
-look at the ledger. Only the few that arrived later than that are compared
-with the ledger, and only with the dates they fall on, as copies carry the
-same event time.
+hours after the first. Events that arrived within the delay before the newest
+one are held back in a small folder, as an earlier copy may still come; the
+next micro-batch takes them up. All others land in a keyed ledger: of the
+copies in a batch the earliest arrival, and none whose key is there already.
+
+The ledger is compared by key alone, and only on the dates that a batch's
+events fall on, as copies carry the same event time. So nothing but the last
+minutes of the feed is ever kept as state.
 """
 
 from __future__ import annotations
@@ -23,47 +21,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from runlens.functions.time import utc_date
-from runlens.sources.ledger import BATCH_COLUMN, new_rows, read_ledger, replace_batch
+from runlens.sources.ledger import append_new, read_ledger
 
 EVENT_KEYS = ("execution_run_id", "seq")
 DATE_COLUMN = "event_date"
 DELAY = timedelta(minutes=10)
 
 
-def first_copies(feed: DataFrame, keys: Sequence[str] = EVENT_KEYS, arrival: str = "received_at",
-                 delay: timedelta = DELAY) -> DataFrame:
-    """The earliest of all copies that follow each other within ``delay``, once that has passed.
-
-    ``arrival`` must not fall from one micro-batch to the next by more than the delay.
-    """
-    gap = f"{int(delay.total_seconds())} seconds"
-    others = F.struct(*(c for c in feed.columns if c not in keys))
-    return (feed.withWatermark(arrival, gap).groupBy(F.session_window(arrival, gap), *keys)
-            .agg(F.min_by(others, F.col(arrival)).alias("first"))
-            .select(*keys, "first.*"))
-
-
 def dedup_feed(feed: DataFrame, ledger_path: str, keys: Sequence[str] = EVENT_KEYS,
                arrival: str = "received_at", event_time: str = "ts",
                delay: timedelta = DELAY) -> DataStreamWriter:
     """A stream writer that lands each key of ``feed`` once in the ledger at ``ledger_path``.
 
-    ``event_time`` is never after ``arrival``, and all copies of a key share it.
+    ``arrival`` must not fall from one micro-batch to the next by more than the
+    delay, and all copies of a key share ``event_time``. Events held back are
+    in ``<ledger_path>-open``, a folder per batch.
     """
-    prompt = F.unix_micros(arrival) - F.unix_micros(event_time) <= int(delay.total_seconds() * 1_000_000)
-
     def land(batch: DataFrame, epoch_id: int) -> None:
-        # Rows that only end a feed have no key. A filter in the stream itself would hide them from its watermark.
-        dated = batch.filter(F.col(keys[0]).isNotNull()).withColumn(DATE_COLUMN, utc_date(F.col(event_time))).persist()
-        if dated.isEmpty():
-            return
-        replace_batch(dated.filter(prompt), ledger_path, f"epoch-{epoch_id}", DATE_COLUMN)
-        late, own = dated.filter(~prompt), f"epoch-{epoch_id}-late"
-        known = read_ledger(batch.sparkSession, ledger_path, keep_batch=True)
-        if known is not None:
-            known = known.filter(F.col(BATCH_COLUMN) != own)
-        replace_batch(new_rows(late, known, list(keys), [F.col(arrival).asc()], DATE_COLUMN),
-                      ledger_path, own, DATE_COLUMN)
-        dated.unpersist()
-
-    return first_copies(feed, keys, arrival, delay).writeStream.foreachBatch(land)
+        newest = batch.agg(F.max(F.unix_micros(arrival))).first()[0] or 0
+        settled = F.col(arrival) < F.timestamp_micros(F.lit(newest - int(delay.total_seconds() * 1_000_000)))
+        held = read_ledger(batch.sparkSession, f"{ledger_path}-open/epoch-{epoch_id - 1}")
+        # Rows that only end a feed have no key.
+        rows = (batch if held is None else batch.unionByName(held)).filter(F.col(keys[0]).isNotNull())
+        rows.filter(~settled).write.mode("overwrite").parquet(f"{ledger_path}-open/epoch-{epoch_id}")
+        append_new(rows.filter(settled).withColumn(DATE_COLUMN, utc_date(F.col(event_time))), ledger_path, list(keys),
+                   [F.col(arrival).asc()], f"epoch-{epoch_id}", DATE_COLUMN)
+
+    return feed.writeStream.foreachBatch(land)

@@ -10,17 +10,20 @@ Two chained streams do the work:
 
 1. ``ArrivalGate`` reads the raw feed in arrival order. A row whose event time
    is older than the arrival watermark when it arrives (the latest earlier
-   arrival minus the delay) is dropped, exactly per row. Each batch writes the
-   distinct sign times per run, tagged local or remote, as one subfolder of
-   the ``signs`` folder. The alert stream runs between batches of this one,
-   so it takes them whole and in order.
-2. ``alerts`` reads ``signs`` as a stream with a watermark on arrival time and
-   keeps per run a few scalars plus the signs not yet behind the watermark
-   (at most ``delay`` of them). Signs are folded in event-time order only
-   once the watermark has passed them, and timers at the stale and lost
-   deadlines fire when it passes those, so the alerts do not depend on how
-   the feed was cut into micro-batches. Alerts are stamped with the
+   arrival minus the delay) is dropped, exactly per row. Signs within one
+   minute leave no gap, so each batch writes one row per run and minute,
+   tagged local or remote, as one subfolder of the ``signs`` folder. The alert
+   stream runs between batches of this one, so it takes them whole and in order.
+2. ``alerts`` reads ``signs`` as a stream with a watermark on arrival time. The
+   state holds, per run, its stretches of signs without a stale gap: the last
+   one behind the watermark and those after it. An alert depends only on signs
+   up to its own time, so it is out once the watermark has passed that time,
+   and a timer waits for the next one. The alerts therefore do not depend on
+   how the feed was cut into micro-batches, and they are stamped with the
    deadline (or the reviving sign's time), never with processing time.
+
+Runs are dealt over ``SHARES`` shares, and each share folds all its runs at once:
+a call per run would cost far more than the fold itself.
 """
 
 from __future__ import annotations
@@ -42,15 +45,19 @@ from runlens.streaming.replay import land
 # Event types that close a run: the play's final statistics, or a failure
 # event written when the run was declared lost.
 FINISH_EVENTS = ("playbook_on_stats", "JOB_FAILED")
-SIGN_SCHEMA = "run_id STRING, ts TIMESTAMP, finishes BOOLEAN, local BOOLEAN, received_at TIMESTAMP"
+SIGN_SCHEMA = ("run_id STRING, first_ts TIMESTAMP, last_ts TIMESTAMP, finish_ts TIMESTAMP, local BOOLEAN, "
+               "received_at TIMESTAMP")
 ALERT_SCHEMA = "run_id STRING, alert STRING, ts TIMESTAMP"
-STATE_SCHEMA = ("last_us BIGINT, stale_sent BOOLEAN, phase STRING, local BOOLEAN, "
-                "pending STRING")
-_MIN = 60_000_000
+# One entry per stretch in each array; times in microseconds. Alerts before ``due_us`` are out.
+STATE_SCHEMA = ("run_id ARRAY<STRING>, first ARRAY<BIGINT>, last ARRAY<BIGINT>, finish ARRAY<BIGINT>, "
+                "local ARRAY<BOOLEAN>, due_us BIGINT")
+STRETCH = ["run_id", "first", "last", "finish", "local"]
+SHARES = 512
+NEVER = 1 << 62
 
 
 class ArrivalGate:
-    """First stream: drop late rows per arrival watermark, write distinct signs per run."""
+    """First stream: drop late rows per arrival watermark, write the signs per run and minute."""
 
     def __init__(self, out_dir: str, runs: DataFrame, delay: timedelta = timedelta(minutes=10)):
         self.out = out_dir.rstrip("/")
@@ -81,11 +88,12 @@ class ArrivalGate:
         judged = with_prior_max(batch, "received_at", "received_at", "_prior", seen)
         bound = F.col("_prior") - F.expr(f"INTERVAL {int(self.delay.total_seconds())} SECONDS")
         kept = judged.filter(F.col("_prior").isNull() | (F.col("ts") >= bound))
-        signs = (kept.groupBy(F.col("execution_run_id").alias("run_id"), "ts")
-                 .agg(F.bool_or(F.col("event_type").isin(*FINISH_EVENTS)).alias("finishes"),
+        finish = F.when(F.col("event_type").isin(*FINISH_EVENTS), F.col("ts"))
+        signs = (kept.groupBy(F.col("execution_run_id").alias("run_id"), F.floor(F.unix_micros("ts") / 60_000_000))
+                 .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.min(finish).alias("finish_ts"),
                       F.max("received_at").alias("received_at"))
                  .join(self.hosts, "run_id", "left")
-                 .select("run_id", "ts", "finishes", F.col("runner_host_id").isNull().alias("local"),
+                 .select("run_id", "first_ts", "last_ts", "finish_ts", F.col("runner_host_id").isNull().alias("local"),
                          "received_at"))
         signs.write.mode("overwrite").parquet(f"{self.signs_dir}/epoch-{epoch_id:09d}")
         batch_max = batch.agg(F.max("received_at")).first()[0]
@@ -108,98 +116,80 @@ class ArrivalGate:
         gives the alert stream one more batch at the final watermark.
         """
         last = self._carried(spark, 1 << 62)
-        land(spark.createDataFrame([(None, last, False, True, last)], SIGN_SCHEMA), f"{self.signs_dir}/zz-end")
+        land(spark.createDataFrame([(None, last, last, None, True, last)], SIGN_SCHEMA), f"{self.signs_dir}/zz-end")
+
+
+def _micros(times: pd.Series) -> np.ndarray:
+    return times.to_numpy("datetime64[us]").view(np.int64)
 
 
-def _pending(text: str | None) -> list[tuple[int, bool]]:
-    if not text:
-        return []
-    return [(int(x[:-1]), x[-1] == "f") for x in text.split(",")]
+def _signs(batch: pd.DataFrame) -> pd.DataFrame:
+    """Rows of the sign table as stretches."""
+    finish = np.where(batch["finish_ts"].isna(), NEVER, _micros(batch["finish_ts"]))
+    found = pd.DataFrame({"run_id": batch["run_id"], "first": _micros(batch["first_ts"]),
+                          "last": _micros(batch["last_ts"]), "finish": finish, "local": batch["local"].astype(bool)})
+    return found[found["run_id"].notna()]
 
 
-def _encode(pending: list[tuple[int, bool]]) -> str:
-    return ",".join(f"{us}{'f' if fin else 's'}" for us, fin in pending)
+def _stretches(rows: pd.DataFrame, stale_after_us: int) -> pd.DataFrame:
+    """``rows`` joined to stretches without a stale gap, in order per run, with the start of the ``next`` one."""
+    rows = rows.assign(run=pd.factorize(rows["run_id"])[0])
+    # The newest word on where a run executes counts.
+    rows["local"] = rows.groupby("run")["local"].transform("last")
+    rows = rows.sort_values(["run", "first"])
+    before = rows.groupby("run")["last"].cummax().groupby(rows["run"]).shift(fill_value=-NEVER)
+    stretch = (rows["first"] >= before + stale_after_us).cumsum()
+    found = rows.groupby(stretch).agg({"run": "first", "run_id": "first", "first": "first", "last": "max",
+                                       "finish": "min", "local": "first"})
+    found["finish"] = found.groupby("run")["finish"].transform("min")
+    found["next"] = found.groupby("run")["first"].shift(-1, fill_value=NEVER)
+    return found
 
 
 def _tracker(stale_after_us: int, lost_after_us: int):
     def track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        run_id = key[0]
-        if run_id is None:
-            return
-        if state.exists:
-            last, stale_sent, phase, local, pending_text = state.get
-            pending = _pending(pending_text)
-        else:
-            last, stale_sent, phase, local, pending = None, False, "active", True, []
+        *known, due = state.get if state.exists else ([], [], [], [], [], 0)
+        rows = [pd.DataFrame(dict(zip(STRETCH, known)))] if known[0] else []
         if not state.hasTimedOut:
-            for pdf in batches:
-                if len(pdf):
-                    # Plain numpy views: pandas conversions cost more than the fold itself.
-                    local = bool(pdf["local"].to_numpy()[0])
-                    us = pdf["ts"].to_numpy("datetime64[us]").view(np.int64).tolist()
-                    pending.extend(zip(us, pdf["finishes"].to_numpy(dtype=bool).tolist()))
-        watermark = state.getCurrentWatermarkMs() * 1000
-        pending.sort()
-        ready = [p for p in pending if p[0] < watermark]
-        pending = [p for p in pending if p[0] >= watermark]
-        out: list[tuple[str, int]] = []
-
-        def emit(alert: str, at: int, finish_at: int | None) -> None:
-            if finish_at is None or at < finish_at:
-                out.append((alert, at))
-
-        for sign_us, finishes in ready:
-            if phase != "active":
-                break
-            finish_at = sign_us if finishes else None
-            if last is not None:
-                stale_at = last + stale_after_us
-                if sign_us >= stale_at:
-                    if not stale_sent:
-                        emit("stale", stale_at, finish_at)
-                    lost_at = stale_at + lost_after_us
-                    if local and sign_us >= lost_at:
-                        emit("lost", lost_at, finish_at)
-                        phase = "lost"
-                        break
-                    emit("revived", sign_us, finish_at)
-            last, stale_sent = sign_us, False
-            if finishes:
-                phase = "finished"
-        next_timer = None
-        if phase == "active" and last is not None:
-            stale_at = last + stale_after_us
-            if not stale_sent and stale_at < watermark:
-                out.append(("stale", stale_at))
-                stale_sent = True
-            lost_at = stale_at + lost_after_us
-            if local and stale_sent and lost_at < watermark:
-                out.append(("lost", lost_at))
-                phase = "lost"
-            elif not stale_sent:
-                next_timer = stale_at
-            elif local:
-                next_timer = lost_at
-        if phase != "active":
-            pending = []
-        if pending:
-            next_timer = min(pending[0][0], next_timer) if next_timer is not None else pending[0][0]
-        state.update((last, stale_sent, phase, local, _encode(pending)))
-        if next_timer is not None:
-            state.setTimeoutTimestamp(max(next_timer // 1000, state.getCurrentWatermarkMs()))
-        if out:
-            yield pd.DataFrame({"run_id": [run_id] * len(out), "alert": [a for a, _ in out],
-                                "ts": np.array([us for _, us in out], dtype="datetime64[us]")})
+            rows += [signs for signs in map(_signs, batches) if len(signs)]
+        if not rows:
+            return
+        watermark = max(state.getCurrentWatermarkMs() * 1000, due)
+        runs = _stretches(pd.concat(rows, ignore_index=True), stale_after_us)
+
+        stale_at = runs["last"] + stale_after_us
+        lost_at = stale_at + lost_after_us
+        lost = runs["local"] & (runs["next"] >= lost_at)
+        runs["lost_first"] = lost_at.where(lost, NEVER).groupby(runs["run"]).transform("min")
+        found = pd.concat([runs.assign(alert="stale", at=stale_at), runs[lost].assign(alert="lost", at=lost_at[lost]),
+                           runs[~lost & (runs["next"] < NEVER)].assign(alert="revived", at=runs["next"])])
+        found = found[(found["at"] >= due) & (found["at"] < found["finish"]) & (found["at"] <= found["lost_first"])]
+
+        kept = runs[runs["next"] >= watermark]
+        # A lost run says nothing more, like a finished one.
+        ended = kept["finish"].where(kept["lost_first"] >= watermark, np.minimum(kept["finish"], kept["lost_first"]))
+        kept = kept.assign(finish=ended)
+        state.update((*(kept[c].tolist() for c in STRETCH), watermark))
+        later = found.loc[found["at"] >= watermark, "at"]
+        if len(later):
+            state.setTimeoutTimestamp(max(int(later.min()) // 1000, state.getCurrentWatermarkMs()))
+        out = found[found["at"] < watermark]
+        if len(out):
+            yield pd.DataFrame({"run_id": out["run_id"], "alert": out["alert"],
+                                "ts": out["at"].to_numpy().astype("datetime64[us]")})
     return track
 
 
 def alerts(signs: DataFrame, delay: timedelta = timedelta(minutes=10),
            stale_after: timedelta = timedelta(minutes=2),
            lost_after: timedelta = timedelta(minutes=10)) -> DataFrame:
-    """Alert rows from a (streaming) sign table written by ``ArrivalGate``."""
+    """Alert rows from a (streaming) sign table written by ``ArrivalGate``.
+
+    ``stale_after`` is at least the minute that a row of signs covers.
+    """
     track = _tracker(int(stale_after.total_seconds() * 1_000_000),
                      int(lost_after.total_seconds() * 1_000_000))
     return (signs.withWatermark("received_at", f"{int(delay.total_seconds())} seconds")
-            .groupBy("run_id")
+            .withColumn("share", F.pmod(F.xxhash64("run_id"), F.lit(SHARES))).groupBy("share")
             .applyInPandasWithState(track, ALERT_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))

@@ -85,3 +85,17 @@ def assert_same_rows(got_cols, got_rows, exp_cols, exp_rows) -> None:
 def assert_same(spark_df, sql: str, tables_dir: str) -> None:
     """The Spark result equals the SQL result as a multiset of rows (columns by name)."""
     assert_same_rows(*spark_rows(spark_df), *sql_rows(sql, tables_dir))
+
+
+def folder_size(path: str) -> int:
+    return sum(os.path.getsize(p) for p in glob.glob(f"{path}/**/*", recursive=True) if os.path.isfile(p))
+
+
+def write_matching_jobs(spark, tables_dir: str, jobs: int) -> None:
+    """Tables of one trigger rule and ``jobs`` finished jobs that match it, all made up."""
+    spark.sql(f"""SELECT id, concat('job ', id) AS name, 1L AS unified_job_template_id, 1L AS organization_id,
+                         'successful' AS status, timestamp_seconds(1704067200 + id) AS created_at
+                  FROM range({jobs})""").write.parquet(f"{tables_dir}/unified_jobs.parquet")
+    spark.sql("""SELECT 1L AS id, 'restart' AS name, true AS enabled, 'job_finished' AS event_type,
+                        7L AS unified_job_template_id, timestamp_seconds(1600000000) AS created_at
+              """).write.parquet(f"{tables_dir}/event_triggers.parquet")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from runlens.plans import access, catalog, enrich, events, graphs, handover, health, notify, rules, settle, streams
 from runlens.sources.catalog import check_columns
 from runlens.sources.tables import Tables
-from tests.helpers import assert_same, assert_same_rows, scale_dir, spark_rows
+from tests.helpers import assert_same, assert_same_rows, scale_dir, spark_rows, folder_size, write_matching_jobs
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +75,15 @@ def test_trigger_fires_land_once_and_request_launches(spark, odd):
     assert launches.count() == first.filter(F.col("target_kind") != "none").count()
 
 
+def test_launch_requests_are_stored_compactly(spark):
+    """Made-up jobs that all match one rule."""
+    tables, out = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="compact-")
+    write_matching_jobs(spark, tables, 20_000)
+    assert rules.trigger_fire_ledger(spark, tables, out_dir=out).count() == 20_000
+    assert spark.read.json(f"{out}/launch_requests").count() == 20_000
+    assert folder_size(f"{out}/launch_requests") < 30 * 20_000
+
+
 def test_notification_fanout_delivers_once(spark, odd):
     out = tempfile.mkdtemp(prefix="fanout-")
     first = notify.notification_fanout(spark, odd, out_dir=out)

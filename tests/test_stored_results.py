@@ -30,6 +30,13 @@ def test_summary_from_daily_batches_equals_one_calculation(spark, odd):
     assert_same(events.run_summary(spark, out), sql, tables)
 
 
+def test_a_batch_is_shuffled_once(spark, odd):
+    """Grouping and the comparison with the log share one shuffle of the events; the log takes the other."""
+    log = spark.createDataFrame([], events.summary.LOG_SCHEMA)
+    plan = events.summary.news(spark.read.parquet(f"{odd}/job_events.parquet"), log)._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Exchange hashpartitioning") <= 2
+
+
 def test_health_jobs_read_the_summary_instead_of_the_feed(spark, odd):
     out = tempfile.mkdtemp(prefix="summary-")
     feed = spark.read.parquet(f"{odd}/job_events.parquet")

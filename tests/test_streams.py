@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the micro-batch split, and survive restarts."""
 
+import os
 import tempfile
 from datetime import datetime, timedelta
 
@@ -14,7 +15,7 @@ from runlens.streaming.feeds import read_feed
 from runlens.streaming.liveness import ALERT_SCHEMA, SIGN_SCHEMA, ArrivalGate, alerts
 from runlens.streaming.replay import end_feed, replay_as_feed
 from runlens.streaming.runner import run_available
-from tests.helpers import assert_same, scale_dir
+from tests.helpers import assert_same, folder_size, scale_dir, write_matching_jobs
 
 
 @pytest.fixture(scope="module")
@@ -150,6 +151,35 @@ def test_liveness_holds_alerts_past_the_final_watermark(spark):
     assert got == [("S", "stale", _at(2))]
 
 
+def test_signs_take_a_row_per_run_and_minute(spark):
+    """A run that reports every second for ten minutes, as made up here."""
+    out = tempfile.mkdtemp(prefix="signs-")
+    events = spark.createDataFrame([_event("A", s, s / 60) for s in range(600)], SCHEMAS["job_events"])
+    gate = ArrivalGate(f"{out}/gate", spark.createDataFrame([("A", None)], "id STRING, runner_host_id BIGINT"))
+    gate.process(events, 0)
+    signs = spark.read.schema(SIGN_SCHEMA).parquet(f"{gate.signs_dir}/*")
+    assert signs.count() == 10
+    assert signs.agg(F.min("first_ts"), F.max("last_ts")).first()[:] == (_at(0), _at(599 / 60))
+
+
+def test_dedup_holds_back_only_the_last_minutes(spark):
+    """Made-up events an hour apart: nothing but the newest waits for copies, and no other state is kept."""
+    out = tempfile.mkdtemp(prefix="held-")
+    events = spark.createDataFrame([_event("A", n, 60 * n) for n in range(20)], SCHEMAS["job_events"])
+    replay_as_feed(events, "received_at", f"{out}/feed", 1, lambda: run_available(
+        dedup_feed(read_feed(spark, f"{out}/feed", SCHEMAS["job_events"]), f"{out}/ledger"), f"{out}/checkpoint"))
+    assert read_ledger(spark, f"{out}/ledger").count() == 19
+    assert not os.path.exists(f"{out}/checkpoint/state")
+
+
+def test_trigger_stream_stores_requests_compactly(spark):
+    """Made-up jobs that all match one rule."""
+    tables, out = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="compact-")
+    write_matching_jobs(spark, tables, 20_000)
+    assert streams.stream_trigger_matches(spark, tables, out_dir=out, slices=2).count() == 20_000
+    assert folder_size(f"{out}/launch_requests") < 30 * 20_000
+
+
 def test_routing_stream_delivers_each_event_once(spark, odd):
     from runlens.operators import graphs as graph_ops
     from runlens.operators.notifications import route_notifications
