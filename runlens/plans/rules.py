@@ -36,15 +36,18 @@ WHERE t.enabled
 
 
 def record_fires(matches: DataFrame, ledger_path: str, requests_path: str,
-                 batch_id: str | None = None) -> DataFrame:
+                 batch_id: str | None = None, distinct: bool = False) -> DataFrame:
     """Append matches to the fires ledger and write launch requests for the new ones.
 
+    ``distinct`` says that no pair comes twice in ``matches``, so that they need no shuffle.
+
     Each batch has a folder of requests of its own, so a replayed batch writes
     the same requests in the same place and no pair launches twice. Requests
     repeat most of their text, so they are stored compressed.
     """
     batch = batch_id or f"run-{uuid.uuid4().hex}"
-    appended = append_new(matches, ledger_path, ["trigger_id", "source_job_id"], batch_id=batch)
+    appended = append_new(matches, ledger_path, ["trigger_id", "source_job_id"], batch_id=batch,
+                          group="source_job_id", distinct=distinct)
     rules.launch_requests(appended).write.mode("overwrite").json(f"{requests_path}/{BATCH_COLUMN}={batch}",
                                                                   compression="gzip")
     return appended
@@ -53,7 +56,9 @@ def record_fires(matches: DataFrame, ledger_path: str, requests_path: str,
 def trigger_fire_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record matches in the fires ledger; each (trigger, job) pair lands once across reruns."""
     out = out_dir or fresh_workspace(spark, "trigger_fire_ledger")
-    return record_fires(match_triggers(spark, tables_dir), f"{out}/fires", f"{out}/launch_requests")
+    t = Tables(spark, tables_dir)
+    return record_fires(rules.match_once(t.unified_jobs, t.event_triggers), f"{out}/fires", f"{out}/launch_requests",
+                        distinct=True)
 
 
 def trigger_chain_depth(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ A ledger that grows with history (every event key ever seen) should not be
 read whole for every append. When each key's rows agree on some coarse
 column, such as the event date of an event, the ledger can be partitioned by
 it (``partition_by``): an append then reads only the range of partitions its
-own rows span, and Parquet partition pruning skips the rest.
+own rows span, and Parquet partition pruning skips the rest. Where a batch
+has far more rows than, say, jobs that they belong to, ``group`` names that
+column: keys are then compared only if the ledger knows some of these jobs.
 """
 
 from __future__ import annotations
@@ -45,20 +47,27 @@ def first_per_key(rows: DataFrame, keys: Sequence[str],
     if not order_by:
         return rows.dropDuplicates(list(keys))
     w = Window.partitionBy(*keys).orderBy(*order_by)
-    return (rows.withColumn("_rank", F.row_number().over(w))
-            .filter(F.col("_rank") == 1).drop("_rank"))
+    # Few keys repeat, so a search for each key's first row before the shuffle, as a rank gets, would only sort twice.
+    return rows.withColumn("_first", F.lag(F.lit(1)).over(w).isNull()).filter("_first").drop("_first")
 
 
 def new_rows(rows: DataFrame, existing: DataFrame | None, keys: Sequence[str],
-             order_by: Sequence[Column] | None = None, partition_by: str | None = None) -> DataFrame:
+             order_by: Sequence[Column] | None = None, partition_by: str | None = None,
+             group: str | None = None, distinct: bool = False) -> DataFrame:
     """Rows of ``rows`` whose key is not in ``existing``, one per key.
 
     With ``partition_by``, only the ledger partitions between the smallest and
     the largest value in ``rows`` are read (a key's rows must agree on it).
+    With ``group``, one of the keys, nothing is compared if ``existing`` has none
+    of its values. ``distinct`` says that no key repeats within ``rows``.
     """
-    fresh = first_per_key(rows, keys, order_by)
+    fresh = rows if distinct else first_per_key(rows, keys, order_by)
     if existing is None:
         return fresh
+    if group is not None:
+        known = existing.select(group).distinct().join(rows.select(group).distinct(), group)
+        if known.isEmpty():
+            return fresh
     if partition_by is not None:
         span = rows.agg(F.min(partition_by).alias("low"), F.max(partition_by).alias("high"),
                          F.count_if(F.col(partition_by).isNull()).alias("nulls")).first()
@@ -69,7 +78,8 @@ def new_rows(rows: DataFrame, existing: DataFrame | None, keys: Sequence[str],
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str],
                order_by: Sequence[Column] | None = None,
-               batch_id: str | None = None, partition_by: str | None = None) -> DataFrame:
+               batch_id: str | None = None, partition_by: str | None = None,
+               group: str | None = None, distinct: bool = False) -> DataFrame:
     """Append the unseen keys of ``rows`` to the ledger at ``path``; existing rows win.
 
     Returns the appended rows (possibly none). ``batch_id`` names the batch
@@ -77,15 +87,16 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str],
     nothing new. ``partition_by`` names a column of ``rows`` that all rows of
     a key share; the ledger is partitioned by it so appends read only the
     partitions they touch. A ledger keeps the partitioning it was created with.
+    ``group`` and ``distinct`` are those of ``new_rows``.
     """
     spark = rows.sparkSession
     existing = read_ledger(spark, path)
-    fresh = new_rows(rows, existing, keys, order_by, partition_by)
+    fresh = new_rows(rows, existing, keys, order_by, partition_by, group, distinct)
     # Batch ids start with a letter, so partition discovery always reads them as text.
     batch = batch_id or f"run-{uuid.uuid4().hex}"
     layout = [partition_by, BATCH_COLUMN] if partition_by else [BATCH_COLUMN]
     (fresh.withColumn(BATCH_COLUMN, F.lit(batch))
-     .write.mode("append").partitionBy(*layout).parquet(path))
+     .write.mode("append").partitionBy(*layout).parquet(path, compression="zstd"))
     written = read_ledger(spark, path, keep_batch=True)
     if written is None:
         return spark.createDataFrame([], rows.schema)

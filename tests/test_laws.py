@@ -224,3 +224,21 @@ def test_parts_of_all_organizations_make_up_each_table(spark, odd):
     assert_same_rows(whole.columns, [row for _, rows in parts for row in rows], *spark_rows(whole))
     plan = handover.organization_table(spark, out, table, owners[0])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: []" not in plan
+
+
+def test_matches_are_recorded_without_a_shuffle(spark):
+    """Made-up jobs and a rule; where a job comes twice, its pair is still recorded once."""
+    from runlens.operators.rules import match_once
+    from runlens.sources.ledger import new_rows
+
+    tables = tempfile.mkdtemp(prefix="tables-")
+    write_matching_jobs(spark, tables, 100)
+    jobs, triggers = Tables(spark, tables).unified_jobs, Tables(spark, tables).event_triggers
+    keys = ["trigger_id", "source_job_id"]
+    earlier = spark.createDataFrame([(1, 1000)], "trigger_id BIGINT, source_job_id BIGINT")
+    fresh = new_rows(match_once(jobs, triggers), earlier, keys, group="source_job_id", distinct=True)
+    assert fresh.count() == 100
+    assert "Exchange hashpartitioning" not in fresh._jdf.queryExecution().executedPlan().toString()
+    assert match_once(jobs.union(jobs), triggers).count() == 100
+    known = match_once(jobs.filter("id < 40"), triggers)
+    assert new_rows(match_once(jobs, triggers), known, keys, group="source_job_id", distinct=True).count() == 60
