@@ -72,7 +72,7 @@ def stream_trigger_matches(spark: SparkSession, tables_dir: str, out_dir: str |
     fires, requests = f"{out}/fires", f"{out}/launch_requests"
 
     def record(matches: DataFrame, batch_id: str) -> DataFrame:
-        return record_fires(matches, fires, requests, batch_id=batch_id)
+        return record_fires(matches, fires, requests, batch_id=batch_id, distinct=True)
 
     def catch_up() -> None:
         run_available(match_stream(feed_of(spark, "unified_jobs", out), t.event_triggers, record), f"{out}/checkpoint")

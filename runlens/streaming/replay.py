@@ -2,8 +2,8 @@
 
 A backfill pushes past rows through the same streaming job that handles live
 ones. Order matters only between micro-batches, so the rows are cut into
-contiguous slices of the arrival column. Each slice is written by as many
-tasks as its size asks for, and one pass of the stream takes it whole before
+contiguous slices of the arrival column. Each slice is written by the tasks
+that read it, without a shuffle, and one pass of the stream takes it whole before
 the next slice lands; rows with equal arrival times never straddle two
 slices. Slices that are in the feed already are left alone, so a replay that
 was stopped goes on where it was, and a repeated one feeds nothing twice.
@@ -42,7 +42,7 @@ def replay_as_feed(rows: DataFrame, arrival: str, feed_dir: str, slices: int,
     for i, (start, end) in enumerate(zip(edges, edges[1:])):
         own = rows.filter((F.col(arrival) >= F.timestamp_micros(F.lit(start)))
                           & (F.col(arrival) < F.timestamp_micros(F.lit(end))))
-        land(own.repartitionByRange(arrival), f"{feed_dir}/{prefix}-{i:06d}")
+        land(own, f"{feed_dir}/{prefix}-{i:06d}")
         catch_up()
 
 

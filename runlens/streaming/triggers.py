@@ -17,12 +17,12 @@ from runlens.operators import rules
 
 def match_stream(jobs: DataFrame, triggers: DataFrame,
                  record: Callable[[DataFrame, str], DataFrame]) -> DataStreamWriter:
-    """A stream writer that matches each batch of jobs and hands the matches to ``record``.
+    """A stream writer that matches each batch of jobs and hands the matches, each pair once, to ``record``.
 
     ``record(matches, batch_id)`` appends to the fires ledger; it receives the
     epoch as batch id so a replayed epoch is recognized.
     """
     def land(batch: DataFrame, epoch_id: int) -> None:
-        record(rules.match_triggers(batch, triggers), f"epoch-{epoch_id}")
+        record(rules.match_once(batch, triggers), f"epoch-{epoch_id}")
 
     return jobs.writeStream.foreachBatch(land)
