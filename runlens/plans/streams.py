@@ -24,7 +24,7 @@ from runlens.sources.ledger import read_ledger
 from runlens.sources.tables import SCHEMAS, Tables
 from runlens.streaming.dedup import DELAY, dedup_feed
 from runlens.streaming.feeds import read_feed
-from runlens.streaming.liveness import ALERT_SCHEMA, SIGN_SCHEMA, ArrivalGate
+from runlens.streaming.liveness import ALERT_SCHEMA, SIGN_SCHEMA, STATE_PARTITIONS, ArrivalGate
 from runlens.streaming.liveness import alerts as liveness_alerts
 from runlens.streaming.notify import route_stream
 from runlens.streaming.rates import EventRates
@@ -131,7 +131,13 @@ def stream_run_liveness(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
     def alert() -> None:
         found = liveness_alerts(read_feed(spark, gate.signs_dir, SIGN_SCHEMA))
-        run_available(found.writeStream.format("parquet").option("path", f"{out}/alerts"), f"{out}/checkpoint-alerts")
+        usual = spark.conf.get("spark.sql.shuffle.partitions")
+        # The number of state partitions is taken from this setting when the stream first starts.
+        spark.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+        try:
+            run_available(found.writeStream.format("parquet").option("path", f"{out}/alerts"), f"{out}/checkpoint-alerts")
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", usual)
 
     signs = t.job_events.select("execution_run_id", "event_type", "ts", "received_at")
     replay_as_feed(signs, "received_at", f"{out}/feed", slices, catch_up)

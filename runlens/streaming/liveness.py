@@ -48,11 +48,14 @@ FINISH_EVENTS = ("playbook_on_stats", "JOB_FAILED")
 SIGN_SCHEMA = ("run_id STRING, first_ts TIMESTAMP, last_ts TIMESTAMP, finish_ts TIMESTAMP, local BOOLEAN, "
                "received_at TIMESTAMP")
 ALERT_SCHEMA = "run_id STRING, alert STRING, ts TIMESTAMP"
-# One entry per stretch in each array; times in microseconds. Alerts before ``due_us`` are out.
-STATE_SCHEMA = ("run_id ARRAY<STRING>, first ARRAY<BIGINT>, last ARRAY<BIGINT>, finish ARRAY<BIGINT>, "
-                "local ARRAY<BOOLEAN>, due_us BIGINT")
-STRETCH = ["run_id", "first", "last", "finish", "local"]
-SHARES = 512
+# One entry per stretch: its run, and its row of TIMES as eight-byte integers, which a share of many
+# thousand runs stores and reads back at once. Alerts before ``due_us`` are out.
+STATE_SCHEMA = "run_id ARRAY<STRING>, times BINARY, due_us BIGINT"
+# First and last sign and finish of a stretch in microseconds, and whether its run is local (1 or 0).
+TIMES = ["first", "last", "finish", "local"]
+SHARES = 256
+# Each partition of the state starts a Python worker in every micro-batch, so there are fewer of them than shares.
+STATE_PARTITIONS = 32
 NEVER = 1 << 62
 
 
@@ -119,64 +122,74 @@ class ArrivalGate:
         land(spark.createDataFrame([(None, last, last, None, True, last)], SIGN_SCHEMA), f"{self.signs_dir}/zz-end")
 
 
-def _micros(times: pd.Series) -> np.ndarray:
-    return times.to_numpy("datetime64[us]").view(np.int64)
+def _stretches(run: np.ndarray, times: np.ndarray, stale_after_us: int) -> tuple[np.ndarray, ...]:
+    """Signs joined to stretches without a stale gap, in order per run.
 
-
-def _signs(batch: pd.DataFrame) -> pd.DataFrame:
-    """Rows of the sign table as stretches."""
-    finish = np.where(batch["finish_ts"].isna(), NEVER, _micros(batch["finish_ts"]))
-    found = pd.DataFrame({"run_id": batch["run_id"], "first": _micros(batch["first_ts"]),
-                          "last": _micros(batch["last_ts"]), "finish": finish, "local": batch["local"].astype(bool)})
-    return found[found["run_id"].notna()]
-
-
-def _stretches(rows: pd.DataFrame, stale_after_us: int) -> pd.DataFrame:
-    """``rows`` joined to stretches without a stale gap, in order per run, with the start of the ``next`` one."""
-    rows = rows.assign(run=pd.factorize(rows["run_id"])[0])
+    ``run`` numbers the runs from 0 without holes, ``times`` has a row for each of
+    TIMES. Returns the place of a sign of each stretch, its run, its times and the
+    start of the run's next stretch.
+    """
     # The newest word on where a run executes counts.
-    rows["local"] = rows.groupby("run")["local"].transform("last")
-    rows = rows.sort_values(["run", "first"])
-    before = rows.groupby("run")["last"].cummax().groupby(rows["run"]).shift(fill_value=-NEVER)
-    stretch = (rows["first"] >= before + stale_after_us).cumsum()
-    found = rows.groupby(stretch).agg({"run": "first", "run_id": "first", "first": "first", "last": "max",
-                                       "finish": "min", "local": "first"})
-    found["finish"] = found.groupby("run")["finish"].transform("min")
-    found["next"] = found.groupby("run")["first"].shift(-1, fill_value=NEVER)
-    return found
+    local = np.zeros(run.max() + 1, np.int64)
+    local[run] = times[3]
+    order = np.lexsort((times[0], run))
+    run, (first, last, finish, _) = run[order], times[:, order]
+    # The latest sign so far of each run: ranks above those of all earlier runs keep the runs apart.
+    by_last = np.argsort(last, kind="stable")
+    rank = np.empty(len(last), np.int64)
+    rank[by_last] = np.arange(len(last))
+    latest = last[by_last[np.maximum.accumulate(run * len(last) + rank) % len(last)]]
+    begins = np.ones(len(run), bool)
+    begins[1:] = (run[1:] != run[:-1]) | (first[1:] >= latest[:-1] + stale_after_us)
+    at = np.flatnonzero(begins)
+    last, finish = np.maximum.reduceat(last, at), np.minimum.reduceat(finish, at)
+    first, run = first[at], run[at]
+    following = np.full(len(at), NEVER)
+    following[:-1] = np.where(run[1:] == run[:-1], first[1:], NEVER)
+    return order[at], run, np.stack([first, last, _least_per_run(run, finish), local[run]]), following
+
+
+def _least_per_run(run: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The least of ``values`` of each row's run; rows are in order of runs."""
+    return np.minimum.reduceat(values, np.flatnonzero(np.diff(run, prepend=-1)))[run]
 
 
 def _tracker(stale_after_us: int, lost_after_us: int):
     def track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        *known, due = state.get if state.exists else ([], [], [], [], [], 0)
-        rows = [pd.DataFrame(dict(zip(STRETCH, known)))] if known[0] else []
+        names, times, due = state.get if state.exists else ([], b"", 0)
+        ids, parts = [np.array(names, object)], [np.frombuffer(times, np.int64).reshape(len(TIMES), -1)]
         if not state.hasTimedOut:
-            rows += [signs for signs in map(_signs, batches) if len(signs)]
-        if not rows:
+            for signs in batches:
+                signs = signs[signs["run_id"].notna()]
+                ids.append(signs["run_id"].to_numpy(object))
+                parts.append(signs[TIMES].to_numpy(np.int64).T)
+        ids, times = np.concatenate(ids), np.concatenate(parts, axis=1)
+        if not len(ids):
             return
         watermark = max(state.getCurrentWatermarkMs() * 1000, due)
-        runs = _stretches(pd.concat(rows, ignore_index=True), stale_after_us)
+        place, run, times, following = _stretches(pd.factorize(ids)[0], times, stale_after_us)
+        ids, (_, last, finish, local) = ids[place], times
 
-        stale_at = runs["last"] + stale_after_us
+        stale_at = last + stale_after_us
         lost_at = stale_at + lost_after_us
-        lost = runs["local"] & (runs["next"] >= lost_at)
-        runs["lost_first"] = lost_at.where(lost, NEVER).groupby(runs["run"]).transform("min")
-        found = pd.concat([runs.assign(alert="stale", at=stale_at), runs[lost].assign(alert="lost", at=lost_at[lost]),
-                           runs[~lost & (runs["next"] < NEVER)].assign(alert="revived", at=runs["next"])])
-        found = found[(found["at"] >= due) & (found["at"] < found["finish"]) & (found["at"] <= found["lost_first"])]
-
-        kept = runs[runs["next"] >= watermark]
+        lost = (local == 1) & (following >= lost_at)
+        lost_first = _least_per_run(run, np.where(lost, lost_at, NEVER))
+        revived = ~lost & (following < NEVER)
+        kinds = {"stale": (np.ones(len(run), bool), stale_at), "lost": (lost, lost_at), "revived": (revived, following)}
+        found, later = [], NEVER
+        for alert, (holds, at) in kinds.items():
+            holds = holds & (at >= due) & (at < finish) & (at <= lost_first)
+            out = holds & (at < watermark)
+            later = min(later, at[holds & ~out].min(initial=NEVER))
+            found.append(pd.DataFrame({"run_id": ids[out], "alert": alert, "ts": at[out].astype("datetime64[us]")}))
+
+        kept = following >= watermark
         # A lost run says nothing more, like a finished one.
-        ended = kept["finish"].where(kept["lost_first"] >= watermark, np.minimum(kept["finish"], kept["lost_first"]))
-        kept = kept.assign(finish=ended)
-        state.update((*(kept[c].tolist() for c in STRETCH), watermark))
-        later = found.loc[found["at"] >= watermark, "at"]
-        if len(later):
-            state.setTimeoutTimestamp(max(int(later.min()) // 1000, state.getCurrentWatermarkMs()))
-        out = found[found["at"] < watermark]
-        if len(out):
-            yield pd.DataFrame({"run_id": out["run_id"], "alert": out["alert"],
-                                "ts": out["at"].to_numpy().astype("datetime64[us]")})
+        times[2] = np.where(lost_first >= watermark, finish, np.minimum(finish, lost_first))
+        state.update((ids[kept].tolist(), times[:, kept].tobytes(), watermark))
+        if later < NEVER:
+            state.setTimeoutTimestamp(max(int(later) // 1000, state.getCurrentWatermarkMs()))
+        yield from (alerts for alerts in found if len(alerts))
     return track
 
 
@@ -189,7 +202,10 @@ def alerts(signs: DataFrame, delay: timedelta = timedelta(minutes=10),
     """
     track = _tracker(int(stale_after.total_seconds() * 1_000_000),
                      int(lost_after.total_seconds() * 1_000_000))
+    finish = F.coalesce(F.unix_micros("finish_ts"), F.lit(NEVER))
     return (signs.withWatermark("received_at", f"{int(delay.total_seconds())} seconds")
-            .withColumn("share", F.pmod(F.xxhash64("run_id"), F.lit(SHARES))).groupBy("share")
+            .select("run_id", F.unix_micros("first_ts").alias("first"), F.unix_micros("last_ts").alias("last"),
+                    finish.alias("finish"), F.col("local").cast("long").alias("local"), "received_at",
+                    F.pmod(F.xxhash64("run_id"), F.lit(SHARES)).alias("share")).groupBy("share")
             .applyInPandasWithState(track, ALERT_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))

@@ -12,7 +12,7 @@ from runlens.sources.ledger import read_ledger
 from runlens.sources.tables import SCHEMAS, Tables
 from runlens.streaming.dedup import dedup_feed
 from runlens.streaming.feeds import read_feed
-from runlens.streaming.liveness import ALERT_SCHEMA, SIGN_SCHEMA, ArrivalGate, alerts
+from runlens.streaming.liveness import ALERT_SCHEMA, SIGN_SCHEMA, STATE_PARTITIONS, ArrivalGate, alerts
 from runlens.streaming.replay import end_feed, replay_as_feed
 from runlens.streaming.runner import run_available
 from tests.helpers import assert_same, folder_size, scale_dir, write_matching_jobs
@@ -270,3 +270,15 @@ def test_trigger_stream_resumes_after_restart(spark, odd):
     replay_as_feed(jobs.filter(F.unix_micros("created_at") >= cut), "created_at", f"{out}/feed", 2, run_once, prefix="b")
     run_once()  # nothing new: appends nothing
     assert_same(read_ledger(spark, f"{out}/fires").select(*streams.MATCH_COLUMNS), rules.MATCH_TRIGGERS_SQL, odd)
+
+
+def test_liveness_keeps_its_state_in_few_partitions(spark, odd):
+    """Each partition starts a Python worker per micro-batch, whatever the session's number of shuffle partitions."""
+    out, usual = tempfile.mkdtemp(prefix="live-state-"), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        streams.stream_run_liveness(spark, odd, out_dir=out, slices=1)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert len([p for p in os.listdir(f"{out}/checkpoint-alerts/state/0") if p.isdigit()]) == STATE_PARTITIONS
