@@ -15,6 +15,7 @@ from runlens.operators.events import CLOSING_EVENTS, KEY, split_valid
 RUN = KEY[0]
 LOG_SCHEMA = ("execution_run_id STRING, block BIGINT, mask BIGINT, last_seq BIGINT, first_ts TIMESTAMP, "
               "last_ts TIMESTAMP, closed BOOLEAN, batch DATE")
+SHARES = 1 << 20
 
 
 def news(events: DataFrame, log: DataFrame) -> DataFrame:
@@ -33,6 +34,17 @@ def news(events: DataFrame, log: DataFrame) -> DataFrame:
                 F.max("ts").alias("last_ts"), F.bool_or(F.col("event_type").isin(*CLOSING_EVENTS)).alias("closed")))
 
 
+def log_of_runs(log: DataFrame, events: DataFrame) -> DataFrame:
+    """The rows of ``log`` on runs that ``events`` may hold, and few others.
+
+    Runs are told apart by one of SHARES hashes, so what every task needs to know of
+    the events stays small, and a batch shuffles its own runs' log instead of all.
+    """
+    share = F.pmod(F.xxhash64(RUN), F.lit(SHARES))
+    return (log.withColumn("share", share)
+            .join(F.broadcast(events.select(share.alias("share")).distinct()), "share", "left_semi").drop("share"))
+
+
 def run_summaries(log: DataFrame) -> DataFrame:
     """One row per run from the whole log."""
     per_batch = log.groupBy(RUN, "batch").agg(

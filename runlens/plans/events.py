@@ -288,7 +288,7 @@ def apply_event_day(new: DataFrame, day: date, out_dir: str) -> None:
     same summary. Days are applied in order.
     """
     log = new.sparkSession.read.schema(summary.LOG_SCHEMA).parquet(f"{out_dir}/summary")
-    added = summary.news(new, log.filter(F.col("batch") < F.lit(day)))
+    added = summary.news(new, summary.log_of_runs(log.filter(F.col("batch") < F.lit(day)), new))
     added.write.mode("overwrite").parquet(f"{out_dir}/summary/batch={day}")
 
 

@@ -62,3 +62,11 @@ def test_purge_deletes_the_chunks_of_expired_jobs_only(spark, odd):
     again = events.purge_archived_logs(spark, odd, days=60, out_dir=out)
     assert again.count() == len(left) and again.filter("purged").isEmpty()
     assert files() == new
+
+
+def test_a_batch_is_compared_with_the_log_of_its_own_runs(spark):
+    """A made-up log of a thousand runs, and a batch with events of two of them."""
+    log = spark.range(1000).selectExpr("concat('run-', id) AS execution_run_id", "0L AS block", "2L AS mask")
+    batch = spark.createDataFrame([("run-1",), ("run-2",), ("run-2",), ("new",)], "execution_run_id STRING")
+    found = {r.execution_run_id for r in events.summary.log_of_runs(log, batch).collect()}
+    assert {"run-1", "run-2"} <= found and len(found) < 10
