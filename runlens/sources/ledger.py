@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch"
+# A filter of keys has at most so many rows of 64 bits, however many keys it marks.
+FILTER_WORDS = 1 << 19
 
 
 def read_ledger(spark: SparkSession, path: str, keep_batch: bool = False) -> DataFrame | None:
@@ -51,6 +53,33 @@ def first_per_key(rows: DataFrame, keys: Sequence[str],
     return rows.withColumn("_first", F.lag(F.lit(1)).over(w).isNull()).filter("_first").drop("_first")
 
 
+def repeated_keys(rows: DataFrame, existing: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """A filter that marks each key of ``rows`` that repeats there or is in ``existing``, and few others.
+
+    Keys are told apart by hashes, so nothing but numbers is shuffled.
+    """
+    number = F.xxhash64(*keys).alias("number")
+    repeated = rows.groupBy(number).count().filter("count > 1").select("number")
+    if existing is not None:
+        # A small batch is sent to the ledger's tasks, so that the ledger is not shuffled.
+        repeated = repeated.unionAll(existing.select(number).join(rows.select(number), "number", "left_semi"))
+    return (repeated.groupBy(F.pmod("number", F.lit(FILTER_WORDS)).alias("_word"))
+            .agg(F.bit_or(_bit(F.col("number"))).alias("_bits")))
+
+
+def _bit(number: Column) -> Column:
+    # The topmost six bits choose one of 64; the lowest choose the word.
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(number, 58).cast("int"))
+
+
+def key_filter(rows: DataFrame, marked: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """``rows`` with a column ``name``: whether the filter ``marked`` has the row's key."""
+    number = F.xxhash64(*keys)
+    return (rows.withColumn("_word", F.pmod(number, F.lit(FILTER_WORDS))).join(F.broadcast(marked), "_word", "left")
+            .withColumn(name, F.coalesce(F.col("_bits").bitwiseAND(_bit(number)) != 0, F.lit(False)))
+            .drop("_word", "_bits"))
+
+
 def new_rows(rows: DataFrame, existing: DataFrame | None, keys: Sequence[str],
              order_by: Sequence[Column] | None = None, partition_by: str | None = None,
              group: str | None = None, distinct: bool = False) -> DataFrame:

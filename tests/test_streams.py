@@ -77,6 +77,18 @@ def test_dedup_keeps_the_first_of_copies_near_and_far(spark):
         assert sorted((r.execution_run_id, r.received_at) for r in found) == [("A", _at(1)), ("B", _at(250)), ("C", _at(300))]
 
 
+def test_dedup_knows_copies_by_their_key_alone(spark):
+    """Made-up events over 40 days; a copy of the first comes on the last day and claims that day's event time."""
+    tables = tempfile.mkdtemp(prefix="days-")
+    out = f"{tables}/out"
+    rows = [_event("A", day, 1440 * day) for day in range(40)] + [_event("A", 0, 1440 * 39)]
+    spark.createDataFrame(rows, SCHEMAS["job_events"]).repartition(4).write.parquet(f"{tables}/job_events.parquet")
+    found = streams.stream_dedup_events(spark, tables, out_dir=out, slices=2).collect()
+    assert sorted((r.seq, r.received_at) for r in found) == [(day, _at(1440 * day)) for day in range(40)]
+    # The number of files follows the tasks of a batch, not the days that its events fall on.
+    assert sum(f.endswith(".parquet") for _, _, files in os.walk(f"{out}/events") for f in files) < 40
+
+
 @pytest.mark.parametrize("job", [streams.stream_trigger_matches, streams.stream_event_rates, streams.stream_run_liveness])
 def test_a_second_run_in_one_folder_changes_nothing(spark, odd, job):
     out = tempfile.mkdtemp(prefix="again-")
